@@ -26,7 +26,15 @@ from neighborly.operators.similarity import (
     SIMILARITY_JACCARD_SQL,
     SIMILARITY_PEARSON_SQL,
 )
+from neighborly.plans.stats_jobs import (
+    DAILY_ITEM_RATING_COUNTS_SQL,
+    INGESTION_LAG_DAILY_SQL,
+    ITEM_RATING_STATS_SQL,
+    RATING_VALUE_HISTOGRAM_SQL,
+    USER_ACTIVITY_STATS_SQL,
+)
 from neighborly.sources.derived import DERIVED_ITEMS_SQL, DERIVED_RATINGS_SQL
+from neighborly.sources.text_ratings import RATING_LINES_GOOD_SQL
 
 
 def over_current(sql: str) -> str:
@@ -70,6 +78,12 @@ def all_sql() -> dict[str, str]:
         "target_pairs": over_current(target_candidates_sql(cos, 50)),
         "top_k_neighbors": over_current(_top10(cos, 50, 0.5, 10)),
         "top_k_all_items": over_current(top_k_sql(both_directions_sql(_thresholded(cos, 0.5, 10)))),
+        "item_rating_stats": over_current(ITEM_RATING_STATS_SQL),
+        "rating_value_histogram": over_current(RATING_VALUE_HISTOGRAM_SQL),
+        "daily_item_rating_counts": DAILY_ITEM_RATING_COUNTS_SQL,
+        "ingestion_lag_daily": INGESTION_LAG_DAILY_SQL,
+        "user_activity_stats": over_current(USER_ACTIVITY_STATS_SQL),
+        "ingest_rating_lines": RATING_LINES_GOOD_SQL,
         "derived_ratings": DERIVED_RATINGS_SQL,
         "derived_items": DERIVED_ITEMS_SQL,
         "derived_all_pairs_cosine": over_derived(_rounded(cos)),

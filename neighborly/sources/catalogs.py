@@ -52,9 +52,9 @@ def parse_pipe_catalog(lines: DataFrame) -> Parsed:
     )
     good = staged.where(F.col("reason").isNull()).select(
         "line_no",
-        F.col("id_text").cast("bigint").alias("item_id"),
+        F.col("id_text").try_cast("bigint").alias("item_id"),
         "title",
-        F.transform("flag_texts", lambda v: v.cast("int")).alias("flags"),
+        F.transform("flag_texts", lambda v: v.try_cast("int")).alias("flags"),
     )
     bad = staged.where(F.col("reason").isNotNull()).select("line_no", "line", "reason")
     return Parsed(good, bad)
@@ -83,7 +83,7 @@ def parse_colon_catalog(lines: DataFrame) -> Parsed:
         reason.alias("reason"),
     )
     good = staged.where(F.col("reason").isNull()).select(
-        "line_no", F.col("id_text").cast("bigint").alias("item_id"), "title", "genres"
+        "line_no", F.col("id_text").try_cast("bigint").alias("item_id"), "title", "genres"
     )
     bad = staged.where(F.col("reason").isNotNull()).select("line_no", "line", "reason")
     return Parsed(good, bad)

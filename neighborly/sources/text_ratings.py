@@ -69,9 +69,9 @@ def _typed(lines: DataFrame, fields: Column, min_fields: int = 3) -> Parsed:
     )
     good = staged.where(F.col("reason").isNull()).select(
         "line_no",
-        F.col("f0").cast("bigint").alias("user_id"),
-        F.col("f1").cast("bigint").alias("item_id"),
-        F.col("f2").cast("double").alias("rating"),
+        F.col("f0").try_cast("bigint").alias("user_id"),
+        F.col("f1").try_cast("bigint").alias("item_id"),
+        F.col("f2").try_cast("double").alias("rating"),
         epoch_seconds_or_null(F.col("f3")).alias("rated_at"),
     )
     bad = staged.where(F.col("reason").isNotNull()).select("line_no", "line", "reason")

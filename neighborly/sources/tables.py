@@ -55,13 +55,16 @@ def read_stored(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.parquet(version)
 
 
-def publish(df: DataFrame, table_path: str, partition_by: list[str] | None = None) -> str:
+def publish(
+    df: DataFrame, table_path: str, partition_by: list[str] | None = None, suffix: str = ""
+) -> str:
     """Write ``df`` as a new version of the stored table and return its folder.
 
     The version name starts with the commit time in milliseconds, so versions
-    sort by time; a random suffix keeps concurrent writers apart.
+    sort by time; a random part keeps concurrent writers apart, and
+    ``suffix`` lets a caller record what the version covers.
     """
-    version = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    version = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}{suffix}"
     target = f"{table_path.rstrip('/')}/{VERSIONS}/{version}"
     writer = df.write.mode("errorifexists")
     if partition_by:

@@ -46,25 +46,45 @@ def valid_distinct_events(events: DataFrame) -> DataFrame:
     return distinct_events(events.where(is_valid_event()).select(*cols))
 
 
+# Offset that maps every 64-bit event id to a non-negative number below 10^20.
+_ID_OFFSET = 2**63
+
+
+def recency_key(rated_at: Column | str = "rated_at", event_id: Column | str = "event_id") -> Column:
+    """One number ordered like (rated_at, event_id): micros·10^20 + shifted id.
+
+    A single decimal key keeps "latest event, ties to the larger id" a plain
+    ``max_by`` that Spark runs as a hash aggregation with a map-side step; a
+    struct-valued key would force a sort-based aggregation.
+    """
+    rated_at = F.col(rated_at) if isinstance(rated_at, str) else rated_at
+    event_id = F.col(event_id) if isinstance(event_id, str) else event_id
+    micros = F.unix_micros(rated_at).cast("decimal(38,0)")
+    shifted = event_id.cast("decimal(38,0)") + F.lit(str(_ID_OFFSET)).cast("decimal(38,0)")
+    return (micros * F.lit(str(10**20)).cast("decimal(38,0)") + shifted).cast("decimal(38,0)")
+
+
+def latest_columns(key: Column) -> list[Column]:
+    """rating, rated_at and event_id of the row with the largest recency key."""
+    return [
+        F.max_by("rating", key).alias("rating"),
+        F.max_by("rated_at", key).alias("rated_at"),
+        F.max_by("event_id", key).alias("event_id"),
+    ]
+
+
 def current_ratings(events: DataFrame) -> DataFrame:
     """One row per (user_id, item_id): the valid event with the latest rated_at.
 
     Ties go to the larger event_id.  ``n_events`` counts the pair's distinct
     valid events.  Row order and ``ingested_at`` never matter.
     """
-    latest = F.max(F.struct("rated_at", "event_id", "rating")).alias("latest")
     return (
         valid_distinct_events(events)
+        .withColumn("key", recency_key())
         .groupBy("user_id", "item_id")
-        .agg(latest, F.count(F.lit(1)).alias("n_events"))
-        .select(
-            "user_id",
-            "item_id",
-            F.col("latest.rating").alias("rating"),
-            F.col("latest.rated_at").alias("rated_at"),
-            F.col("latest.event_id").alias("event_id"),
-            "n_events",
-        )
+        .agg(*latest_columns(F.col("key")), F.count(F.lit(1)).alias("n_events"))
+        .select(*CURRENT_COLUMNS)
     )
 
 
@@ -79,19 +99,11 @@ def merge_current(stored: DataFrame, batch_events: DataFrame) -> DataFrame:
     """
     fresh = current_ratings(batch_events)
     old = stored.select(*CURRENT_COLUMNS)
-    both = old.unionByName(fresh)
-    latest = F.max(F.struct("rated_at", "event_id", "rating")).alias("latest")
+    both = old.unionByName(fresh).withColumn("key", recency_key())
     return (
         both.groupBy("user_id", "item_id")
-        .agg(latest, F.sum("n_events").alias("n_events"))
-        .select(
-            "user_id",
-            "item_id",
-            F.col("latest.rating").alias("rating"),
-            F.col("latest.rated_at").alias("rated_at"),
-            F.col("latest.event_id").alias("event_id"),
-            F.col("n_events").cast("bigint").alias("n_events"),
-        )
+        .agg(*latest_columns(F.col("key")), F.sum("n_events").cast("bigint").alias("n_events"))
+        .select(*CURRENT_COLUMNS)
     )
 
 

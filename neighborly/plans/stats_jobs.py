@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from neighborly.operators.current import distinct_events, valid_distinct_events
+from neighborly.operators.current import distinct_events, recency_key, valid_distinct_events
 from neighborly.operators.normalize import centered_ratings
 from neighborly.plans.similarity_jobs import colon_movies, current, events, pipe_movies
 
@@ -38,17 +38,16 @@ def user_activity_stats_job(spark: SparkSession, folder: str) -> DataFrame:
     The current ratings carry each pair's event count; the first and last
     rated_at over all valid events come from the same distinct-event pass.
     """
-    ev = valid_distinct_events(events(spark, folder))
-    latest = F.max(F.struct("rated_at", "event_id", "rating")).alias("latest")
+    ev = valid_distinct_events(events(spark, folder)).withColumn("key", recency_key())
     per_pair = ev.groupBy("user_id", "item_id").agg(
-        latest,
+        F.max_by("rating", "key").alias("rating"),
         F.count(F.lit(1)).alias("n_events"),
         F.min("rated_at").alias("first_at"),
         F.max("rated_at").alias("last_at"),
     )
     return per_pair.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("n_ratings"),
-        F.avg("latest.rating").alias("mean_rating"),
+        F.avg("rating").alias("mean_rating"),
         F.sum("n_events").alias("n_events"),
         F.min("first_at").alias("first_rated_at"),
         F.max("last_at").alias("last_rated_at"),

@@ -72,3 +72,55 @@ def similarity_line(title: Column, score: Column, support: Column) -> Column:
 def reranked_line(title: Column, content_score: Column) -> Column:
     """``title content_score`` (an absent title prints empty)."""
     return F.concat(F.coalesce(title, F.lit("")), F.lit(" "), content_score.cast("string"))
+
+
+def genre_neighbors(
+    movies: DataFrame, popularity: DataFrame, targets: DataFrame, k: int = 10
+) -> DataFrame:
+    """For each target movie, the k catalogue movies sharing most genre names.
+
+    ``movies`` has item_id and genres, ``popularity`` item_id and n_ratings,
+    ``targets`` the item_ids to serve.  Candidates are the other catalogue
+    movies with content_score > 0, ordered by content_score desc, n_ratings
+    desc, item_id asc.
+
+    Movies with the same genre list (as a multiset) score alike against any
+    target, so the work runs on distinct lists, not on movie pairs: per list
+    only its k + 1 best movies can ever be chosen (one spare for the target
+    itself), list pairs are scored once, and each target then picks from its
+    own list's short candidate table.  No step forms all pairs of movies.
+    """
+    spare = k + 1
+    sig = movies.select("item_id", F.array_sort("genres").alias("sig"))
+    pop = sig.join(popularity, "item_id", "left").select(
+        "item_id", "sig", F.coalesce(F.col("n_ratings"), F.lit(0)).cast("bigint").alias("n_ratings")
+    )
+    by_pop = Window.partitionBy("sig").orderBy(F.col("n_ratings").desc(), F.col("item_id").asc())
+    pool = pop.withColumn("pos", F.row_number().over(by_pop)).where(F.col("pos") <= spare).drop("pos")
+    lists = pop.select("sig").distinct()
+    names = lists.select("sig", F.explode("sig").alias("genre")).distinct()
+    t_names = names.select(F.col("sig").alias("t_sig"), "genre")
+    c_names = names.select(F.col("sig").alias("c_sig"), "genre")
+    list_pairs = t_names.join(c_names, "genre").select("t_sig", "c_sig").distinct()
+    scored = list_pairs.select(
+        "t_sig", "c_sig", genre_overlap(F.col("t_sig"), F.col("c_sig")).alias("content_score")
+    ).where(F.col("content_score") > 0)
+    cand = scored.join(
+        pool.select(F.col("sig").alias("c_sig"), "item_id", "n_ratings"), "c_sig"
+    )
+    best = Window.partitionBy("t_sig").orderBy(
+        F.col("content_score").desc(), F.col("n_ratings").desc(), F.col("item_id").asc()
+    )
+    short = cand.withColumn("pos", F.row_number().over(best)).where(F.col("pos") <= spare).drop("pos")
+    t = targets.select("item_id").join(sig, "item_id").select(
+        F.col("item_id").alias("target_id"), F.col("sig").alias("t_sig")
+    )
+    picked = t.join(short, "t_sig").where(F.col("item_id") != F.col("target_id"))
+    final = Window.partitionBy("target_id").orderBy(
+        F.col("content_score").desc(), F.col("n_ratings").desc(), F.col("item_id").asc()
+    )
+    return (
+        picked.withColumn("rank", F.row_number().over(final))
+        .where(F.col("rank") <= k)
+        .select("target_id", "rank", "item_id", "content_score", "n_ratings")
+    )

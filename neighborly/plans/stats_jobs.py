@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from neighborly.operators.content import genre_neighbors
 from neighborly.operators.current import distinct_events, recency_key, valid_distinct_events
 from neighborly.operators.normalize import centered_ratings
 from neighborly.plans.similarity_jobs import colon_movies, current, events, pipe_movies
@@ -175,6 +176,20 @@ def catalog_genre_agreement_job(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def content_neighbors_cold_start_job(
+    spark: SparkSession, folder: str, max_ratings: int = 5, k: int = 10
+) -> DataFrame:
+    """Genre-based fallback neighbours for movies with fewer than five ratings."""
+    movies = colon_movies(spark, folder).select("item_id", "genres")
+    popularity = current(spark, folder).groupBy("item_id").agg(F.count(F.lit(1)).alias("n_ratings"))
+    targets = (
+        movies.join(popularity, "item_id", "left")
+        .where(F.coalesce(F.col("n_ratings"), F.lit(0)) < max_ratings)
+        .select("item_id")
+    )
+    return genre_neighbors(movies, popularity, targets, k)
+
+
 def orphan_ratings_job(spark: SparkSession, folder: str) -> DataFrame:
     cur = current(spark, folder)
     return (

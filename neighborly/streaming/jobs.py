@@ -7,9 +7,12 @@ where it left off and a replayed batch changes nothing.  Jobs run with an
 ``availableNow`` trigger: they process everything present, then stop, and the
 function returns the table the stream maintains.
 
-Re-deliveries are removed against a durable log of seen event ids rather than
+Re-deliveries are removed against a durable log of seen events rather than
 against in-memory state, so arrival order, batch boundaries and copies far
-apart in the feed never change the result.
+apart in the feed never change the result.  A re-delivered event repeats its
+whole row, ``ingested_at`` included, so a batch only has to be checked
+against logged events from the same ``ingested_at`` span; the log is written
+sorted by it, and Parquet statistics skip the rest.
 """
 
 from __future__ import annotations
@@ -113,13 +116,24 @@ def _counted(stream: DataFrame) -> DataFrame:
 
 
 def _dedup_into_log(log: str, schema: T.StructType) -> Callable[[DataFrame, int], None]:
+    """Append a batch's events not logged before (copies share ``ingested_at``)."""
+
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if batch_id in committed_parts(spark, log):
             return
-        seen = read_log(spark, log, schema, before=batch_id).select("event_id")
-        fresh = batch.dropDuplicates(["event_id"]).join(seen, "event_id", "left_anti")
+        batch = batch.persist()
+        lo, hi = batch.agg(F.min("ingested_at"), F.max("ingested_at")).collect()[0]
+        seen = read_log(spark, log, schema, before=batch_id)
+        if lo is not None:
+            seen = seen.where(F.col("ingested_at").between(lo, hi))
+        fresh = (
+            batch.dropDuplicates(["event_id"])
+            .join(seen.select("event_id"), "event_id", "left_anti")
+            .sortWithinPartitions("ingested_at")
+        )
         append_part(fresh, log, batch_id)
+        batch.unpersist()
 
     return process
 
@@ -160,7 +174,7 @@ def stream_late_events_quarantine_job(spark: SparkSession, folder: str) -> DataF
 
 # --- current ratings and what depends on them -------------------------------------------------
 
-VALID_SCHEMA = T.StructType([f for f in EVENT_SCHEMA.fields if f.name != "ingested_at"])
+VALID_SCHEMA = EVENT_SCHEMA
 
 
 def _version_before(spark: SparkSession, table: str, batch_id: int) -> str | None:
@@ -414,18 +428,47 @@ SESSION_GAP_SECONDS = 30 * 60
 
 
 def sessions(counted: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Group each user's events into sessions split by gaps above ``gap_seconds``."""
-    by_time = Window.partitionBy("user_id").orderBy("rated_at", "event_id")
+    """Group each user's events into sessions split by gaps above ``gap_seconds``.
+
+    Time is cut into slots of ``gap_seconds``.  Two events in one slot are at
+    most one gap apart, so a slot never splits a session; per (user, slot) a
+    plain aggregation (combined map-side) keeps first and last time and the
+    count.  Only these slot summaries are ordered per user, and their number
+    is bounded by the user's active time span, not by the number of events,
+    so a user holding a large share of all events is still spread over many
+    tasks.  Distinct items are counted by joining events back to their slot's
+    session.
+    """
     us = F.unix_micros("rated_at")
-    flagged = counted.withColumn(
-        "new", F.coalesce((us - F.lag(us).over(by_time)) > gap_seconds * 1_000_000, F.lit(True)).cast("int")
-    ).withColumn("session", F.sum("new").over(by_time.rowsBetween(Window.unboundedPreceding, 0)))
-    return flagged.groupBy("user_id", "session").agg(
-        F.min("rated_at").alias("session_start"),
-        F.max("rated_at").alias("session_last"),
-        F.count(F.lit(1)).alias("n_events"),
-        F.count_distinct("item_id").alias("n_items"),
-    ).drop("session")
+    slot_us = gap_seconds * 1_000_000
+    ev = counted.select("user_id", "item_id", us.alias("us"), F.floor(us / F.lit(slot_us)).alias("slot"))
+    slots = ev.groupBy("user_id", "slot").agg(
+        F.min("us").alias("first_us"), F.max("us").alias("last_us"), F.count(F.lit(1)).alias("n")
+    )
+    by_time = Window.partitionBy("user_id").orderBy("first_us")
+    starts = F.coalesce((F.col("first_us") - F.lag("last_us").over(by_time)) > slot_us, F.lit(True))
+    numbered = slots.withColumn("new", starts.cast("int")).withColumn(
+        "session", F.sum("new").over(by_time.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    summary = numbered.groupBy("user_id", "session").agg(
+        F.min("first_us").alias("first_us"),
+        F.max("last_us").alias("last_us"),
+        F.sum("n").alias("n_events"),
+    )
+    items = (
+        ev.join(numbered.select("user_id", "slot", "session"), ["user_id", "slot"])
+        .select("user_id", "session", "item_id")
+        .distinct()
+        .groupBy("user_id", "session")
+        .agg(F.count(F.lit(1)).alias("n_items"))
+    )
+    return summary.join(items, ["user_id", "session"]).select(
+        "user_id",
+        F.timestamp_micros("first_us").alias("session_start"),
+        F.timestamp_micros("last_us").alias("session_last"),
+        F.col("n_events").cast("bigint").alias("n_events"),
+        "n_items",
+    )
 
 
 def stream_user_sessions_job(spark: SparkSession, folder: str) -> DataFrame:

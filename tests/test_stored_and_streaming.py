@@ -106,3 +106,32 @@ def test_stream_windows_and_sessions(spark, small, split_feed, monkeypatch):
     late = _stream_over(spark, split_feed, stream_jobs.stream_late_events_quarantine_job, monkeypatch)
     lag = (F.unix_micros("ingested_at") - F.unix_micros("rated_at")) / 1e6
     assert late.count() == ev.where(F.col("rated_at").isNotNull() & (lag > 86400)).select("event_id").distinct().count()
+
+
+def test_sessions_match_a_sorted_scan(spark):
+    import datetime as dt
+    import random
+
+    rnd = random.Random(8)
+    t0 = dt.datetime(2025, 5, 1)
+    rows = []
+    eid = 0
+    for u in range(6):
+        t = t0
+        for _ in range(rnd.randint(1, 60)):
+            t += dt.timedelta(minutes=rnd.choice([1, 5, 29, 30, 31, 90, 600]))
+            eid += 1
+            rows.append((eid, u, rnd.randint(1, 5), 3.0, t, t))
+    df = spark.createDataFrame(rows, stream_jobs.EVENT_SCHEMA)
+    got = sorted(tuple(r) for r in stream_jobs.sessions(df).collect())
+    want = []
+    for u in range(6):
+        evs = sorted((t, i) for _, uu, i, _, t, _ in rows if uu == u)
+        cur = [evs[0]]
+        for prev, nxt in zip(evs, evs[1:]):
+            if (nxt[0] - prev[0]) > dt.timedelta(minutes=30):
+                want.append((u, cur[0][0], cur[-1][0], len(cur), len({i for _, i in cur})))
+                cur = []
+            cur.append(nxt)
+        want.append((u, cur[0][0], cur[-1][0], len(cur), len({i for _, i in cur})))
+    assert got == sorted(want)

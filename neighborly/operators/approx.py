@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from neighborly.functions.scores import cosine
+from neighborly.functions.time import utc_month
 from neighborly.operators.pairs import co_ratings, pair_moments
 
 
@@ -38,7 +39,7 @@ def monthly_heavy_hitters(events: DataFrame, share: float = 0.01) -> DataFrame:
     counter per distinct key it sees; the monthly totals are a second small
     aggregation joined back by month.
     """
-    month = F.date_trunc("month", "rated_at").cast("date").alias("month")
+    month = utc_month("rated_at").alias("month")
     per_item = events.groupBy(month, "item_id").agg(F.count(F.lit(1)).alias("approx_events"))
     totals = per_item.groupBy("month").agg(F.sum("approx_events").alias("n_month_events"))
     return (

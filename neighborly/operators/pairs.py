@@ -23,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from neighborly.session import storage_root
+
 # Users with more rows than this are split into blocks for the self-join.
 DEFAULT_BLOCK_SIZE = 2000
 # Largest number of heavy users whose block counts are broadcast to the join.
@@ -63,6 +65,7 @@ def co_ratings(
     extra: dict[str, tuple[Column | str, Column | str]] | None = None,
     block_size: int = DEFAULT_BLOCK_SIZE,
     max_broadcast: int = MAX_BROADCAST_HEAVY_USERS,
+    materialize: bool = True,
 ) -> DataFrame:
     """Every pair of movies item_a < item_b rated by the same user.
 
@@ -71,6 +74,11 @@ def co_ratings(
     ``{name: (expr_on_a_row, expr_on_b_row)}``.  Repeated (user, movie) rows
     are kept and pair with each other (bag semantics); no self-pairs and no
     mirror images are produced.  Heavy users are included in full.
+
+    With ``materialize`` the narrow (user, item, values) input is written to
+    the checkpoint folder first: the heavy-user count and both join sides
+    then read it instead of recomputing the upstream plan, and a lost
+    executor during the long pairing stage recovers from that copy.
     """
     x = F.col(x) if isinstance(x, str) else x
     y = F.col(y) if isinstance(y, str) else y
@@ -81,6 +89,9 @@ def co_ratings(
         values[f"__b_{name}"] = F.col(on_b) if isinstance(on_b, str) else on_b
 
     rows = ratings.select("user_id", "item_id", *[v.alias(k) for k, v in values.items()])
+    if materialize:
+        storage_root(rows.sparkSession)
+        rows = rows.checkpoint()
     blocked = _with_blocks(rows, block_size, max_broadcast)
     cond = (F.col("a.user_id") == F.col("b.user_id")) & (F.col("a.item_id") < F.col("b.item_id"))
     if blocked is None:

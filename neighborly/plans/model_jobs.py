@@ -133,28 +133,36 @@ def als_holdout_rmse_job(spark: SparkSession, folder: str) -> DataFrame:
 def als_user_top_n_job(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """Ten unrated movies per user with the highest predicted rating.
 
-    Candidates are scored by MLlib's blocked top-k over factor matrices;
-    k + (movies the user rated) are requested so that, after dropping rated
-    movies, n remain for every user who has n unrated movies.
+    MLlib's blocked top-k scores users against all movies.  A user who rated
+    d movies needs n + d candidates so that n remain once rated movies are
+    dropped; users are grouped into tiers of d (powers of two) and each tier
+    asks for n + its largest d, so no user is capped and no user is served
+    far more candidates than it needs.
     """
     train, _ = _split(spark, folder)
     model = fit_als(train)
-    n_rated_max = train.groupBy("user_id").count().agg(F.max("count")).collect()[0][0] or 0
-    recs = model.recommendForAllUsers(n + int(n_rated_max))
-    flat = recs.select("user_id", F.posexplode("recommendations").alias("pos", "rec")).select(
-        "user_id", F.col("rec.item_id").alias("item_id"), F.col("rec.rating").cast("double").alias("score")
+    counts = train.groupBy("user_id").agg(F.count(F.lit(1)).alias("d")).withColumn(
+        "tier", F.ceil(F.log2(F.greatest(F.col("d"), F.lit(1)).cast("double"))).cast("int")
+    )
+    tiers = [r.tier for r in counts.select("tier").distinct().orderBy("tier").collect()]
+    parts = []
+    for tier in tiers:
+        users = counts.where(F.col("tier") == tier).select(F.col("user_id").cast("int").alias("user_id"))
+        parts.append(model.recommendForUserSubset(users, n + 2**tier))
+    recs = parts[0]
+    for more in parts[1:]:
+        recs = recs.unionByName(more)
+    flat = recs.select("user_id", F.explode("recommendations").alias("rec")).select(
+        F.col("user_id").cast("bigint").alias("user_id"),
+        F.col("rec.item_id").cast("bigint").alias("item_id"),
+        F.col("rec.rating").cast("double").alias("score"),
     )
     unrated = flat.join(train.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti")
     order = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("item_id").asc())
     return (
         unrated.withColumn("rank", F.row_number().over(order))
         .where(F.col("rank") <= n)
-        .select(
-            F.col("user_id").cast("bigint").alias("user_id"),
-            "rank",
-            F.col("item_id").cast("bigint").alias("item_id"),
-            "score",
-        )
+        .select("user_id", "rank", "item_id", "score")
     )
 
 

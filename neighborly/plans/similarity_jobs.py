@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from neighborly.functions.scores import cosine
+from neighborly.functions.time import utc_year
 from neighborly.operators import content as content_ops
 from neighborly.operators.current import (
     current_ratings,
@@ -241,7 +242,7 @@ def target_similarity_by_year_job(spark: SparkSession, folder: str, target: int
     years at once: a user's ratings pair only with ratings of the same year.
     """
     cur = current(spark, folder).select(
-        "user_id", "item_id", "rating", F.year("rated_at").alias("year")
+        "user_id", "item_id", "rating", utc_year("rated_at").alias("year")
     )
     return _by_year(cur, target)
 

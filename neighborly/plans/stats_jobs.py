@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from neighborly.functions.time import utc_date
 from neighborly.operators.content import genre_neighbors
 from neighborly.operators.current import distinct_events, recency_key, valid_distinct_events
 from neighborly.operators.normalize import centered_ratings
@@ -113,7 +114,7 @@ def top_items_per_genre_job(spark: SparkSession, folder: str, k: int = 10) -> Da
 
 def daily_item_rating_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     ev = valid_distinct_events(events(spark, folder))
-    return ev.groupBy("item_id", F.to_date("rated_at").alias("day")).agg(
+    return ev.groupBy("item_id", utc_date("rated_at").alias("day")).agg(
         F.count(F.lit(1)).alias("n_events"), F.avg("rating").alias("mean_rating")
     )
 
@@ -134,7 +135,7 @@ def ingestion_lag_daily_job(spark: SparkSession, folder: str) -> DataFrame:
     )
     lag = F.unix_micros("ingested_at").cast("double") / 1e6 - F.unix_micros("rated_at").cast("double") / 1e6
     return (
-        ev.select(F.to_date("ingested_at").alias("day"), lag.alias("lag"))
+        ev.select(utc_date("ingested_at").alias("day"), lag.alias("lag"))
         .groupBy("day")
         .agg(
             F.count(F.lit(1)).alias("n_events"),

@@ -24,6 +24,7 @@ from neighborly.sources.catalogs import (
 from neighborly.sources.tables import publish, publish_and_read, read_table
 from neighborly.sources.text_ratings import (
     Parsed,
+    store_parsed,
     parse_colon_ratings,
     parse_whitespace_ratings,
     read_text_lines,
@@ -35,10 +36,8 @@ def _lines(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def _store_parsed(spark: SparkSession, parsed: Parsed, name: str) -> DataFrame:
-    """Write good rows and quarantine as tables; return the stored good rows."""
-    root = storage_root(spark)
-    publish(parsed.bad, f"{root}/{name}_quarantine")
-    return publish_and_read(parsed.good, f"{root}/{name}")
+    """Write typed rows and quarantine (one parse, one table); return the typed rows."""
+    return store_parsed(parsed, f"{storage_root(spark)}/{name}").good
 
 
 # --- ingestion ----------------------------------------------------------------------------
@@ -58,9 +57,9 @@ def ingest_rating_dat_lines_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def _store_catalog(spark: SparkSession, parsed: Parsed, values: list[str], name: str, kind: str):
     root = storage_root(spark)
-    publish(parsed.bad, f"{root}/{name}_quarantine")
-    publish(duplicate_ids(parsed.good, kind), f"{root}/{name}_duplicate_ids")
-    return publish_and_read(latest_per_item(parsed.good, values), f"{root}/{name}")
+    stored = store_parsed(parsed, f"{root}/{name}_lines")
+    publish(duplicate_ids(stored.good, kind), f"{root}/{name}_duplicate_ids")
+    return publish_and_read(latest_per_item(stored.good, values), f"{root}/{name}")
 
 
 def ingest_movie_lines_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,12 +92,12 @@ def _neighbors(ratings: DataFrame, target: int, measure: str, min_score: float,
 
 
 def _whitespace_inputs(spark: SparkSession, folder: str, name: str):
+    """Parse the whitespace ratings and the pipe catalogue once each, storing
+    typed rows and quarantine; later steps read the stored typed rows."""
     root = storage_root(spark)
-    parsed = parse_whitespace_ratings(_lines(spark, folder, "rating_lines"))
-    publish(parsed.bad, f"{root}/{name}_rating_quarantine")
-    catalog = parse_pipe_catalog(_lines(spark, folder, "movie_lines"))
-    publish(catalog.bad, f"{root}/{name}_catalog_quarantine")
-    return parsed.good, latest_per_item(catalog.good, ["title", "flags"])
+    ratings = store_parsed(parse_whitespace_ratings(_lines(spark, folder, "rating_lines")), f"{root}/{name}_ratings")
+    catalog = store_parsed(parse_pipe_catalog(_lines(spark, folder, "movie_lines")), f"{root}/{name}_catalog")
+    return ratings.good, latest_per_item(catalog.good, ["title", "flags"])
 
 
 def pearson_neighbors_report_job(
@@ -168,10 +167,8 @@ def cosine_genres_reranked_report_job(
 ) -> DataFrame:
     """Cosine top ten of the target from the ``::`` files, re-ranked by genres."""
     root = storage_root(spark)
-    parsed = parse_colon_ratings(_lines(spark, folder, "rating_dat_lines"))
-    publish(parsed.bad, f"{root}/cosine_genres_report_rating_quarantine")
-    catalog = parse_colon_catalog(_lines(spark, folder, "movie_dat_lines"))
-    publish(catalog.bad, f"{root}/cosine_genres_report_catalog_quarantine")
+    parsed = store_parsed(parse_colon_ratings(_lines(spark, folder, "rating_dat_lines")), f"{root}/cosine_genres_report_ratings")
+    catalog = store_parsed(parse_colon_catalog(_lines(spark, folder, "movie_dat_lines")), f"{root}/cosine_genres_report_catalog")
     movies = latest_per_item(catalog.good, ["title", "genres"])
     top = _neighbors(parsed.good, target, "cosine", min_score, min_support, k)
     scored = content_ops.genre_scores(top, movies)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from neighborly.functions.content import N_FLAGS
 from neighborly.functions.text import ascii_only, is_long, literal_fields, rstrip_ws, strip_ws
-from neighborly.sources.text_ratings import Parsed
+from neighborly.sources.text_ratings import Parsed, split_parsed
 
 # Genre names of the nineteen flag positions of the pipe catalogue, in order.
 FLAG_GENRES = [
@@ -50,14 +50,12 @@ def parse_pipe_catalog(lines: DataFrame) -> Parsed:
         flag_texts.alias("flag_texts"),
         reason.alias("reason"),
     )
-    good = staged.where(F.col("reason").isNull()).select(
-        "line_no",
-        F.col("id_text").try_cast("bigint").alias("item_id"),
-        "title",
-        F.transform("flag_texts", lambda v: v.try_cast("int")).alias("flags"),
-    )
-    bad = staged.where(F.col("reason").isNotNull()).select("line_no", "line", "reason")
-    return Parsed(good, bad)
+    typed = {
+        "item_id": F.col("id_text").try_cast("bigint"),
+        "title": F.col("title"),
+        "flags": F.transform("flag_texts", lambda v: v.try_cast("int")),
+    }
+    return split_parsed(staged, "reason", typed)
 
 
 def parse_colon_catalog(lines: DataFrame) -> Parsed:
@@ -82,11 +80,8 @@ def parse_colon_catalog(lines: DataFrame) -> Parsed:
         F.transform(literal_fields(F.get(f, 2), "|"), rstrip_ws).alias("genres"),
         reason.alias("reason"),
     )
-    good = staged.where(F.col("reason").isNull()).select(
-        "line_no", F.col("id_text").try_cast("bigint").alias("item_id"), "title", "genres"
-    )
-    bad = staged.where(F.col("reason").isNotNull()).select("line_no", "line", "reason")
-    return Parsed(good, bad)
+    typed = {"item_id": F.col("id_text").try_cast("bigint"), "title": F.col("title"), "genres": F.col("genres")}
+    return split_parsed(staged, "reason", typed)
 
 
 def latest_per_item(good: DataFrame, value_cols: list[str]) -> DataFrame:

@@ -31,10 +31,48 @@ TYPED_COLUMNS = ["line_no", "user_id", "item_id", "rating", "rated_at"]
 
 @dataclass
 class Parsed:
-    """Good rows and the quarantined lines (line_no, line, reason)."""
+    """Good rows and the quarantined lines (line_no, line, reason).
+
+    ``lines`` holds both in one frame, one row per input line: ``reason`` and
+    ``quarantined`` say which side a line is on, ``line`` is kept for
+    quarantined lines and the typed columns for good ones.  Writing it once
+    with :func:`store_parsed` parses the text a single time.
+    """
 
     good: DataFrame
     bad: DataFrame
+    lines: DataFrame | None = None
+    columns: tuple[str, ...] = ()
+
+
+def split_parsed(staged: DataFrame, reason: str, typed: dict[str, Column]) -> Parsed:
+    """Build good rows, quarantine and the combined frame from staged lines."""
+    ok = F.col(reason).isNull()
+    good = staged.where(ok).select("line_no", *[e.alias(n) for n, e in typed.items()])
+    bad = staged.where(~ok).select("line_no", "line", F.col(reason).alias("reason"))
+    combined = staged.select(
+        "line_no",
+        F.when(~ok, F.col("line")).alias("line"),
+        F.col(reason).alias("reason"),
+        *[F.when(ok, e).alias(n) for n, e in typed.items()],
+        (~ok).alias("quarantined"),
+    )
+    return Parsed(good, bad, combined, tuple(typed))
+
+
+def store_parsed(parsed: Parsed, table_path: str) -> Parsed:
+    """Write good rows and quarantine as one table, partitioned by side.
+
+    The text is parsed once; both sides are read back from the stored
+    version, and each read touches only its own partition.
+    """
+    from neighborly.sources.tables import publish
+
+    version = publish(parsed.lines, table_path, partition_by=["quarantined"])
+    stored = parsed.lines.sparkSession.read.schema(parsed.lines.schema).parquet(version)
+    good = stored.where(~F.col("quarantined")).select("line_no", *parsed.columns)
+    bad = stored.where(F.col("quarantined")).select("line_no", "line", "reason")
+    return Parsed(good, bad, stored, parsed.columns)
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -67,15 +105,13 @@ def _typed(lines: DataFrame, fields: Column, min_fields: int = 3) -> Parsed:
         f3.alias("f3"),
         F.when(F.col("line").isNull(), F.lit("null_line")).otherwise(reason).alias("reason"),
     )
-    good = staged.where(F.col("reason").isNull()).select(
-        "line_no",
-        F.col("f0").try_cast("bigint").alias("user_id"),
-        F.col("f1").try_cast("bigint").alias("item_id"),
-        F.col("f2").try_cast("double").alias("rating"),
-        epoch_seconds_or_null(F.col("f3")).alias("rated_at"),
-    )
-    bad = staged.where(F.col("reason").isNotNull()).select("line_no", "line", "reason")
-    return Parsed(good, bad)
+    typed = {
+        "user_id": F.col("f0").try_cast("bigint"),
+        "item_id": F.col("f1").try_cast("bigint"),
+        "rating": F.col("f2").try_cast("double"),
+        "rated_at": epoch_seconds_or_null(F.col("f3")),
+    }
+    return split_parsed(staged, "reason", typed)
 
 
 def parse_whitespace_ratings(lines: DataFrame) -> Parsed:

@@ -131,3 +131,13 @@ def test_text_file_round_trip(spark, scratch):
     parsed = parse_whitespace_ratings(lines)
     assert parsed.good.count() + parsed.bad.count() == len(WHITESPACE_LINES)
     assert lines.select("line_no").distinct().count() == len(WHITESPACE_LINES)
+
+
+def test_stored_split_keeps_every_line_once(spark, scratch):
+    from neighborly.sources.text_ratings import store_parsed
+
+    stored = store_parsed(parse_whitespace_ratings(_lines(spark, WHITESPACE_LINES)), f"{scratch}/split")
+    good = {r.line_no for r in stored.good.collect()}
+    bad = {r.line_no: r.line for r in stored.bad.collect()}
+    assert good.isdisjoint(bad) and good | set(bad) == set(range(1, len(WHITESPACE_LINES) + 1))
+    assert all(bad[n] == WHITESPACE_LINES[n - 1] for n in bad)

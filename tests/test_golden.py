@@ -89,6 +89,9 @@ def test_blocked_self_join_equals_plain(ratings):
     plain = sorted(tuple(r) for r in pair_moments(co_ratings(ratings)).collect())
     blocked = sorted(tuple(r) for r in pair_moments(co_ratings(ratings, block_size=1)).collect())
     assert blocked == plain
+    # Too many heavy users to broadcast: the block counts arrive by a shuffle join.
+    shuffled = sorted(tuple(r) for r in pair_moments(co_ratings(ratings, block_size=1, max_broadcast=0)).collect())
+    assert shuffled == plain
     assert co_ratings(ratings, block_size=1).count() == 6 + 6 + 6 + 3
 
 

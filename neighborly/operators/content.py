@@ -124,3 +124,51 @@ def genre_neighbors(
         .where(F.col("rank") <= k)
         .select("target_id", "rank", "item_id", "content_score", "n_ratings")
     )
+
+
+# DuckDB forms of the content steps, over a neighbour query and a catalogue query.
+def flag_scores_sql(neighbors_sql: str, catalog_sql: str, first: int = 0, last: int = N_FLAGS - 1) -> str:
+    return f"""
+SELECT nb.*, CAST(coalesce(len(list_filter(range({first}, {last + 1}),
+         lambda i: t.flags[i + 1] = 1 AND n.flags[i + 1] = 1)), 0) AS BIGINT) AS content_score
+FROM ({neighbors_sql}) nb
+LEFT JOIN ({catalog_sql}) n ON n.item_id = nb.item_id
+LEFT JOIN ({catalog_sql}) t ON t.item_id = nb.target_id
+"""
+
+
+def genre_scores_sql(neighbors_sql: str, catalog_sql: str) -> str:
+    return f"""
+SELECT nb.*, CAST(coalesce(list_sum(list_transform(t.genres,
+         lambda g: len(list_filter(n.genres, lambda h: h = g)))), 0) AS BIGINT) AS content_score
+FROM ({neighbors_sql}) nb
+LEFT JOIN ({catalog_sql}) n ON n.item_id = nb.item_id
+LEFT JOIN ({catalog_sql}) t ON t.item_id = nb.target_id
+"""
+
+
+def rerank_sql(scored_sql: str) -> str:
+    return f"""
+SELECT *, CAST(row_number() OVER (PARTITION BY target_id ORDER BY content_score DESC, sim_rank ASC) AS INTEGER)
+       AS final_rank
+FROM ({scored_sql})
+"""
+
+
+def cold_start_sql(catalog_sql: str, current_sql: str, max_ratings: int = 5, k: int = 10) -> str:
+    """Brute force over all catalogue pairs; for checks on small tables only."""
+    return f"""
+WITH m AS ({catalog_sql}),
+     p AS (SELECT item_id, count(*) AS n FROM ({current_sql}) GROUP BY item_id),
+     mp AS (SELECT m.item_id, m.genres, coalesce(p.n, 0) AS n_ratings FROM m LEFT JOIN p USING (item_id)),
+     s AS (SELECT t.item_id AS target_id, c.item_id, c.n_ratings,
+                  CAST(list_sum(list_transform(t.genres, lambda g: len(list_filter(c.genres, lambda h: h = g))))
+                       AS BIGINT) AS content_score
+           FROM mp t JOIN mp c ON t.item_id <> c.item_id
+           WHERE t.n_ratings < {max_ratings})
+SELECT target_id, CAST(rank AS INTEGER) AS rank, item_id, content_score, n_ratings FROM (
+  SELECT *, row_number() OVER (PARTITION BY target_id
+                               ORDER BY content_score DESC, n_ratings DESC, item_id ASC) AS rank
+  FROM s WHERE content_score > 0)
+WHERE rank <= {k}
+"""

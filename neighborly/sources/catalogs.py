@@ -122,3 +122,45 @@ def duplicate_ids(good: DataFrame, catalog: str) -> DataFrame:
             F.array_sort(F.collect_list(F.struct("line_no", "title"))), lambda s: s["title"]
         ).alias("titles"),
     ).select("catalog", "item_id", "n_lines", "first_line_no", "last_line_no", "titles")
+
+
+# DuckDB forms of the catalogue readers (good lines, one row per movie).
+PIPE_GOOD_LINES_SQL = r"""
+SELECT line_no, CAST(trim(f[1], ' ' || chr(9) || chr(10) || chr(13)) AS BIGINT) AS item_id,
+       regexp_replace(f[2], '[^\x00-\x7F]', '', 'g') AS title,
+       list_transform(f[6:24], lambda v: CAST(trim(v, ' ' || chr(9) || chr(10) || chr(13)) AS INTEGER)) AS flags
+FROM (SELECT line_no, string_split(line, '|') AS f FROM movie_lines)
+WHERE len(f) >= 24
+  AND regexp_full_match(trim(f[1], ' ' || chr(9) || chr(10) || chr(13)), '[+-]?[0-9]+')
+  AND TRY_CAST(trim(f[1], ' ' || chr(9) || chr(10) || chr(13)) AS BIGINT) IS NOT NULL
+  AND list_bool_and(list_transform(f[6:24], lambda v: trim(v, ' ' || chr(9) || chr(10) || chr(13)) IN ('0', '1')))
+"""
+
+COLON_GOOD_LINES_SQL = r"""
+SELECT line_no, CAST(trim(f[1], ' ' || chr(9) || chr(10) || chr(13)) AS BIGINT) AS item_id,
+       regexp_replace(f[2], '[^\x00-\x7F]', '', 'g') AS title,
+       list_transform(string_split(f[3], '|'), lambda g: regexp_replace(g, '[ \t\n\r\x0b\x0c]+$', '')) AS genres
+FROM (SELECT line_no, string_split(line, '::') AS f FROM movie_dat_lines)
+WHERE len(f) >= 3
+  AND regexp_full_match(trim(f[1], ' ' || chr(9) || chr(10) || chr(13)), '[+-]?[0-9]+')
+  AND TRY_CAST(trim(f[1], ' ' || chr(9) || chr(10) || chr(13)) AS BIGINT) IS NOT NULL
+"""
+
+PIPE_CATALOG_SQL = f"""
+SELECT item_id, arg_max(title, line_no) AS title, arg_max(flags, line_no) AS flags, max(line_no) AS line_no
+FROM ({PIPE_GOOD_LINES_SQL}) GROUP BY item_id
+"""
+
+COLON_CATALOG_SQL = f"""
+SELECT item_id, arg_max(title, line_no) AS title, arg_max(genres, line_no) AS genres, max(line_no) AS line_no
+FROM ({COLON_GOOD_LINES_SQL}) GROUP BY item_id
+"""
+
+CATALOG_DUPLICATE_IDS_SQL = f"""
+SELECT catalog, item_id, count(*) AS n_lines, min(line_no) AS first_line_no, max(line_no) AS last_line_no,
+       list(title ORDER BY line_no) AS titles
+FROM (SELECT 'pipe' AS catalog, item_id, line_no, title FROM ({PIPE_GOOD_LINES_SQL})
+      UNION ALL
+      SELECT 'colons' AS catalog, item_id, line_no, title FROM ({COLON_GOOD_LINES_SQL}))
+GROUP BY catalog, item_id HAVING count(*) > 1
+"""

@@ -140,3 +140,20 @@ WHERE len(f) >= 3
   AND regexp_full_match(f[3], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
   AND isfinite(TRY_CAST(f[3] AS DOUBLE))
 """
+
+RATING_DAT_LINES_GOOD_SQL = r"""
+WITH s AS (
+  SELECT line_no, list_transform(string_split(line, '::'), lambda v: trim(v, ' ' || chr(9) || chr(10) || chr(13))) AS f
+  FROM rating_dat_lines
+)
+SELECT line_no, CAST(f[1] AS BIGINT) AS user_id, CAST(f[2] AS BIGINT) AS item_id,
+       CAST(f[3] AS DOUBLE) AS rating,
+       CASE WHEN regexp_full_match(coalesce(f[4], ''), '[+-]?[0-9]+')
+            THEN to_timestamp(CAST(f[4] AS BIGINT)) END AS rated_at
+FROM s
+WHERE len(f) >= 3
+  AND regexp_full_match(f[1], '[+-]?[0-9]+') AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL
+  AND regexp_full_match(f[2], '[+-]?[0-9]+') AND TRY_CAST(f[2] AS BIGINT) IS NOT NULL
+  AND regexp_full_match(f[3], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+  AND isfinite(TRY_CAST(f[3] AS DOUBLE))
+"""

@@ -303,7 +303,10 @@ def stream_pair_moments_job(spark: SparkSession, folder: str) -> DataFrame:
     """Maintain co-rating sums of every pair, retracting superseded ratings."""
     home = _home(spark, folder, "pair_moments")
     table = f"{home}/pair_moments"
-    step = _moments_step(table, lambda cur: pair_moments(co_ratings(cur.select("user_id", "item_id", "rating"))))
+    step = _moments_step(
+        table,
+        lambda cur: pair_moments(co_ratings(cur.select("user_id", "item_id", "rating"), materialize=False)),
+    )
     sink = CurrentRatingsSink(home, after=[step])
     run_until_caught_up(event_stream(spark, folder), home, sink)
     return read_latest(spark, table, MOMENTS_SCHEMA)

@@ -66,6 +66,7 @@ def co_ratings(
     block_size: int = DEFAULT_BLOCK_SIZE,
     max_broadcast: int = MAX_BROADCAST_HEAVY_USERS,
     materialize: bool = True,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Every pair of movies item_a < item_b rated by the same user.
 
@@ -75,6 +76,9 @@ def co_ratings(
     are kept and pair with each other (bag semantics); no self-pairs and no
     mirror images are produced.  Heavy users are included in full.
 
+    ``partitions`` fixes the number of user partitions of the join (both
+    sides share the one exchange); by default adaptive execution sizes it.
+
     With ``materialize`` the narrow (user, item, values) input is written to
     the checkpoint folder first: the heavy-user count and both join sides
     then read it instead of recomputing the upstream plan, and a lost
@@ -95,7 +99,7 @@ def co_ratings(
     blocked = _with_blocks(rows, block_size, max_broadcast)
     cond = (F.col("a.user_id") == F.col("b.user_id")) & (F.col("a.item_id") < F.col("b.item_id"))
     if blocked is None:
-        side = rows
+        side = rows if partitions is None else rows.repartition(partitions, "user_id")
     else:
         # Each row joins every block pair that contains its own block.
         side = blocked.withColumn(
@@ -108,6 +112,8 @@ def co_ratings(
             F.greatest("blk", "other").alias("blk_hi"),
             *values.keys(),
         )
+        if partitions is not None:
+            side = side.repartition(partitions, "user_id", "blk_lo", "blk_hi")
         cond = (
             cond
             & (F.col("a.blk_lo") == F.col("b.blk_lo"))

@@ -92,6 +92,9 @@ def test_blocked_self_join_equals_plain(ratings):
     # Too many heavy users to broadcast: the block counts arrive by a shuffle join.
     shuffled = sorted(tuple(r) for r in pair_moments(co_ratings(ratings, block_size=1, max_broadcast=0)).collect())
     assert shuffled == plain
+    for bs in (1, 100):
+        fixed = sorted(tuple(r) for r in pair_moments(co_ratings(ratings, block_size=bs, partitions=3)).collect())
+        assert fixed == plain
     assert co_ratings(ratings, block_size=1).count() == 6 + 6 + 6 + 3
 
 

@@ -1,11 +1,14 @@
-"""Connected components of a similarity graph by iterated min-label propagation.
+"""Connected components of a similarity graph by min-label propagation.
 
 Each pass gives every node the smallest label among itself and its
-neighbours; passes repeat until no label changes.  Every pass is one join and
-one aggregation over the edge list, and the labels are checkpointed to the
-shared checkpoint folder each pass so lineage stays short and a lost executor
-recomputes one pass, not all of them.  The result does not depend on the
-number of passes.
+neighbours, then lets every node jump to its label's label (pointer
+jumping), which shortens long chains quickly: a path of length L needs about
+log L passes instead of L.  Labels are always ids of nodes in the same
+component, so at the fixed point every component carries its smallest id.
+Passes repeat until no label changes; each is a few joins and aggregations,
+and the labels are checkpointed to the shared checkpoint folder every pass so
+lineage stays short and a lost executor recomputes one pass, not all of them.
+The result does not depend on the number of passes.
 """
 
 from __future__ import annotations
@@ -29,9 +32,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
         incoming = both.join(labels.withColumnRenamed("item_id", "src"), "src").groupBy(
             F.col("dst").alias("item_id")
         ).agg(F.min("label").alias("offer"))
+        spread = labels.join(incoming, "item_id", "left").select(
+            "item_id", F.least("label", F.coalesce("offer", "label")).alias("label")
+        ).checkpoint()
+        parents = spread.select(F.col("item_id").alias("label"), F.col("label").alias("parent"))
         updated = (
-            labels.join(incoming, "item_id", "left")
-            .select("item_id", F.least("label", F.coalesce("offer", "label")).alias("label"))
+            spread.join(parents, "label", "left")
+            .select("item_id", F.least("label", F.coalesce("parent", "label")).alias("label"))
             .checkpoint()
         )
         changed = updated.join(labels.withColumnRenamed("label", "old"), "item_id").where(

@@ -102,31 +102,40 @@ def minhash_pairs(
     )
 
 
+# Largest candidate-pair table that is broadcast to the verifying join.
+MAX_BROADCAST_CANDIDATES = 5_000_000
+
+
 def sampled_cosine_pairs(
     ratings: DataFrame,
     sample_rate: float = 0.3,
-    candidate_score: float = 0.8,
+    candidate_score: float = 0.85,
     min_score: float = 0.9,
     min_support: int = 50,
     seed: int = 11,
+    max_broadcast: int = MAX_BROADCAST_CANDIDATES,
 ) -> DataFrame:
     """High-cosine pairs found from a user sample, then verified exactly.
 
-    Phase 1 pairs only the ratings of a hashed sample of users and keeps pairs
-    whose sampled cosine reaches ``candidate_score``.  Phase 2 joins each
-    candidate's two rating columns on user and sums them exactly, so support
-    and score of every output pair are exact; pairs above ``min_score`` and
-    ``min_support`` are returned.
+    Phase 1 pairs only the ratings of a hashed sample of users and keeps the
+    pairs whose sampled cosine reaches ``candidate_score``.  Phase 2 runs the
+    user-keyed self-join again but drops every co-rating of a non-candidate
+    pair inside the join stage, before anything is shuffled; only candidate
+    pairs are shuffled and summed, so their support and score are exact.
+    The candidate table is counted and broadcast when small enough.
     """
     r = ratings.select("user_id", "item_id", "rating")
     cut = int(sample_rate * 10_000)
     sample = r.where(F.pmod(F.xxhash64("user_id", F.lit(seed)), F.lit(10_000)) < cut)
-    sampled = pair_moments(co_ratings(sample))
-    cand = sampled.where(cosine("sum_xy", "sum_xx", "sum_yy") >= candidate_score).select("item_a", "item_b")
-    ra = r.select(F.col("item_id").alias("item_a"), "user_id", F.col("rating").alias("x"))
-    rb = r.select(F.col("item_id").alias("item_b"), "user_id", F.col("rating").alias("y"))
-    exact = pair_moments(cand.join(ra, "item_a").join(rb, ["item_b", "user_id"]))
-    scored = exact.select(
+    sampled = pair_moments(co_ratings(sample, materialize=False))
+    cand = (
+        sampled.where(cosine("sum_xy", "sum_xx", "sum_yy") >= candidate_score)
+        .select("item_a", "item_b")
+        .checkpoint()
+    )
+    side = F.broadcast(cand) if cand.count() <= max_broadcast else cand
+    verified = co_ratings(r).join(side, ["item_a", "item_b"], "left_semi")
+    scored = pair_moments(verified).select(
         "item_a", "item_b", cosine("sum_xy", "sum_xx", "sum_yy").alias("score_est"), "support"
     )
     return scored.where((F.col("score_est") >= min_score) & (F.col("support") > min_support))

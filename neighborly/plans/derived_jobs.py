@@ -8,7 +8,6 @@ depend on the last bits of floating-point sums.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from neighborly.operators import content as content_ops
 from neighborly.operators.neighbors import both_directions, target_candidates, thresholded, top_k

@@ -37,6 +37,18 @@ def build_session(
     return builder.getOrCreate()
 
 
+# Folder below the storage root for state that later runs resume from (stored
+# tables that merges and refreshes build on, stream progress).  It changes
+# whenever the format of that state changes, so a run never resumes from
+# state written in another format.
+STATE_LAYOUT = "state-v3"
+
+
+def state_root(spark: SparkSession) -> str:
+    """Where resumable state lives: below the storage root, by layout."""
+    return f"{storage_root(spark)}/{STATE_LAYOUT}"
+
+
 def storage_root(spark: SparkSession) -> str:
     """The shared folder for stored tables and checkpoints.
 

@@ -34,7 +34,7 @@ from neighborly.operators.neighbors import target_candidates, thresholded, top_k
 from neighborly.operators.normalize import user_means
 from neighborly.operators.pairs import MOMENT_COLUMNS, anchored_co_ratings, co_ratings, pair_moments
 from neighborly.plans.maintenance import input_key
-from neighborly.session import storage_root
+from neighborly.session import state_root
 from neighborly.sources.tables import committed_versions
 from neighborly.streaming.store import (
     _batch_of,
@@ -86,7 +86,7 @@ def event_stream(
 
 def _home(spark: SparkSession, folder: str, job: str) -> str:
     key = input_key(spark, f"{folder.rstrip('/')}/ratings.parquet")
-    return f"{storage_root(spark)}/streams/{job}/{key}"
+    return f"{state_root(spark)}/streams/{job}/{key}"
 
 
 def run_until_caught_up(

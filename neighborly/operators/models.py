@@ -90,12 +90,18 @@ def knn_predictions(
     with s(i, j) > min_score and support > min_support; the k best by s, then
     support desc, then j asc, are kept; prediction = Σ s·r_uj / Σ s.
     """
-    cand = both_directions(thresholded(similarities, min_score, min_support)).select(
-        F.col("target_id").alias("item_id"), F.col("item_id").alias("nb"), "score", "support"
-    )
     t = test.select("user_id", "item_id", F.col("rating").alias("actual"))
     tr = train.select("user_id", F.col("item_id").alias("nb"), F.col("rating").alias("r_nb"))
-    joined = t.join(cand, "item_id").join(tr, ["user_id", "nb"])
+    # Pair each test row with the user's own training ratings first (a user
+    # rates few movies), then look the pairs up among the similar pairs;
+    # starting from the similar pairs would multiply every test row of a
+    # popular movie by all of its neighbours.
+    own = t.join(tr, "user_id").where(F.col("item_id") != F.col("nb"))
+    sims = thresholded(similarities, min_score, min_support).select("item_a", "item_b", "score", "support")
+    joined = own.join(
+        sims,
+        (F.least("item_id", "nb") == F.col("item_a")) & (F.greatest("item_id", "nb") == F.col("item_b")),
+    ).select("user_id", "item_id", "nb", "r_nb", "score", "support")
     order = Window.partitionBy("user_id", "item_id").orderBy(
         F.col("score").desc(), F.col("support").desc(), F.col("nb").asc()
     )

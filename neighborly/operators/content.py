@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from neighborly.functions.content import N_FLAGS, flag_overlap, genre_overlap
+from neighborly.sources.catalogs import FLAG_GENRES
 
 
 def with_content(neighbors: DataFrame, catalog: DataFrame, column: str) -> DataFrame:
@@ -74,6 +75,41 @@ def reranked_line(title: Column, content_score: Column) -> Column:
     return F.concat(F.coalesce(title, F.lit("")), F.lit(" "), content_score.cast("string"))
 
 
+def genre_disagreements(flag_movies: DataFrame, named_movies: DataFrame) -> DataFrame:
+    """Movies whose genre flags and genre names describe different sets.
+
+    A flag set at position i stands for the i-th name of ``FLAG_GENRES``;
+    names are compared as sets, with empty names ignored.  One row per movie
+    present in both catalogues whose sets differ, with the names only one
+    side carries.
+    """
+    names = F.array(*[F.lit(g) for g in FLAG_GENRES])
+    flags = flag_movies.select(
+        "item_id",
+        F.array_sort(
+            F.filter(
+                F.transform(
+                    F.sequence(F.lit(0), F.lit(len(FLAG_GENRES) - 1)),
+                    lambda i: F.when(F.get("flags", i) == 1, F.get(names, i)),
+                ),
+                lambda g: g.isNotNull(),
+            )
+        ).alias("from_flags"),
+    )
+    named = named_movies.select(
+        "item_id", F.array_sort(F.array_distinct(F.filter("genres", lambda g: g != ""))).alias("from_names")
+    )
+    return (
+        flags.join(named, "item_id")
+        .where(F.col("from_flags") != F.col("from_names"))
+        .select(
+            "item_id",
+            F.array_except("from_flags", "from_names").alias("only_flags"),
+            F.array_except("from_names", "from_flags").alias("only_names"),
+        )
+    )
+
+
 def genre_neighbors(
     movies: DataFrame, popularity: DataFrame, targets: DataFrame, k: int = 10
 ) -> DataFrame:

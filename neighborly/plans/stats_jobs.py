@@ -10,11 +10,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from neighborly.functions.time import utc_date
-from neighborly.operators.content import genre_neighbors
+from neighborly.operators.content import genre_disagreements, genre_neighbors
 from neighborly.operators.current import distinct_events, recency_key, valid_distinct_events
 from neighborly.operators.normalize import centered_ratings
 from neighborly.plans.similarity_jobs import colon_movies, current, events, pipe_movies
-from neighborly.sources.catalogs import FLAG_GENRES
 
 MIN_RATINGS_FOR_TOP = 50
 LATE_AFTER_SECONDS = 3600
@@ -146,35 +145,8 @@ def ingestion_lag_daily_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def catalog_genre_agreement_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Movies whose pipe-catalogue flags and ``::`` genre names disagree.
-
-    Both catalogues describe the same movies; a flag set at position i means
-    the genre named at position i.  One row per movie present in both whose
-    two genre sets differ, with the names only one side carries.
-    """
-    names = F.array(*[F.lit(g) for g in FLAG_GENRES])
-    pipe = pipe_movies(spark, folder).select(
-        "item_id",
-        F.array_sort(
-            F.filter(
-                F.transform(F.sequence(F.lit(0), F.lit(len(FLAG_GENRES) - 1)),
-                            lambda i: F.when(F.get("flags", i) == 1, F.get(names, i))),
-                lambda g: g.isNotNull(),
-            )
-        ).alias("from_flags"),
-    )
-    colons = colon_movies(spark, folder).select(
-        "item_id", F.array_sort(F.array_distinct(F.filter("genres", lambda g: g != ""))).alias("from_names")
-    )
-    return (
-        pipe.join(colons, "item_id")
-        .where(F.col("from_flags") != F.col("from_names"))
-        .select(
-            "item_id",
-            F.array_except("from_flags", "from_names").alias("only_flags"),
-            F.array_except("from_names", "from_flags").alias("only_names"),
-        )
-    )
+    """Movies whose pipe-catalogue flags and ``::`` genre names disagree."""
+    return genre_disagreements(pipe_movies(spark, folder), colon_movies(spark, folder))
 
 
 def content_neighbors_cold_start_job(

@@ -152,3 +152,22 @@ def test_all_items_lists_agree_with_single_target(ratings):
         single = [(r.item_id, r.sim_rank) for r in _neighbors(ratings, t, 2).collect()]
         many = [(r.item_id, r.sim_rank) for r in all_lists.where(F.col("target_id") == t).collect()]
         assert sorted(single) == sorted(many)
+
+
+def test_genre_disagreements(spark):
+    from neighborly.operators.content import genre_disagreements
+    from neighborly.sources.catalogs import FLAG_GENRES
+
+    def flags(*names):
+        return [1 if g in names else 0 for g in FLAG_GENRES]
+
+    pipe = spark.createDataFrame(
+        [(1, flags("Action", "War")), (2, flags("Drama")), (3, flags("Comedy")), (9, flags("Noir"))],
+        "item_id long, flags array<int>",
+    )
+    colons = spark.createDataFrame(
+        [(1, ["War", "Action", "War"]), (2, ["Drama", "Horror"]), (3, [""]), (8, ["Noir"])],
+        "item_id long, genres array<string>",
+    )
+    got = {r.item_id: (r.only_flags, r.only_names) for r in genre_disagreements(pipe, colons).collect()}
+    assert got == {2: ([], ["Horror"]), 3: (["Comedy"], [])}

@@ -179,7 +179,7 @@ GROUP BY user_id, session
     trending = f"""
 SELECT window_start, CAST(rank AS INTEGER) AS rank, item_id, n_events FROM (
   SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY n_events DESC, item_id ASC) AS rank
-  FROM (SELECT CAST(CAST(rated_at AS DATE) - INTERVAL (k) DAY AS TIMESTAMP) AS window_start, item_id,
+  FROM (SELECT CAST(CAST(timezone('UTC', rated_at) AS DATE) - INTERVAL (k) DAY AS TIMESTAMP) AS window_start, item_id,
                count(*) AS n_events
         FROM {_COUNTED}, range(0, 7) t(k) GROUP BY 1, 2))
 WHERE rank <= 10
@@ -278,11 +278,11 @@ WHERE rank <= 10
         ),
         "target_similarity_by_year": (
             f"WITH cur AS ({CURRENT_RATINGS_SQL}) "
-            "SELECT CAST(year(t.rated_at) AS INTEGER) AS year, o.item_id, "
+            "SELECT CAST(year(timezone('UTC', t.rated_at)) AS INTEGER) AS year, o.item_id, "
             "CASE WHEN sqrt(sum(t.rating * t.rating)) * sqrt(sum(o.rating * o.rating)) = 0 THEN 0.0 "
             "ELSE sum(t.rating * o.rating) / (sqrt(sum(t.rating * t.rating)) * sqrt(sum(o.rating * o.rating))) END AS score, "
             "count(*) AS support "
-            "FROM cur t JOIN cur o ON t.user_id = o.user_id AND year(t.rated_at) = year(o.rated_at) "
+            "FROM cur t JOIN cur o ON t.user_id = o.user_id AND year(timezone('UTC', t.rated_at)) = year(timezone('UTC', o.rated_at)) "
             "AND o.item_id <> 50 WHERE t.item_id = 50 GROUP BY 1, 2"
         ),
         "content_neighbors_cold_start": cold_start_sql(colons, CURRENT_RATINGS_SQL),
@@ -301,7 +301,7 @@ WHERE rank <= 10
             "WHERE rated_at IS NOT NULL AND epoch_us(ingested_at) - epoch_us(rated_at) > 86400000000"
         ),
         "stream_item_daily_counts": (
-            "SELECT item_id, CAST(CAST(rated_at AS DATE) AS TIMESTAMP) AS window_start, count(*) AS n_events, "
+            "SELECT item_id, CAST(CAST(timezone('UTC', rated_at) AS DATE) AS TIMESTAMP) AS window_start, count(*) AS n_events, "
             f"avg(rating) AS mean_rating FROM {_COUNTED} GROUP BY 1, 2"
         ),
         "stream_trending_items": trending,

@@ -205,14 +205,14 @@ FROM current GROUP BY rating
 """
 
 DAILY_ITEM_RATING_COUNTS_SQL = """
-SELECT item_id, CAST(rated_at AS DATE) AS day, count(*) AS n_events, avg(rating) AS mean_rating
+SELECT item_id, CAST(timezone('UTC', rated_at) AS DATE) AS day, count(*) AS n_events, avg(rating) AS mean_rating
 FROM (SELECT DISTINCT event_id, item_id, rating, rated_at FROM ratings
       WHERE item_id IS NOT NULL AND rating IS NOT NULL AND isfinite(rating) AND rated_at IS NOT NULL)
 GROUP BY 1, 2
 """
 
 INGESTION_LAG_DAILY_SQL = """
-SELECT CAST(ingested_at AS DATE) AS day, count(*) AS n_events,
+SELECT CAST(timezone('UTC', ingested_at) AS DATE) AS day, count(*) AS n_events,
        max(epoch_us(ingested_at) / 1e6 - epoch_us(rated_at) / 1e6) AS max_lag_s,
        count(*) FILTER (WHERE epoch_us(ingested_at) / 1e6 - epoch_us(rated_at) / 1e6 > 3600) AS n_late
 FROM (SELECT DISTINCT event_id, rated_at, ingested_at FROM ratings WHERE rated_at IS NOT NULL)

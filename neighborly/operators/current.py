@@ -97,11 +97,20 @@ def merge_current(stored: DataFrame, batch_events: DataFrame) -> DataFrame:
     contain events already merged; callers keep that by merging disjoint
     slices of the feed (see ``plans.maintenance``).
     """
-    fresh = current_ratings(batch_events)
-    old = stored.select(*CURRENT_COLUMNS)
-    both = old.unionByName(fresh).withColumn("key", recency_key())
+    return combine_current(stored.select(*CURRENT_COLUMNS).unionByName(current_ratings(batch_events)))
+
+
+def combine_current(parts: DataFrame) -> DataFrame:
+    """Fold partial current ratings of disjoint event sets into one table.
+
+    Current ratings merge associatively: per (user, movie) the row with the
+    latest (rated_at, event_id) wins and the event counts add.  Any split of
+    the feed into disjoint parts, combined in any order, gives the same
+    table; a grouped aggregation with a map-side step does the fold.
+    """
+    keyed = parts.select(*CURRENT_COLUMNS).withColumn("key", recency_key())
     return (
-        both.groupBy("user_id", "item_id")
+        keyed.groupBy("user_id", "item_id")
         .agg(*latest_columns(F.col("key")), F.sum("n_events").cast("bigint").alias("n_events"))
         .select(*CURRENT_COLUMNS)
     )

@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from neighborly.functions.scores import cosine
 from neighborly.operators.current import (
     CURRENT_COLUMNS,
+    combine_current,
     current_ratings,
     is_valid_event,
     merge_current,
@@ -220,12 +221,68 @@ class CurrentRatingsSink:
             step(spark, batch_id, before, now, fresh)
 
 
+class MergeOnReadCurrent:
+    """Current ratings kept as a compacted base plus one small part per batch.
+
+    Each micro-batch appends only the partial current ratings of its new
+    valid events (copies seen in earlier batches removed through the event
+    log), so a batch costs work in proportion to its own size, not to the
+    table.  Readers fold the base and the later parts with
+    :func:`combine_current`; every ``compact_every`` batches the fold is
+    written as a new base version.  Parts are keyed by batch id and the base
+    records the last batch it covers, so replays and restarts change nothing.
+    """
+
+    def __init__(self, home: str, compact_every: int = 16):
+        self.seen = f"{home}/valid_events"
+        self.parts = f"{home}/current_parts"
+        self.base = f"{home}/current_base"
+        self.compact_every = compact_every
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        valid = batch.where(is_valid_event()).select(*VALID_SCHEMA.fieldNames())
+        _dedup_into_log(self.seen, VALID_SCHEMA)(valid, batch_id)
+        if batch_id not in committed_parts(spark, self.parts):
+            fresh = spark.read.schema(VALID_SCHEMA).parquet(committed_parts(spark, self.seen)[batch_id])
+            append_part(current_ratings(fresh), self.parts, batch_id)
+        if (batch_id + 1) % self.compact_every == 0:
+            self.compact(spark, batch_id)
+
+    def read(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+        """The current ratings as of batch ``upto`` (default: all batches)."""
+        base = latest_batch_version(spark, self.base)
+        covered = -1
+        pieces = []
+        if base is not None and (upto is None or base[0] <= upto):
+            covered = base[0]
+            pieces.append(spark.read.schema(CURRENT_SCHEMA).parquet(base[1]))
+        paths = [
+            p for b, p in sorted(committed_parts(spark, self.parts).items())
+            if b > covered and (upto is None or b <= upto)
+        ]
+        if paths:
+            pieces.append(spark.read.schema(CURRENT_SCHEMA).parquet(*paths))
+        if not pieces:
+            return spark.createDataFrame([], CURRENT_SCHEMA)
+        folded = pieces[0] if len(pieces) == 1 else pieces[0].unionByName(pieces[1])
+        return combine_current(folded)
+
+    def compact(self, spark: SparkSession, upto: int) -> None:
+        base = latest_batch_version(spark, self.base)
+        if base is None or base[0] < upto:
+            publish_batch_version(self.read(spark, upto), self.base, upto)
+
+
 def stream_current_ratings_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep the current ratings up to date by upserting each micro-batch."""
+    """Keep the current ratings up to date by upserting each micro-batch.
+
+    The stored table is merge-on-read (see :class:`MergeOnReadCurrent`).
+    """
     home = _home(spark, folder, "current_ratings")
-    sink = CurrentRatingsSink(home)
+    sink = MergeOnReadCurrent(home)
     run_until_caught_up(event_stream(spark, folder), home, sink)
-    return read_latest(spark, sink.table, CURRENT_SCHEMA)
+    return sink.read(spark)
 
 
 MEANS_SCHEMA = T.StructType(

@@ -135,3 +135,24 @@ def test_sessions_match_a_sorted_scan(spark):
             cur.append(nxt)
         want.append((u, cur[0][0], cur[-1][0], len(cur), len({i for _, i in cur})))
     assert got == sorted(want)
+
+
+def test_merge_on_read_current_with_compaction(spark, small, split_feed, scratch):
+    ev = spark.read.parquet(os.path.join(small, "ratings.parquet"))
+    stream = (
+        spark.readStream.schema(stream_jobs.EVENT_SCHEMA)
+        .option("maxFilesPerTrigger", 1)
+        .option("recursiveFileLookup", "true")
+        .parquet(f"{split_feed}/events")
+    )
+    sink = stream_jobs.MergeOnReadCurrent(f"{scratch}/mor", compact_every=2)
+    stream_jobs.run_until_caught_up(stream, f"{scratch}/mor", sink)
+    want = _rows(similarity_jobs.current(spark, small))
+    assert _rows(sink.read(spark)) == want
+    # Four batches, compacted after batches 1 and 3; before batch 0 nothing is there.
+    assert stream_jobs.latest_batch_version(spark, sink.base)[0] == 3
+    assert sink.read(spark, upto=-1).count() == 0
+    assert ev.count() > 0
+    again = stream_jobs.MergeOnReadCurrent(f"{scratch}/mor", compact_every=2)
+    stream_jobs.run_until_caught_up(stream, f"{scratch}/mor", again)
+    assert _rows(again.read(spark)) == want

@@ -24,15 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from neighborly.functions.scores import cosine
-from neighborly.operators.current import (
-    CURRENT_COLUMNS,
-    combine_current,
-    current_ratings,
-    is_valid_event,
-    merge_current,
-)
+from neighborly.operators.current import combine_current, current_ratings, is_valid_event
 from neighborly.operators.neighbors import target_candidates, thresholded, top_k
-from neighborly.operators.normalize import user_means
 from neighborly.operators.pairs import MOMENT_COLUMNS, anchored_co_ratings, co_ratings, pair_moments
 from neighborly.plans.maintenance import input_key
 from neighborly.session import state_root
@@ -178,109 +171,118 @@ def stream_late_events_quarantine_job(spark: SparkSession, folder: str) -> DataF
 VALID_SCHEMA = EVENT_SCHEMA
 
 
-def _version_before(spark: SparkSession, table: str, batch_id: int) -> str | None:
-    versions = [v for v in committed_versions(spark, table) if "-batch" in v]
-    older = [v for v in versions if _batch_of(v, "-batch") < batch_id]
-    return max(older, key=lambda v: (_batch_of(v, "-batch"), v)) if older else None
-
-
 def _version_at(spark: SparkSession, table: str, batch_id: int) -> str | None:
     versions = [v for v in committed_versions(spark, table) if "-batch" in v]
     same = sorted(v for v in versions if _batch_of(v, "-batch") == batch_id)
     return same[0] if same else None
 
 
-class CurrentRatingsSink:
-    """Upserts each batch's new valid events into stored current ratings.
+# Largest set of users with new events whose filter is broadcast to a scan.
+MAX_BROADCAST_USERS = 1_000_000
 
-    Step 1 appends the batch's valid events not seen in earlier batches to a
-    log; step 2 merges exactly that log part into the previous version.  Each
-    step is skipped when its output for the batch is already committed.
-    Dependent tables (``after``) get the previous and new versions.
-    """
 
-    def __init__(self, home: str, after: list[Callable[[SparkSession, int, str | None, str, DataFrame], None]] | None = None):
-        self.seen = f"{home}/valid_events"
-        self.table = f"{home}/current_ratings"
-        self.after = after or []
+class MergeOnReadTable:
+    """A stored table kept as a compacted base plus one part per micro-batch.
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        valid = batch.where(is_valid_event()).select(*VALID_SCHEMA.fieldNames())
-        _dedup_into_log(self.seen, VALID_SCHEMA)(valid, batch_id)
-        fresh = spark.read.schema(VALID_SCHEMA).parquet(committed_parts(spark, self.seen)[batch_id])
-        before = _version_before(spark, self.table, batch_id)
-        now = _version_at(spark, self.table, batch_id)
-        if now is None:
-            if before is None:
-                merged = current_ratings(fresh)
-            else:
-                merged = merge_current(spark.read.schema(CURRENT_SCHEMA).parquet(before), fresh)
-            now = publish_batch_version(merged.select(*CURRENT_COLUMNS), self.table, batch_id)
-        for step in self.after:
-            step(spark, batch_id, before, now, fresh)
-
-
-class MergeOnReadCurrent:
-    """Current ratings kept as a compacted base plus one small part per batch.
-
-    Each micro-batch appends only the partial current ratings of its new
-    valid events (copies seen in earlier batches removed through the event
-    log), so a batch costs work in proportion to its own size, not to the
-    table.  Readers fold the base and the later parts with
-    :func:`combine_current`; every ``compact_every`` batches the fold is
-    written as a new base version.  Parts are keyed by batch id and the base
-    records the last batch it covers, so replays and restarts change nothing.
+    ``fold`` turns any union of base and parts into the table (a grouped
+    aggregation whose result does not depend on how rows were split into
+    parts).  A batch appends one part keyed by its id, so it writes work in
+    proportion to itself, never a copy of the table; every ``compact_every``
+    batches the fold is written as a new base that records the last batch it
+    covers.  Replays and restarts find their parts committed and change
+    nothing.
     """
 
-    def __init__(self, home: str, compact_every: int = 16):
-        self.seen = f"{home}/valid_events"
-        self.parts = f"{home}/current_parts"
-        self.base = f"{home}/current_base"
+    def __init__(self, path: str, schema: T.StructType, fold: Callable[[DataFrame], DataFrame], compact_every: int = 16):
+        self.parts = f"{path}/parts"
+        self.base = f"{path}/base"
+        self.schema = schema
+        self.fold = fold
         self.compact_every = compact_every
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        valid = batch.where(is_valid_event()).select(*VALID_SCHEMA.fieldNames())
-        _dedup_into_log(self.seen, VALID_SCHEMA)(valid, batch_id)
-        if batch_id not in committed_parts(spark, self.parts):
-            fresh = spark.read.schema(VALID_SCHEMA).parquet(committed_parts(spark, self.seen)[batch_id])
-            append_part(current_ratings(fresh), self.parts, batch_id)
-        if (batch_id + 1) % self.compact_every == 0:
-            self.compact(spark, batch_id)
+    def has(self, spark: SparkSession, batch_id: int) -> bool:
+        return batch_id in committed_parts(spark, self.parts)
 
-    def read(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
-        """The current ratings as of batch ``upto`` (default: all batches)."""
+    def append(self, df: DataFrame, batch_id: int) -> None:
+        append_part(df.select(*self.schema.fieldNames()), self.parts, batch_id)
+
+    def rows(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+        """Unfolded rows of the base and of the later parts up to ``upto``."""
         base = latest_batch_version(spark, self.base)
         covered = -1
         pieces = []
         if base is not None and (upto is None or base[0] <= upto):
             covered = base[0]
-            pieces.append(spark.read.schema(CURRENT_SCHEMA).parquet(base[1]))
+            pieces.append(spark.read.schema(self.schema).parquet(base[1]))
         paths = [
             p for b, p in sorted(committed_parts(spark, self.parts).items())
             if b > covered and (upto is None or b <= upto)
         ]
         if paths:
-            pieces.append(spark.read.schema(CURRENT_SCHEMA).parquet(*paths))
+            pieces.append(spark.read.schema(self.schema).parquet(*paths))
         if not pieces:
-            return spark.createDataFrame([], CURRENT_SCHEMA)
-        folded = pieces[0] if len(pieces) == 1 else pieces[0].unionByName(pieces[1])
-        return combine_current(folded)
+            return spark.createDataFrame([], self.schema)
+        return pieces[0] if len(pieces) == 1 else pieces[0].unionByName(pieces[1])
+
+    def read(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+        return self.fold(self.rows(spark, upto))
 
-    def compact(self, spark: SparkSession, upto: int) -> None:
+    def maybe_compact(self, spark: SparkSession, batch_id: int) -> None:
+        if (batch_id + 1) % self.compact_every:
+            return
         base = latest_batch_version(spark, self.base)
-        if base is None or base[0] < upto:
-            publish_batch_version(self.read(spark, upto), self.base, upto)
+        if base is None or base[0] < batch_id:
+            publish_batch_version(self.read(spark, batch_id), self.base, batch_id)
+
+
+def _only_users(rows: DataFrame, users: DataFrame, n_users: int) -> DataFrame:
+    side = F.broadcast(users) if n_users <= MAX_BROADCAST_USERS else users
+    return rows.join(side, "user_id", "left_semi")
+
+
+class CurrentRatingsSink:
+    """Upserts each batch's new valid events into merge-on-read current ratings.
+
+    Step 1 appends the batch's valid events not seen in earlier batches to a
+    log; step 2 appends their partial current ratings as the batch's part.
+    Dependent tables (``after``) then get, for the users with new events
+    only, their current ratings before and after the batch: the unfolded
+    rows are filtered to those users first, so only their rows are folded.
+    Every step is skipped when its output for the batch is already committed.
+    """
+
+    def __init__(self, home: str, after=None, compact_every: int = 16):
+        self.seen = f"{home}/valid_events"
+        self.current = MergeOnReadTable(f"{home}/current_ratings", CURRENT_SCHEMA, combine_current, compact_every)
+        self.after = after or []
+
+    def read(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+        return self.current.read(spark, upto)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        valid = batch.where(is_valid_event()).select(*VALID_SCHEMA.fieldNames())
+        _dedup_into_log(self.seen, VALID_SCHEMA)(valid, batch_id)
+        fresh = spark.read.schema(VALID_SCHEMA).parquet(committed_parts(spark, self.seen)[batch_id])
+        if not self.current.has(spark, batch_id):
+            self.current.append(current_ratings(fresh), batch_id)
+        if self.after:
+            users = fresh.select("user_id").distinct().checkpoint()
+            n_users = users.count()
+            before = combine_current(_only_users(self.current.rows(spark, batch_id - 1), users, n_users))
+            now = combine_current(_only_users(self.current.rows(spark, batch_id), users, n_users))
+            for step in self.after:
+                step(spark, batch_id, before, now)
+        self.current.maybe_compact(spark, batch_id)
 
 
 def stream_current_ratings_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the current ratings up to date by upserting each micro-batch.
 
-    The stored table is merge-on-read (see :class:`MergeOnReadCurrent`).
+    The stored table is merge-on-read (see :class:`MergeOnReadTable`).
     """
     home = _home(spark, folder, "current_ratings")
-    sink = MergeOnReadCurrent(home)
+    sink = CurrentRatingsSink(home)
     run_until_caught_up(event_stream(spark, folder), home, sink)
     return sink.read(spark)
 
@@ -292,33 +294,49 @@ MEANS_SCHEMA = T.StructType(
         T.StructField("mean_rating", T.DoubleType()),
     ]
 )
+USER_SUMS_SCHEMA = T.StructType(
+    [
+        T.StructField("user_id", T.LongType()),
+        T.StructField("n", T.LongType()),
+        T.StructField("s", T.DoubleType()),
+    ]
+)
 
 
-def _means_step(table: str):
-    """Recompute the means of users with new events; keep the others."""
+def _fold_user_sums(rows: DataFrame) -> DataFrame:
+    return (
+        rows.groupBy("user_id")
+        .agg(F.sum("n").cast("bigint").alias("n"), F.sum("s").alias("s"))
+        .where(F.col("n") > 0)
+    )
 
-    def step(spark, batch_id, before, now, fresh):
-        if _version_at(spark, table, batch_id) is not None:
-            return
-        users = fresh.select("user_id").distinct()
-        cur = spark.read.schema(CURRENT_SCHEMA).parquet(now).join(users, "user_id", "left_semi")
-        updated = user_means(cur)
-        prev = _version_before(spark, table, batch_id)
-        if prev is not None:
-            kept = spark.read.schema(MEANS_SCHEMA).parquet(prev).join(users, "user_id", "left_anti")
-            updated = kept.unionByName(updated)
-        publish_batch_version(updated, table, batch_id)
 
-    return step
+def _user_sums(cur: DataFrame, sign: int) -> DataFrame:
+    return cur.groupBy("user_id").agg(
+        (F.count(F.lit(1)) * sign).cast("bigint").alias("n"), (F.sum("rating") * sign).alias("s")
+    )
 
 
 def stream_user_means_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Maintain each user's mean current rating as events stream in."""
+    """Maintain each user's mean current rating as events stream in.
+
+    Per batch, the users with new events add the change of their rating
+    count and sum (after minus before) as one part; means are the folded
+    sums divided.
+    """
     home = _home(spark, folder, "user_means")
-    means = f"{home}/user_means"
-    sink = CurrentRatingsSink(home, after=[_means_step(means)])
+    sums = MergeOnReadTable(f"{home}/user_sums", USER_SUMS_SCHEMA, _fold_user_sums)
+
+    def step(spark, batch_id, before, now):
+        if not sums.has(spark, batch_id):
+            sums.append(_user_sums(now, 1).unionByName(_user_sums(before, -1)), batch_id)
+        sums.maybe_compact(spark, batch_id)
+
+    sink = CurrentRatingsSink(home, after=[step])
     run_until_caught_up(event_stream(spark, folder), home, sink)
-    return read_latest(spark, means, MEANS_SCHEMA)
+    return sums.read(spark).select(
+        "user_id", F.col("n").alias("n_ratings"), (F.col("s") / F.col("n")).alias("mean_rating")
+    )
 
 
 MOMENTS_SCHEMA = T.StructType(
@@ -328,30 +346,25 @@ MOMENTS_SCHEMA = T.StructType(
 )
 
 
-def _moments_step(table: str, moments_of: Callable[[DataFrame], DataFrame]):
+def _fold_moments(rows: DataFrame) -> DataFrame:
+    return (
+        rows.groupBy("item_a", "item_b")
+        .agg(*[F.sum(c).alias(c) for c in MOMENT_COLUMNS])
+        .withColumn("support", F.col("support").cast("bigint"))
+        .where(F.col("support") > 0)
+    )
+
+
+def _moments_step(table: MergeOnReadTable, moments_of: Callable[[DataFrame], DataFrame]):
     """Retract the old pair contributions of users with new events; add the new."""
 
-    def step(spark, batch_id, before, now, fresh):
-        if _version_at(spark, table, batch_id) is not None:
-            return
-        users = fresh.select("user_id").distinct()
-        new_part = spark.read.schema(CURRENT_SCHEMA).parquet(now).join(users, "user_id", "left_semi")
-        delta = moments_of(new_part)
-        if before is not None:
-            old_part = spark.read.schema(CURRENT_SCHEMA).parquet(before).join(users, "user_id", "left_semi")
-            retract = moments_of(old_part).select(
+    def step(spark, batch_id, before, now):
+        if not table.has(spark, batch_id):
+            retract = moments_of(before).select(
                 "item_a", "item_b", *[(-F.col(c)).alias(c) for c in MOMENT_COLUMNS]
             )
-            delta = delta.unionByName(retract)
-        prev = _version_before(spark, table, batch_id)
-        if prev is not None:
-            delta = delta.unionByName(spark.read.schema(MOMENTS_SCHEMA).parquet(prev))
-        updated = (
-            delta.groupBy("item_a", "item_b")
-            .agg(*[F.sum(c).alias(c) for c in MOMENT_COLUMNS])
-            .where(F.col("support") > 0)
-        )
-        publish_batch_version(updated, table, batch_id)
+            table.append(moments_of(now).unionByName(retract), batch_id)
+        table.maybe_compact(spark, batch_id)
 
     return step
 
@@ -359,14 +372,14 @@ def _moments_step(table: str, moments_of: Callable[[DataFrame], DataFrame]):
 def stream_pair_moments_job(spark: SparkSession, folder: str) -> DataFrame:
     """Maintain co-rating sums of every pair, retracting superseded ratings."""
     home = _home(spark, folder, "pair_moments")
-    table = f"{home}/pair_moments"
+    table = MergeOnReadTable(f"{home}/pair_moments", MOMENTS_SCHEMA, _fold_moments)
     step = _moments_step(
         table,
         lambda cur: pair_moments(co_ratings(cur.select("user_id", "item_id", "rating"), materialize=False)),
     )
     sink = CurrentRatingsSink(home, after=[step])
     run_until_caught_up(event_stream(spark, folder), home, sink)
-    return read_latest(spark, table, MOMENTS_SCHEMA)
+    return table.read(spark)
 
 
 NEIGHBOR_SCHEMA = T.StructType(
@@ -394,16 +407,16 @@ def stream_target_neighbors_job(
     new events); after each batch the top-k list is republished.
     """
     home = _home(spark, folder, f"target_neighbors_{target}")
-    moments = f"{home}/target_moments"
+    moments = MergeOnReadTable(f"{home}/target_moments", MOMENTS_SCHEMA, _fold_moments)
     published = f"{home}/top_neighbors"
 
     def anchored(cur: DataFrame) -> DataFrame:
         return pair_moments(anchored_co_ratings(cur.select("user_id", "item_id", "rating"), target))
 
-    def publish_top(spark, batch_id, before, now, fresh):
+    def publish_top(spark, batch_id, before, now):
         if _version_at(spark, published, batch_id) is not None:
             return
-        m = spark.read.schema(MOMENTS_SCHEMA).parquet(_version_at(spark, moments, batch_id))
+        m = moments.read(spark, batch_id)
         sims = m.select("item_a", "item_b", cosine("sum_xy", "sum_xx", "sum_yy").alias("score"), "support")
         top = top_k(thresholded(target_candidates(sims, target), min_score, min_support), k)
         publish_batch_version(top, published, batch_id)

@@ -51,7 +51,7 @@ def test_merge_and_refresh_equal_full_builds(spark, small):
     assert _rows(refreshed, 8) == _rows(built, 8)
 
 
-def _stream_over(spark, folder, job, monkeypatch):
+def _stream_over(spark, folder, job, monkeypatch, tag=""):
     """Run a stream job over the split feed, one file per micro-batch."""
     real = stream_jobs.event_stream
 
@@ -64,7 +64,7 @@ def _stream_over(spark, folder, job, monkeypatch):
         )
 
     monkeypatch.setattr(stream_jobs, "event_stream", files_in_order)
-    monkeypatch.setattr(stream_jobs, "_home", lambda s, f, j: f"{folder}/state/{j}")
+    monkeypatch.setattr(stream_jobs, "_home", lambda s, f, j: f"{folder}/state{tag}/{j}")
     try:
         return job(spark, folder)
     finally:
@@ -145,14 +145,27 @@ def test_merge_on_read_current_with_compaction(spark, small, split_feed, scratch
         .option("recursiveFileLookup", "true")
         .parquet(f"{split_feed}/events")
     )
-    sink = stream_jobs.MergeOnReadCurrent(f"{scratch}/mor", compact_every=2)
+    sink = stream_jobs.CurrentRatingsSink(f"{scratch}/mor", compact_every=2)
     stream_jobs.run_until_caught_up(stream, f"{scratch}/mor", sink)
     want = _rows(similarity_jobs.current(spark, small))
     assert _rows(sink.read(spark)) == want
     # Four batches, compacted after batches 1 and 3; before batch 0 nothing is there.
-    assert stream_jobs.latest_batch_version(spark, sink.base)[0] == 3
+    assert stream_jobs.latest_batch_version(spark, sink.current.base)[0] == 3
     assert sink.read(spark, upto=-1).count() == 0
     assert ev.count() > 0
-    again = stream_jobs.MergeOnReadCurrent(f"{scratch}/mor", compact_every=2)
+    again = stream_jobs.CurrentRatingsSink(f"{scratch}/mor", compact_every=2)
     stream_jobs.run_until_caught_up(stream, f"{scratch}/mor", again)
     assert _rows(again.read(spark)) == want
+
+
+def test_streams_stay_exact_across_compactions(spark, small, split_feed, monkeypatch):
+    real_init = stream_jobs.MergeOnReadTable.__init__
+
+    def every_two(self, path, schema, fold, compact_every=16):
+        real_init(self, path, schema, fold, 2)
+
+    monkeypatch.setattr(stream_jobs.MergeOnReadTable, "__init__", every_two)
+    moments = _stream_over(spark, split_feed, stream_jobs.stream_pair_moments_job, monkeypatch, "-compacted")
+    assert _rows(moments, 6) == _rows(similarity_jobs.pair_moments_job(spark, small), 6)
+    means = _stream_over(spark, split_feed, stream_jobs.stream_user_means_job, monkeypatch, "-compacted")
+    assert _rows(means) == _rows(similarity_jobs.user_means_job(spark, small))

@@ -84,13 +84,23 @@ def co_ratings(
     then read it instead of recomputing the upstream plan, and a lost
     executor during the long pairing stage recovers from that copy.
     """
-    x = F.col(x) if isinstance(x, str) else x
-    y = F.col(y) if isinstance(y, str) else y
     extra = extra or {}
-    values = {"__x": x, "__y": y}
-    for name, (on_a, on_b) in extra.items():
-        values[f"__a_{name}"] = F.col(on_a) if isinstance(on_a, str) else on_a
-        values[f"__b_{name}"] = F.col(on_b) if isinstance(on_b, str) else on_b
+    # One input column per distinct expression: when both sides pair the
+    # same value (plain cosine), both join sides are the same plan and share
+    # one exchange instead of shuffling the ratings twice.
+    values: dict[str, Column] = {}
+    names: dict[str, str] = {}
+
+    def column_for(expr: Column | str) -> str:
+        expr = F.col(expr) if isinstance(expr, str) else expr
+        key = str(expr)
+        if key not in names:
+            names[key] = f"__v{len(names)}"
+            values[names[key]] = expr
+        return names[key]
+
+    x_col, y_col = column_for(x), column_for(y)
+    extra_cols = {name: (column_for(on_a), column_for(on_b)) for name, (on_a, on_b) in extra.items()}
 
     rows = ratings.select("user_id", "item_id", *[v.alias(k) for k, v in values.items()])
     if materialize:
@@ -126,12 +136,12 @@ def co_ratings(
         F.col("a.user_id").alias("user_id"),
         F.col("a.item_id").alias("item_a"),
         F.col("b.item_id").alias("item_b"),
-        F.col("a.__x").alias("x"),
-        F.col("b.__y").alias("y"),
+        F.col(f"a.{x_col}").alias("x"),
+        F.col(f"b.{y_col}").alias("y"),
     ]
-    for name in extra:
-        out.append(F.col(f"a.__a_{name}").alias(f"{name}_a"))
-        out.append(F.col(f"b.__b_{name}").alias(f"{name}_b"))
+    for name, (on_a, on_b) in extra_cols.items():
+        out.append(F.col(f"a.{on_a}").alias(f"{name}_a"))
+        out.append(F.col(f"b.{on_b}").alias(f"{name}_b"))
     return a.join(b, cond, "inner").select(*out)
 
 

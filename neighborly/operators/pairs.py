@@ -58,6 +58,21 @@ def _with_blocks(ratings: DataFrame, block_size: int, max_broadcast: int) -> Dat
     return with_n.withColumn("blk", F.pmod(F.xxhash64("item_id"), F.col("n_blocks")).cast("int"))
 
 
+def user_pair_load(ratings: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """Per user: rows, co-ratings contributed, and blocks the self-join uses.
+
+    A sizing report for the pairing stage: the users at the top of it are the
+    ones whose quadratic work the blocked self-join spreads over tasks.
+    """
+    d = F.col("n_ratings")
+    return ratings.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_ratings")).select(
+        "user_id",
+        "n_ratings",
+        (d * (d - 1) / 2).cast("bigint").alias("co_ratings"),
+        F.when(d > block_size, F.ceil(d / F.lit(block_size))).otherwise(F.lit(1)).cast("int").alias("n_blocks"),
+    )
+
+
 def co_ratings(
     ratings: DataFrame,
     x: Column | str = "rating",

@@ -306,5 +306,10 @@ WHERE rank <= 10
         ),
         "stream_trending_items": trending,
         "stream_user_sessions": sessions,
+        "user_pair_load": over_current(
+            "SELECT user_id, count(*) AS n_ratings, CAST(count(*) * (count(*) - 1) / 2 AS BIGINT) AS co_ratings, "
+            "CAST(CASE WHEN count(*) > 2000 THEN ceil(count(*) / 2000) ELSE 1 END AS INTEGER) AS n_blocks "
+            "FROM current GROUP BY user_id"
+        ),
     })
     return out

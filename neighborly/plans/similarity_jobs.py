@@ -28,7 +28,7 @@ from neighborly.operators.neighbors import (
     top_k,
 )
 from neighborly.operators.normalize import centered_ratings, user_means
-from neighborly.operators.pairs import co_ratings, pair_moments
+from neighborly.operators.pairs import co_ratings, pair_moments, user_pair_load
 from neighborly.operators.similarity import (
     item_similarity,
     jaccard_similarity,
@@ -104,6 +104,11 @@ def co_ratings_half_centered_job(spark: SparkSession, folder: str) -> DataFrame:
     return co_ratings(centered_ratings(ratings_view(spark, folder)), "rating", "centered")
 
 
+def user_pair_load_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How many co-ratings each user adds to the pairing stage."""
+    return user_pair_load(ratings_view(spark, folder))
+
+
 def pair_moments_job(spark: SparkSession, folder: str) -> DataFrame:
     return pair_moments(co_ratings(ratings_view(spark, folder)))
 

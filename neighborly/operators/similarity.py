@@ -81,17 +81,35 @@ def target_similarity(
     return score_moments(moments, measure, digits)
 
 
-def similarity_table(ratings: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
-    """All four measures of every co-rated pair from one self-join.
+SUM_COLUMNS = [
+    "support", "sum_x", "sum_y", "sum_xx", "sum_yy", "sum_xy",
+    "sum_x_cy", "sum_cx_cx", "sum_cy_cy", "sum_cx_cy", "nz_cx", "nz_cy",
+]
 
-    Columns: item_a, item_b, support, cosine, pearson, half_centered, adjusted.
+
+def pair_sums(
+    ratings: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE, materialize: bool = False
+) -> DataFrame:
+    """All per-pair sums the four measures need, from one self-join.
+
+    ``ratings`` is normally a stored table, cheap to read twice, so the
+    co-rating input is not checkpointed again unless ``materialize`` asks.
+
+    ``nz_cx`` / ``nz_cy`` count co-raters with a non-zero centred value, so a
+    centred sum of squares that is zero term by term stays exactly zero when
+    the sums are later updated by differences.
     """
-    centered = centered_ratings(ratings)
+    cen = centered_ratings(ratings.select("user_id", "item_id", "rating"))
     co = co_ratings(
-        centered, "rating", "rating", extra={"c": ("centered", "centered")}, block_size=block_size
+        cen,
+        "rating",
+        "rating",
+        extra={"c": ("centered", "centered")},
+        block_size=block_size,
+        materialize=materialize,
     )
     x, y, cx, cy = F.col("x"), F.col("y"), F.col("c_a"), F.col("c_b")
-    sums = co.groupBy("item_a", "item_b").agg(
+    return co.groupBy("item_a", "item_b").agg(
         F.count(F.lit(1)).alias("support"),
         F.sum(x).alias("sum_x"),
         F.sum(y).alias("sum_y"),
@@ -102,15 +120,35 @@ def similarity_table(ratings: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -
         F.sum(cx * cx).alias("sum_cx_cx"),
         F.sum(cy * cy).alias("sum_cy_cy"),
         F.sum(cx * cy).alias("sum_cx_cy"),
+        F.count(F.when(cx != 0, 1)).alias("nz_cx"),
+        F.count(F.when(cy != 0, 1)).alias("nz_cy"),
     )
+
+
+def scores_from_sums(sums: DataFrame) -> DataFrame:
+    """The four measures from the sums; also keeps the sums for later updates."""
+    sq_cx = F.when(F.col("nz_cx") == 0, F.lit(0.0)).otherwise(F.col("sum_cx_cx"))
+    sq_cy = F.when(F.col("nz_cy") == 0, F.lit(0.0)).otherwise(F.col("sum_cy_cy"))
     return sums.select(
         "item_a",
         "item_b",
         "support",
         cosine("sum_xy", "sum_xx", "sum_yy").alias("cosine"),
         pearson("support", "sum_x", "sum_y", "sum_xx", "sum_yy", "sum_xy").alias("pearson"),
-        cosine("sum_x_cy", "sum_xx", "sum_cy_cy").alias("half_centered"),
-        cosine("sum_cx_cy", "sum_cx_cx", "sum_cy_cy").alias("adjusted"),
+        cosine("sum_x_cy", "sum_xx", sq_cy).alias("half_centered"),
+        cosine("sum_cx_cy", sq_cx, sq_cy).alias("adjusted"),
+        *[c for c in SUM_COLUMNS if c != "support"],
+    )
+
+
+def similarity_table(ratings: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """All four measures of every co-rated pair from one self-join.
+
+    Columns: item_a, item_b, support, cosine, pearson, half_centered, adjusted.
+    """
+    sums = pair_sums(ratings, block_size, materialize=True)
+    return scores_from_sums(sums).select(
+        "item_a", "item_b", "support", "cosine", "pearson", "half_centered", "adjusted"
     )
 
 

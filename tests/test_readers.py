@@ -141,3 +141,16 @@ def test_stored_split_keeps_every_line_once(spark, scratch):
     bad = {r.line_no: r.line for r in stored.bad.collect()}
     assert good.isdisjoint(bad) and good | set(bad) == set(range(1, len(WHITESPACE_LINES) + 1))
     assert all(bad[n] == WHITESPACE_LINES[n - 1] for n in bad)
+
+
+def test_colon_text_file_round_trip(spark, scratch):
+    from neighborly.plans.file_jobs import ratings_from_text
+
+    # Invented export lines for the test.
+    lines = ["1::10::5::880000000", "UserID::MovieID::Rating::Timestamp", "2::20::4.0::880000001\r", ""]
+    path = f"{scratch}/ratings_dat"
+    spark.createDataFrame([(line,) for line in lines], "value string").coalesce(1).write.text(path)
+    parsed = ratings_from_text(spark, path, "colons")
+    good = sorted((r.user_id, r.item_id, r.rating) for r in parsed.good.collect())
+    assert good == [(1, 10, 5.0), (2, 20, 4.0)]
+    assert parsed.bad.count() == 2

@@ -108,31 +108,31 @@ def _search(cells: DataFrame, sets: DataFrame, keys: list[str]) -> DataFrame:
         links = divide_skip(hashes, [numbers[label] for label in labels])
         return pa.table(
             {
-                "item_a": pa.array([nodes[a] for a, _ in links], pa.binary()),
-                "item_b": pa.array([nodes[b] for _, b in links], pa.binary()),
+                "item_a": pa.array([nodes[a] for a, _ in links], pa.int64()),
+                "item_b": pa.array([nodes[b] for _, b in links], pa.int64()),
             }
         )
 
     return cells.join(sets.select("node", "hashes"), "node").groupBy(*keys).applyInArrow(
-        of_cell, "item_a binary, item_b binary"
+        of_cell, "item_a long, item_b long"
     )
 
 
 def _node_keys(docs: DataFrame) -> DataFrame:
-    """Of each text: doc_id, text_hash, n_shingles, node (a digest of the shingle set) and set (its start)."""
+    """Of each text: doc_id, text_hash, n_shingles, digest (of the shingle set) and set (its start)."""
 
     def make():
         def of_row(doc_id, text, text_hash):
             hashes = shingle_hashes(text)
-            node = xxh3_128_digest(hashes.tobytes())
-            yield doc_id, text_hash, len(hashes), node, int.from_bytes(node[:8], "little", signed=True)
+            digest = xxh3_128_digest(hashes.tobytes())
+            yield doc_id, text_hash, len(hashes), digest, int.from_bytes(digest[:8], "little", signed=True)
 
         return of_row
 
     longs = [(name, pa.int64()) for name in ("doc_id", "text_hash", "n_shingles")]
-    schema = pa.schema([*longs, ("node", pa.binary()), ("set", pa.int64())])
+    schema = pa.schema([*longs, ("digest", pa.binary()), ("set", pa.int64())])
     return docs.select("doc_id", "text", F.xxhash64("text")).mapInArrow(
-        row_mapper(make, schema), "doc_id long, text_hash long, n_shingles long, node binary, set long"
+        row_mapper(make, schema), "doc_id long, text_hash long, n_shingles long, digest binary, set long"
     )
 
 
@@ -183,7 +183,7 @@ def _count_shared(batches):
 
 
 def _sets_with_partners(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """node, n and hashes of each distinct set that may link to another.
+    """digest, node (a number), n and hashes of each distinct set that may link to another.
 
     Two linked sets share at least a quarter of the smaller one within their
     low hashes, so sets that share less drop out.
@@ -197,7 +197,7 @@ def _sets_with_partners(docs: DataFrame, keys: DataFrame) -> DataFrame:
         .groupBy("set")
         .agg(F.sum("shared").alias("shared"))
     )
-    nodes = keys.where("n_shingles > 0").groupBy("node", "set").agg(
+    nodes = keys.where("n_shingles > 0").groupBy("digest", "set").agg(
         F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n")
     )
     chosen = nodes.join(shared, "set").where("shared >= greatest(1, ((3 * n + 3) div 4) div 4)").select("doc_id")
@@ -209,14 +209,16 @@ def _sets_with_partners(docs: DataFrame, keys: DataFrame) -> DataFrame:
 
         return of_row
 
-    schema = pa.schema([("node", pa.binary()), ("n", pa.int64()), ("hashes", pa.binary())])
+    schema = pa.schema([("digest", pa.binary()), ("n", pa.int64()), ("hashes", pa.binary())])
     found = (
         docs.select("doc_id", "text")
         .join(chosen, "doc_id", "left_semi")
         .select("text")
-        .mapInArrow(row_mapper(make, schema, 2000), "node binary, n long, hashes binary")
+        .mapInArrow(row_mapper(make, schema, 2000), "digest binary, n long, hashes binary")
     )
-    return found.where("n > 0").dropDuplicates(["node"])
+    # The numbers hold once the table is written.
+    found = found.where("n > 0").dropDuplicates(["digest"])
+    return stored(found.withColumn("node", F.monotonically_increasing_id()), "shingle-sets")
 
 
 def _twin_cells(sets: DataFrame) -> DataFrame:
@@ -231,14 +233,14 @@ def _twin_cells(sets: DataFrame) -> DataFrame:
             mins = [int((np.frombuffer(x, np.uint64) * order).min()) for order in ORDERS for x in packed]
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(nodes * len(ORDERS), pa.binary()),
+                    pa.array(nodes * len(ORDERS), pa.int64()),
                     pa.array(np.repeat(np.arange(len(ORDERS)), len(nodes))),
                     pa.array(np.array(mins, np.uint64).view(np.int64)),
                 ],
                 names=["node", "round", "cell"],
             )
 
-    cells = stored(sets.select("node", "hashes").mapInArrow(smallest, "node binary, round long, cell long"), "cells")
+    cells = stored(sets.select("node", "hashes").mapInArrow(smallest, "node long, round long, cell long"), "cells")
     sizes = cells.groupBy("round", "cell").agg(F.count(F.lit(1)).alias("size"), F.min("node").alias("lead"))
     parts = F.ceil(F.col("size") / CELL)
     return (
@@ -259,56 +261,78 @@ def _rare_cells(sets: DataFrame, labels: DataFrame) -> DataFrame:
     """Cells of sets that share one of their rarest shingles but no label yet.
 
     The rarest quarter of a set (and one more) meets that of every set it
-    links to.  A large cell is split into parts, and each pair of parts is
-    searched once.
+    links to.  Labels that meet form blocks.  A block is split into parts of
+    bounded size, and each pair of parts is searched once, except that the
+    members of its largest label needn't be compared with each other.
     """
 
     def spread(batches):
         for batch in batches:
+            nodes = batch.column(0).to_numpy()
             packed = [np.frombuffer(x, np.int64) for x in batch.column(1).to_pylist()]
-            sizes = [len(x) for x in packed]
-            columns = [np.repeat(np.arange(len(sizes)), sizes), np.concatenate(packed or [np.empty(0, np.int64)])]
-            rows = pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(columns[0])), batch.column(2).take(pa.array(columns[0])), pa.array(columns[1])],
-                names=["node", "label", "hash"],
-            )
-            for start in range(0, len(rows), 100_000):
-                yield rows.slice(start, 100_000)
+            if packed:
+                sizes = [len(x) for x in packed]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(nodes, sizes)), pa.array(np.concatenate(packed))], names=["node", "hash"]
+                )
 
-    labelled = sets.join(labels, "node", "left").select("node", "hashes", F.coalesce("label", "node").alias("label"))
-    rows = labelled.mapInArrow(spread, "node binary, label binary, hash long")
-    lists = rows.groupBy("hash").agg(
-        F.count(F.lit(1)).alias("size"), F.min("label").alias("low"), F.max("label").alias("high")
-    )
-    rank = F.row_number().over(Window.partitionBy("node").orderBy("size", "hash"))
+    rows = sets.select("node", "hashes").mapInArrow(spread, "node long, hash long")
+    whole = Window.partitionBy("node")
+    least = "(3 * n + 3) div 4"
     rare = (
-        rows.join(lists, "hash")
-        .withColumn("rank", rank)
-        .join(sets.select("node", "n"), "node")
-        .where("rank <= n - (3 * n + 3) div 4 + 1 AND low != high")
+        rows.withColumn("size", F.count(F.lit(1)).over(Window.partitionBy("hash")))
+        .withColumn("rank", F.row_number().over(whole.orderBy("size", "hash")))
+        .withColumn("met", F.count(F.when(F.col("size") > 1, 1)).over(whole))
+        .withColumn("n", F.count(F.lit(1)).over(whole))
+        .where(f"met >= {least} AND rank <= n - {least} + 1 AND size > 1")
+        .select("node", "hash")
+        .join(labels, "node", "left")
+        .select("node", "hash", F.coalesce("label", "node").alias("label"))
+    )
+    rare = stored(rare, "rare-shingles")
+    # Labels that meet under a shared shingle form a block.
+    meeting = rare.groupBy("hash").agg(F.min("label").alias("item_a")).join(rare, "hash")
+    meeting = meeting.where("item_a != label").select("item_a", F.col("label").alias("item_b")).distinct()
+    blocks = connected_components(meeting).select(F.col("item_id").alias("label"), F.col("component_id").alias("block"))
+    members = stored(rare.select("node", "label").distinct().join(blocks, "label"), "block-members")
+    sizes = members.groupBy("block", "label").agg(F.count(F.lit(1)).alias("size"))
+    main = sizes.groupBy("block").agg(
+        F.max(F.struct("size", "label")).alias("main"), F.sum("size").alias("all")
     )
-    parts = F.ceil(F.col("size") / (CELL // 2))
-    own = F.pmod(F.xxhash64("node"), parts)
+    half = CELL // 2
+    main = main.select(
+        "block",
+        F.col("main.label").alias("main"),
+        F.ceil(F.col("main.size") / half).alias("main_parts"),
+        F.ceil((F.col("all") - F.col("main.size")) / half).alias("other_parts"),
+    )
+    spread_by = F.xxhash64("node")
+    in_main = F.col("label") == F.col("main")
+    own = F.when(in_main, F.pmod(spread_by, F.col("main_parts"))).otherwise(
+        F.col("main_parts") + F.pmod(spread_by, F.greatest(F.lit(1), "other_parts"))
+    )
+    first = F.when(in_main, F.col("main_parts")).otherwise(F.lit(0).cast("long"))
     return (
-        rare.withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
-        .select(
-            "hash", F.least("own", "other").alias("part_a"), F.greatest("own", "other").alias("part_b"), "node", "label"
-        )
+        members.join(main, "block")
+        .where("other_parts > 0")
+        .withColumn("own", own)
+        .withColumn("with", F.explode(F.sequence(first, F.col("main_parts") + F.col("other_parts") - 1)))
+        .select("block", F.least("own", "with").alias("part_a"), F.greatest("own", "with").alias("part_b"), "node", "label")
     )
 
 
 def _classes(docs: DataFrame) -> DataFrame:
     """doc_id, text_hash, n_shingles and label (of the connected class) of each text."""
     keys = stored(_node_keys(docs), "shingle-keys")
-    sets = stored(_sets_with_partners(docs, keys), "shingle-sets")
+    sets = _sets_with_partners(docs, keys)
     twins = stored(_search(_twin_cells(sets), sets, ["round", "cell", "part"]), "links")
     labels = stored(_labels(twins), "labels")
-    others = stored(_search(_rare_cells(sets, labels), sets, ["hash", "part_a", "part_b"]), "links")
+    others = stored(_search(_rare_cells(sets, labels), sets, ["block", "part_a", "part_b"]), "links")
     if others.limit(1).count():
         labels = stored(_labels(twins.unionByName(others)), "labels")
-    return keys.join(labels, "node", "left").select(
-        "doc_id", "text_hash", "n_shingles", F.coalesce("label", "node").alias("label")
+    of_digest = sets.select("digest", "node").join(labels, "node").select("digest", "label")
+    return keys.join(of_digest, "digest", "left").select(
+        "doc_id", "text_hash", "n_shingles", F.coalesce(F.col("label").cast("string"), F.hex("digest")).alias("label")
     )
 
 

@@ -50,9 +50,9 @@ def fit_biases(train: DataFrame, reg: float = 10.0, tol: float = 1e-6, max_passe
             ).collect()[0][0]
             moved = max(moved or 0.0, moved_u or 0.0)
         b_u, b_i = new_u, new_i
-        if moved is not None and moved < tol:
-            break
-    return mu, b_u, b_i
+        if moved is None or moved < tol:
+            return mu, b_u, b_i
+    raise RuntimeError(f"the biases still move by {moved:.2g} after {max_passes} passes")
 
 
 def bias_table(mu: float, b_u: DataFrame, b_i: DataFrame) -> DataFrame:

@@ -164,16 +164,14 @@ def content_neighbors_cold_start_job(
 
 
 def orphan_ratings_job(spark: SparkSession, folder: str) -> DataFrame:
-    cur = current(spark, folder)
-    return (
-        cur.join(pipe_movies(spark, folder).select("item_id"), "item_id", "left_anti")
-        .groupBy("item_id")
-        .agg(F.count(F.lit(1)).alias("n_ratings"))
-    )
+    """Rated movies that the catalogue lacks; ratings are counted before the join, one row a movie."""
+    counts = current(spark, folder).groupBy("item_id").agg(F.count(F.lit(1)).alias("n_ratings"))
+    return counts.join(pipe_movies(spark, folder).select("item_id"), "item_id", "left_anti")
 
 
 def unrated_catalog_items_job(spark: SparkSession, folder: str) -> DataFrame:
-    rated = current(spark, folder).select("item_id")
+    """Catalogue movies without a current rating."""
+    rated = current(spark, folder).select("item_id").distinct()
     return pipe_movies(spark, folder).join(rated, "item_id", "left_anti").select("item_id", "title")
 
 

@@ -41,7 +41,7 @@ def build_session(
 # tables that merges and refreshes build on, stream progress).  It changes
 # whenever the format of that state changes, so a run never resumes from
 # state written in another format.
-STATE_LAYOUT = "state-v3"
+STATE_LAYOUT = "state-v4"
 
 
 def state_root(spark: SparkSession) -> str:
@@ -49,36 +49,27 @@ def state_root(spark: SparkSession) -> str:
     return f"{storage_root(spark)}/{STATE_LAYOUT}"
 
 
+STORAGE_SETTING = "spark.neighborly.storage"
+
+
 def storage_root(spark: SparkSession) -> str:
     """The shared folder for stored tables and checkpoints.
 
-    It is the folder the cluster names in ``spark.checkpoint.dir``.  When the
-    session names none, the library uses ``neighborly`` below the session's
-    warehouse folder and records it as the checkpoint folder, so stored
-    tables and checkpoints still land where every executor can read them.
+    It is the folder in ``spark.neighborly.storage``, or else the one that the
+    cluster names in ``spark.checkpoint.dir``.  A session on one machine that
+    sets neither uses ``neighborly`` below its warehouse folder.  On a cluster
+    that folder may not be shared, so there the setting is required.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get(STORAGE_SETTING, None) or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = warehouse.rstrip("/") + "/neighborly"
-        spark.conf.set("spark.checkpoint.dir", root)
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {STORAGE_SETTING} or spark.checkpoint.dir to a folder that all executors share")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/neighborly"
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder, or ``fallback`` when none is set."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = fallback
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
-    elif not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
-
-
 def new_table_path(spark: SparkSession, name: str) -> str:
     """A fresh location below the shared folder for one run's table."""
     return os.path.join(storage_root(spark), "tables", f"{name}-{uuid.uuid4().hex[:12]}")

@@ -27,8 +27,8 @@ from neighborly.functions.scores import cosine
 from neighborly.operators.current import combine_current, current_ratings, is_valid_event
 from neighborly.operators.neighbors import target_candidates, thresholded, top_k
 from neighborly.operators.pairs import MOMENT_COLUMNS, anchored_co_ratings, co_ratings, pair_moments
-from neighborly.plans.maintenance import input_key
 from neighborly.session import state_root
+from neighborly.sources.feeds import is_folder, state_location
 from neighborly.sources.tables import committed_versions
 from neighborly.streaming.store import (
     _batch_of,
@@ -71,16 +71,21 @@ WATERMARK_DELAY = "3 days"
 def event_stream(
     spark: SparkSession, folder: str, name: str = "ratings", max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The events table as a stream (declared schema, files in arrival order)."""
-    reader = spark.readStream.schema(EVENT_SCHEMA).option("pathGlobFilter", f"{name}.parquet")
+    """The events table as a stream (declared schema, files in arrival order).
+
+    The table is one file or, as large feeds are, a folder of files.
+    """
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    reader = spark.readStream.schema(EVENT_SCHEMA)
+    if not is_folder(spark, path):
+        path, reader = folder, reader.option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def _home(spark: SparkSession, folder: str, job: str) -> str:
-    key = input_key(spark, f"{folder.rstrip('/')}/ratings.parquet")
-    return f"{state_root(spark)}/streams/{job}/{key}"
+    return state_location(spark, f"{state_root(spark)}/streams/{job}", f"{folder.rstrip('/')}/ratings.parquet")
 
 
 def run_until_caught_up(

@@ -169,3 +169,44 @@ def test_streams_stay_exact_across_compactions(spark, small, split_feed, monkeyp
     assert _rows(moments, 6) == _rows(similarity_jobs.pair_moments_job(spark, small), 6)
     means = _stream_over(spark, split_feed, stream_jobs.stream_user_means_job, monkeypatch, "-compacted")
     assert _rows(means) == _rows(similarity_jobs.user_means_job(spark, small))
+
+
+@pytest.fixture()
+def growing_feed(spark, small, scratch):
+    """A ratings folder of three files, and a function that adds the fourth, which holds older events."""
+    ev = spark.read.parquet(os.path.join(small, "ratings.parquet"))
+    parts = ev.withColumn("part", F.pmod(F.xxhash64("event_id"), F.lit(4)))
+
+    def add(i: int) -> None:
+        parts.where(F.col("part") == i).drop("part").coalesce(1).write.mode("append").parquet(f"{scratch}/ratings.parquet")
+
+    for i in range(3):
+        add(i)
+    return scratch, lambda: add(3)
+
+
+def test_streams_read_a_folder_and_go_on_when_files_arrive(spark, growing_feed):
+    folder, grow = growing_feed
+    home = stream_jobs._home(spark, folder, "events")
+    before = stream_jobs.stream_current_ratings_upsert_job(spark, folder)
+    assert before.count() > 0
+    assert _rows(before) == _rows(similarity_jobs.current(spark, folder))
+    grow()
+    assert stream_jobs._home(spark, folder, "events") == home
+    after = stream_jobs.stream_current_ratings_upsert_job(spark, folder)
+    assert _rows(after) == _rows(similarity_jobs.current(spark, folder))
+
+
+def test_stored_ratings_take_in_only_new_files(spark, growing_feed, monkeypatch):
+    folder, grow = growing_feed
+    maintenance.current_ratings_merge_job(spark, folder)
+    table = maintenance.table_location(spark, folder, "current_ratings_merged")
+    grow()
+    merged = []
+    real = maintenance.merge_current
+    monkeypatch.setattr(maintenance, "merge_current", lambda old, new: merged.append(new.count()) or real(old, new))
+    after = maintenance.current_ratings_merge_job(spark, folder)
+    assert maintenance.table_location(spark, folder, "current_ratings_merged") == table
+    whole = spark.read.parquet(f"{folder}/ratings.parquet").count()
+    assert len(merged) == 1 and 0 < merged[0] < whole / 2
+    assert _rows(after) == _rows(similarity_jobs.current(spark, folder))

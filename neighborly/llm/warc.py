@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 
 from neighborly.llm.frames import row_mapper
 
-UNSEEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|head)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
+UNSEEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
 BREAKS = re.compile(r"<(?:/?(?:p|div|li|ul|ol|h[1-6]|tr|table|article|section|header|footer|nav|blockquote|pre)|br)\b[^>]*>", re.I)
 TAGS = re.compile(r"</?[a-zA-Z][^>]*(?:>|\Z)|<[!?][^>]*>")
 TITLE = re.compile(r"<title[^>]*>(.*?)</title", re.S | re.I)

@@ -25,14 +25,15 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 from tokenizers import Tokenizer
 
-from neighborly.llm.frames import row_mapper
+from neighborly.llm.frames import row_mapper, slices
 
 PASSAGE_WORDS = 32  # mean words in a passage; a power of two
 LONG_RUN = 2048  # letters in a run from which it is cut
 RUN_CHUNK = 512  # mean bytes of a chunk of such a run; a power of two
-PASSAGES_KEPT, WORDS_KEPT = 30_000, 400_000  # bounds of a worker's memory of chunks
+PASSAGES_KEPT, WORDS_KEPT = 20_000, 250_000  # bounds of a worker's memory of chunks
 
 # How the tokenizer file splits normalised text into pieces.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
@@ -198,15 +199,19 @@ def encode_texts(df: DataFrame, tokenizer_file: str, text: str = "text", ids: st
     An existing column named ``ids`` is replaced.  ``tokenizer_file`` must
     exist on every worker.
     """
-    from pyspark.sql import functions as F
-    from pyspark.sql.types import ArrayType, IntegerType
+    df = df.drop(ids)
+    at = df.columns.index(text)
 
-    @F.pandas_udf(ArrayType(IntegerType()))
-    def encoded(texts):
+    def encoded(batches):
         encode = codec(tokenizer_file).encode
-        return texts.map(lambda t: encode(t or "").astype("int32"), na_action=None)
-
-    return df.withColumn(ids, encoded(F.col(text)))
+        for part in slices(batches):
+            found = [encode(value or "") for value in part.column(at).to_pylist()]
+            ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found).astype(np.int32)))
+            yield pa.RecordBatch.from_arrays([*part.columns, lists], names=[*part.schema.names, ids])
+
+    schema = StructType([*df.schema.fields, StructField(ids, ArrayType(IntegerType()))])
+    return df.mapInArrow(encoded, schema)
 
 
 def roundtrip_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:

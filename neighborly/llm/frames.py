@@ -31,6 +31,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+SLICE = 500
+
+
+def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``SLICE``."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, SLICE):
+            yield batch.slice(start, SLICE)
+
+
 def row_mapper(
     make: Callable[[], Callable[..., Iterable[tuple]]], schema: pa.Schema, flush_rows: int = 20_000
 ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -38,14 +48,15 @@ def row_mapper(
 
     ``make`` runs once in each task and returns the row function, so models
     and caches are set up there.  Output leaves in batches of about
-    ``flush_rows`` rows.
+    ``flush_rows`` rows, and only ``SLICE`` input rows at a time become Python
+    objects.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of_row = make()
         out: list[tuple] = []
-        for batch in batches:
-            for row in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+        for part in slices(batches):
+            for row in zip(*(column.to_pylist() for column in part.columns), strict=True):
                 out.extend(of_row(*row))
                 if len(out) >= flush_rows:
                     yield _batch(out, schema)

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from xxhash import xxh3_128_digest
 
-from neighborly.llm.frames import free_name, row_mapper, stored
+from neighborly.llm.frames import free_name, row_mapper, slices, stored
 from neighborly.llm.shingles import shingle_hashes
 from neighborly.operators.graph import connected_components
 
@@ -138,7 +138,7 @@ def _node_keys(docs: DataFrame) -> DataFrame:
 
 def _low_hashes(batches):
     """(hash, set) for the lower half of each text's set."""
-    for batch in batches:
+    for batch in slices(batches):
         sets, parts = [], []
         for text in batch.column(0).to_pylist():
             hashes = shingle_hashes(text)

@@ -10,7 +10,9 @@ tokens are recorded beside the text.  A turn is written as
 
 A control string inside a text gets a backslash after its ``<``, and every
 backslash is doubled, so texts never hold a live control string and come back
-unchanged.  The loss mask lists the stretches of the assistant's content.
+unchanged.  A part that ends in what may start a control string gets the mark
+too, as the next part could complete it.  The loss mask lists the stretches of
+the assistant's content.
 
 Everything is built from Spark's own functions.
 """
@@ -27,7 +29,9 @@ PART_TYPE = (
 PATCH = 28  # side of the image square that one token stands for
 AUDIO_RATE = 25  # tokens a second
 PAGE_TOKENS = 256  # tokens a document page
-CONTROL = r"(?=/?(?:turn|break)>|(?:image|audio|document|attachment) )"
+CONTROL = r"(?=/?(?:turn|break)>|(?:image|audio|document|attachment) |[/a-z]*\z)"
+# An odd number of backslashes: the mark, then the doubled ones of the text.
+MARKED = r"<\\((?:\\\\)*+)(?!\\)"
 OPEN, CLOSE, LINE = "<turn>", "</turn>\n", "<break>"
 
 
@@ -43,7 +47,7 @@ def escape(text: Column) -> Column:
 
 
 def unescape(text: Column) -> Column:
-    return F.replace(F.regexp_replace(text, r"<\\" + CONTROL, "<"), F.lit("\\\\"), F.lit("\\"))
+    return F.replace(F.regexp_replace(text, MARKED, "<$1"), F.lit("\\\\"), F.lit("\\"))
 
 
 def _expanded(part: Column) -> Column:
@@ -106,7 +110,7 @@ def format_turns(turns: DataFrame) -> DataFrame:
     if fields >= {"uri", "width", "height", "seconds", "pages"}:
         content, attachments = _content(parts), _attachments(parts)
     else:
-        content = escape(F.array_join(F.transform(parts, lambda part: F.coalesce(part["text"], F.lit(""))), ""))
+        content = F.array_join(F.transform(parts, lambda part: escape(F.coalesce(part["text"], F.lit("")))), "")
         attachments = F.array().cast("array<struct<number:int,kind:string,uri:string,tokens:bigint>>")
     written = turns.select(
         "conv_id",

@@ -19,14 +19,13 @@ from html import unescape
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from neighborly.llm.frames import free_name, row_mapper
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe|object|select|button)\b"
     r"[^>]*?(?:/>|>.*?(?:</\1\s*>|\Z))"
-    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)""",
+    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*(?:"[^"]*"|'[^']*')|[^>])*+)(?:>|\Z)|<[!?][^>]*(?:>|\Z)""",
     re.S | re.I,
 )
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -168,8 +167,7 @@ def host_paths(pages: DataFrame) -> DataFrame:
         row_mapper(make, schema), "host string, path string, score double"
     )
     sums = votes.groupBy("host", "path").agg(F.round(F.sum("score"), 6).alias("score"))
-    place = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("score"), "path"))
-    return sums.withColumn("place", place).where("place = 1").select("host", "path")
+    return sums.groupBy("host").agg(F.min(F.struct(-F.col("score"), "path"))["path"].alias("path"))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

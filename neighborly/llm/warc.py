@@ -27,6 +27,8 @@ TITLE = re.compile(r"<title[^>]*>(.*?)</title", re.S | re.I)
 LINKS = re.compile(r"""<a\b[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.:\-]+)", re.I)
 
+LENGTH = re.compile(r"[0-9]{1,18}")
+
 COLUMNS = (
     "record_id string, warc_type string, refers_to string, target_uri string, date string, content_type string, "
     "source_digest string, block_digest string, source_headers map<string,string>, block string"
@@ -70,7 +72,7 @@ def derive(record: bytes | None) -> list[tuple]:
     if not version.startswith("WARC/") or warc.get("warc-type") != "response" or "warc-record-id" not in warc:
         return []
     length = warc.get("content-length", "")
-    message = message[: int(length)] if length.isdigit() else message
+    message = message[: int(length)] if LENGTH.fullmatch(length) else message
     http, _, payload = message.partition(b"\r\n\r\n")
     status, fields = headers(http)
     charset = CHARSET.search(fields.get("content-type", "")) or CHARSET.search(payload[:1024].decode("latin-1"))

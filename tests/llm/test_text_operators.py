@@ -97,6 +97,8 @@ def test_page_text_leaves_out_everything_around_the_article():
     for path in (best, "html>body>elsewhere", None):
         assert main_text.text_at(page, path) == "Head & line\n\nFirst bold part next\n\nSecond"
     assert main_text.text_at("", best) == ""
+    # An apostrophe in an unquoted value ends with its tag.
+    assert main_text.text_at("<p title=don't>One isn't <a href='x>y'>two</a></p>", None) == "One isn't two"
 
 
 def test_archive_derivatives_refer_to_their_source():
@@ -114,6 +116,7 @@ def test_archive_derivatives_refer_to_their_source():
     assert found[1]["block"] == "One\nTwo link"
     assert '"links": ["/x"]' in found[0]["block"]
     assert warc.as_warc(found[1]).endswith(b"Content-Length: 12\r\n\r\nOne\nTwo link\r\n\r\n")
+    assert len(warc.derive(record.replace(b"Content-Length: ", "Content-Length: \u00b2".encode()))) == 2
     assert warc.derive(None) == warc.derive(b"broken") == []
 
 

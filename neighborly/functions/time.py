@@ -21,3 +21,9 @@ def utc_year(ts: Column | str) -> Column:
 def utc_month(ts: Column | str) -> Column:
     """First day of the UTC month of a timestamp."""
     return F.trunc(utc_date(ts), "month")
+
+
+def utc_midnight(ts: Column | str) -> Column:
+    """The start of a timestamp's UTC day, as a timestamp."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return F.timestamp_micros(F.unix_micros(ts) - F.pmod(F.unix_micros(ts), F.lit(MICROS_PER_DAY)))

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from neighborly.functions.scores import cosine
+from neighborly.functions.time import utc_midnight
 from neighborly.operators.current import combine_current, current_ratings, is_valid_event
 from neighborly.operators.neighbors import target_candidates, thresholded, top_k
 from neighborly.operators.pairs import MOMENT_COLUMNS, anchored_co_ratings, co_ratings, pair_moments
@@ -62,7 +63,7 @@ CURRENT_SCHEMA = T.StructType(
 )
 LATE_AFTER = "24 hours"
 LATE_AFTER_SECONDS = 24 * 3600
-# How far behind the newest rated_at the stream keeps window state open.
+# How far behind the newest event the stream keeps window state open.
 # On-time events are at most a day old on arrival; the rest is slack for
 # files that only roughly follow arrival order.
 WATERMARK_DELAY = "3 days"
@@ -442,34 +443,53 @@ def _upsert_windows(table: str, keys: list[str], schema: T.StructType):
         latest = latest_batch_version(spark, table)
         if latest is not None and latest[0] >= batch_id:
             return
-        rows = batch.select(*schema.fieldNames())
+        # Read twice below, and each reading would run the stateful stages again.
+        updated = batch.select(*schema.fieldNames()).persist()
+        rows = updated
         if latest is not None:
-            old = spark.read.schema(schema).parquet(latest[1]).join(rows.select(*keys), keys, "left_anti")
-            rows = old.unionByName(rows)
+            old = spark.read.schema(schema).parquet(latest[1]).join(updated.select(*keys), keys, "left_anti")
+            rows = old.unionByName(updated)
         publish_batch_version(rows, table, batch_id)
+        updated.unpersist()
 
     return process
 
 
+DAILY_KEYS = ["item_id", "window_start", "seen_day"]
 DAILY_SCHEMA = T.StructType(
     [
         T.StructField("item_id", T.LongType()),
         T.StructField("window_start", T.TimestampType()),
+        T.StructField("seen_day", T.TimestampType()),
         T.StructField("n_events", T.LongType()),
-        T.StructField("mean_rating", T.DoubleType()),
+        T.StructField("total", T.DoubleType()),
     ]
 )
 
 
-def _windowed_counts(stream: DataFrame, duration: str, slide: str | None = None) -> DataFrame:
-    win = F.window("rated_at", duration, slide) if slide else F.window("rated_at", duration)
-    return (
-        _counted(stream)
-        .withWatermark("rated_at", WATERMARK_DELAY)
+def _daily_counts(spark: SparkSession, folder: str, job: str) -> DataFrame:
+    """Counted events per movie and UTC day of rating: item_id, window_start, n_events and total.
+
+    The watermark follows the earlier of rating and arrival time.  A rating
+    dated in the future therefore can't close the days of others, and counts
+    in its own day all the same.
+    """
+    home = _home(spark, folder, job)
+    table = f"{home}/daily_counts"
+    counts = (
+        _counted(event_stream(spark, folder))
+        .withColumn("seen_at", F.least("rated_at", "ingested_at"))
+        .withWatermark("seen_at", WATERMARK_DELAY)
         .dropDuplicatesWithinWatermark(["event_id"])
-        .groupBy(win.alias("w"), "item_id")
-        .agg(F.count(F.lit(1)).alias("n_events"), F.avg("rating").alias("mean_rating"))
-        .select("item_id", F.col("w.start").alias("window_start"), "n_events", "mean_rating")
+        .groupBy(F.window("seen_at", "1 day").alias("w"), utc_midnight("rated_at").alias("window_start"), "item_id")
+        .agg(F.count(F.lit(1)).alias("n_events"), F.sum("rating").alias("total"))
+        .select("item_id", "window_start", F.col("w.start").alias("seen_day"), "n_events", "total")
+    )
+    run_until_caught_up(counts, home, _upsert_windows(table, DAILY_KEYS, DAILY_SCHEMA), "update")
+    return (
+        read_latest(spark, table, DAILY_SCHEMA)
+        .groupBy("item_id", "window_start")
+        .agg(F.sum("n_events").alias("n_events"), F.sum("total").alias("total"))
     )
 
 
@@ -478,20 +498,23 @@ def stream_item_daily_counts_job(spark: SparkSession, folder: str) -> DataFrame:
 
     Window state closes once the watermark passes, so state stays bounded.
     """
-    home = _home(spark, folder, "item_daily_counts")
-    table = f"{home}/daily_counts"
-    counts = _windowed_counts(event_stream(spark, folder), "1 day")
-    run_until_caught_up(counts, home, _upsert_windows(table, ["item_id", "window_start"], DAILY_SCHEMA), "update")
-    return read_latest(spark, table, DAILY_SCHEMA)
+    return _daily_counts(spark, folder, "item_daily_counts").select(
+        "item_id", "window_start", "n_events", (F.col("total") / F.col("n_events")).alias("mean_rating")
+    )
 
 
 def stream_trending_items_job(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    """Per sliding week (starting every UTC midnight), the k most-rated movies."""
-    home = _home(spark, folder, "trending_items")
-    table = f"{home}/weekly_counts"
-    counts = _windowed_counts(event_stream(spark, folder), "7 days", "1 day")
-    run_until_caught_up(counts, home, _upsert_windows(table, ["item_id", "window_start"], DAILY_SCHEMA), "update")
-    weekly = read_latest(spark, table, DAILY_SCHEMA)
+    """Per sliding week (starting every UTC midnight), the k most-rated movies.
+
+    A week's counts are the sums of its seven days, so the stream keeps days only.
+    """
+    day = F.explode(F.sequence(F.lit(0), F.lit(6)))
+    weekly = (
+        _daily_counts(spark, folder, "trending_items")
+        .withColumn("back", day)
+        .groupBy((F.col("window_start") - F.make_dt_interval("back")).alias("window_start"), "item_id")
+        .agg(F.sum("n_events").alias("n_events"))
+    )
     order = Window.partitionBy("window_start").orderBy(F.col("n_events").desc(), F.col("item_id").asc())
     return (
         weekly.withColumn("rank", F.row_number().over(order))

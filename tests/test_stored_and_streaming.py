@@ -6,6 +6,7 @@ boundaries fall between copies of re-delivered events and between re-ratings.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -137,6 +138,28 @@ def test_sessions_match_a_sorted_scan(spark):
     assert got == sorted(want)
 
 
+def test_a_rating_dated_in_the_future_closes_no_other_day(spark, scratch):
+    # Made-up events: the first file holds one that claims to be from 2031.
+    def event(number, rated, ingested=None):
+        return (number, number, 7, 4.0, dt.datetime(*rated), dt.datetime(*(ingested or rated)))
+
+    files = [
+        [event(1, (2025, 1, 1)), event(2, (2031, 1, 1), (2025, 1, 1))],
+        [event(3, (2025, 1, 1)), event(4, (2025, 1, 2))],
+        [event(5, (2025, 1, 2)), event(3, (2025, 1, 1))],
+    ]
+    for rows in files:
+        table = spark.createDataFrame(rows, stream_jobs.EVENT_SCHEMA).coalesce(1)
+        table.write.mode("append").parquet(f"{scratch}/ratings.parquet")
+        daily = stream_jobs.stream_item_daily_counts_job(spark, scratch)
+    assert sorted((r.window_start.isoformat()[:10], r.n_events) for r in daily.collect()) == [
+        ("2025-01-01", 2), ("2025-01-02", 2), ("2031-01-01", 1),
+    ]
+    weekly = stream_jobs.stream_trending_items_job(spark, scratch).collect()
+    counts = {r.window_start.isoformat()[:10]: r.n_events for r in weekly}
+    assert len(weekly) == 15 and counts["2024-12-26"] == 2 and counts["2024-12-27"] == 4 and counts["2025-01-02"] == 2
+
+
 def test_merge_on_read_current_with_compaction(spark, small, split_feed, scratch):
     ev = spark.read.parquet(os.path.join(small, "ratings.parquet"))
     stream = (

@@ -1,6 +1,6 @@
 """Approximate operators: sketches and sampling in place of exact passes.
 
-* distinct raters per movie with HyperLogLog++ (mergeable, copy-insensitive);
+* distinct raters per movie from HyperLogLog sketches that merge across days;
 * per-movie quantiles with Spark's Greenwald–Khanna summaries;
 * MinHash signatures with LSH banding for rater-set overlap;
 * a two-phase cosine search that scores a user sample first and verifies
@@ -9,7 +9,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from neighborly.functions.scores import cosine
@@ -17,10 +17,22 @@ from neighborly.functions.time import utc_month
 from neighborly.operators.pairs import co_ratings, pair_moments
 
 
-def approx_distinct_raters(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct user_ids per item_id."""
-    return events.groupBy("item_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("bigint").alias("approx_raters")
+SKETCH_BITS = 13  # 2^13 registers: a standard error of about 1 %
+
+
+def rater_sketches(events: DataFrame, *by: Column) -> DataFrame:
+    """One HyperLogLog sketch (``raters``) of user_ids per item_id and ``by``, say a day.
+
+    Sketches ignore repeats, so events need no de-duplication.  They can be
+    stored as they are and merged later.
+    """
+    return events.groupBy("item_id", *by).agg(F.hll_sketch_agg("user_id", SKETCH_BITS).alias("raters"))
+
+
+def approx_distinct_raters(sketches: DataFrame) -> DataFrame:
+    """Estimated distinct raters per item_id from any set of ``rater_sketches``."""
+    return sketches.groupBy("item_id").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("raters")).cast("bigint").alias("approx_raters")
     )
 
 

@@ -11,14 +11,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from neighborly.functions.time import utc_date
 from neighborly.operators.approx import (
     approx_distinct_raters,
     approx_quantiles,
     minhash_pairs,
     monthly_heavy_hitters,
+    rater_sketches,
     sampled_cosine_pairs,
 )
-from neighborly.operators.current import valid_distinct_events
+from neighborly.operators.current import is_valid_event, valid_distinct_events
 from neighborly.operators.graph import connected_components
 from neighborly.operators.models import (
     baseline_predictions,
@@ -47,7 +49,9 @@ def _split(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 
 
 def approx_distinct_raters_per_item_job(spark: SparkSession, folder: str) -> DataFrame:
-    return approx_distinct_raters(valid_distinct_events(events(spark, folder)))
+    """Distinct raters per movie, merged from one sketch a day."""
+    valid = events(spark, folder).where(is_valid_event())
+    return approx_distinct_raters(rater_sketches(valid, utc_date("rated_at").alias("day")))
 
 
 def approx_rating_quantiles_per_item_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,9 +143,10 @@ def als_user_top_n_job(spark: SparkSession, folder: str, n: int = 10) -> DataFra
     asks for n + its largest d, so no user is capped and no user is served
     far more candidates than it needs.
     """
-    train, _ = _split(spark, folder)
+    train, test = _split(spark, folder)
     model = fit_als(train)
-    counts = train.groupBy("user_id").agg(F.count(F.lit(1)).alias("d")).withColumn(
+    rated = train.unionByName(test).select("user_id", "item_id")
+    counts = rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("d")).withColumn(
         "tier", F.ceil(F.log2(F.greatest(F.col("d"), F.lit(1)).cast("double"))).cast("int")
     )
     tiers = [r.tier for r in counts.select("tier").distinct().orderBy("tier").collect()]
@@ -157,7 +162,7 @@ def als_user_top_n_job(spark: SparkSession, folder: str, n: int = 10) -> DataFra
         F.col("rec.item_id").cast("bigint").alias("item_id"),
         F.col("rec.rating").cast("double").alias("score"),
     )
-    unrated = flat.join(train.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti")
+    unrated = flat.join(rated, ["user_id", "item_id"], "left_anti")
     order = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("item_id").asc())
     return (
         unrated.withColumn("rank", F.row_number().over(order))
@@ -167,8 +172,16 @@ def als_user_top_n_job(spark: SparkSession, folder: str, n: int = 10) -> DataFra
 
 
 def implicit_feedback_factors_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Factors fitted to who rated what (values ignored): item vectors."""
+    """Factors fitted to who rated what (values ignored): kind, id and features.
+
+    A user's vector times a movie's tells how well the movie fits the user, and
+    two movies' vectors tell how far their raters overlap.
+    """
     storage_root(spark)
     who = current(spark, folder).select("user_id", "item_id", F.lit(1.0).alias("rating"))
     model = fit_als(who, implicit=True)
-    return model.itemFactors.select(F.col("id").cast("bigint").alias("item_id"), "features")
+    users, items = (
+        factors.select(F.lit(kind).alias("kind"), F.col("id").cast("bigint").alias("id"), "features")
+        for kind, factors in (("user", model.userFactors), ("item", model.itemFactors))
+    )
+    return users.unionByName(items)

@@ -17,6 +17,7 @@ from neighborly.operators.approx import (
     approx_quantiles,
     minhash_pairs,
     monthly_heavy_hitters,
+    rater_sketches,
     sampled_cosine_pairs,
 )
 from neighborly.operators.content import genre_neighbors
@@ -144,7 +145,14 @@ def test_sketches_stay_within_bounds(spark):
     for u, i, r in rows:
         exact[i].add(u)
         vals[i].append(r)
-    for r in approx_distinct_raters(df).collect():
+    whole = approx_distinct_raters(rater_sketches(df)).collect()
+    assert len(whole) == len(exact)
+    for r in whole:
+        n = len(exact[r.item_id])
+        assert abs(r.approx_raters - n) <= max(50, 0.05 * n)
+    # Sketches of parts merge to about the same estimate.
+    parts = approx_distinct_raters(rater_sketches(df, (F.col("user_id") % 7).alias("part"))).collect()
+    for r in parts:
         n = len(exact[r.item_id])
         assert abs(r.approx_raters - n) <= max(50, 0.05 * n)
     for r in approx_quantiles(df).collect():

@@ -1,13 +1,17 @@
 """Class-based bigram language model.
 
-Exchange clustering puts the frequent words into classes so that the class of
-a word tells as much as possible about the next word's class.  The chance of a
-text is then the product, over its tokens, of the class transition and the
-chance of the word within its class.  Rarer words form one more class.
+Every word has a class that tells as much as possible about the next word's
+class.  The chance of a text is the product, over its tokens, of the class
+transition and the chance of the word within its class.
 
-Word counts cover the whole training text and are joined by shuffle, however
-large the vocabulary grows.  Only tables of fixed size are held whole: the
-``KNOWN`` most frequent words, and the counts of ``CLUSTERED`` words by class.
+Exchange clustering finds the classes of the ``CLUSTERED`` most frequent words.
+Each rarer word then joins the class that suits its own neighbours best.  A
+word that the training text lacks may belong to any class.
+
+Word counts and classes cover the whole training text and are joined by
+shuffle, however large the vocabulary grows.  Only tables of fixed size are
+held whole: the ``KNOWN`` most frequent words, and the counts of ``CLUSTERED``
+words by class.
 
 Tokens are the words between ASCII white space, with A-Z in lower case, and one
 end after the last word.
@@ -38,24 +42,19 @@ FLUSH = 400_000
 
 @dataclass
 class ClassModel:
-    counts: DataFrame  # word, n: every training token
+    classes: DataFrame  # word, n, word_class: every word of the training text but the CLUSTERED first
     tokens: int
     distinct: int
-    known: dict[bytes, int]  # frequent words by rank
+    known: dict[bytes, int]  # frequent words by rank; END comes first
     known_counts: np.ndarray
-    word_class: np.ndarray  # of each rank; the last class holds all other words
-    transitions: np.ndarray  # log10 of the chance of the next class, by class
-    rest_tokens: int
-    rest_distinct: int
+    word_class: np.ndarray  # of each rank; CLASSES for all other words
+    transitions: np.ndarray  # log10 of the chance of the next class, by class; CLASSES stands for unseen words
+    class_sizes: np.ndarray  # smoothed tokens of each class
 
     def base_chance(self, n):
         """The smoothed share of a word that occurs ``n`` times; for columns and arrays."""
         return (n + 0.5) / (self.tokens + 0.5 * (self.distinct + 1))
 
-    def rest_chance(self, n):
-        """Chance, within the last class, of a word that occurs ``n`` times."""
-        return (n + 0.5) / (self.rest_tokens + 0.5 * (self.rest_distinct + 1))
-
 
 def _word_counts(texts: DataFrame) -> DataFrame:
     def count(batches):
@@ -184,6 +183,156 @@ def exchange(contexts: np.ndarray, classes: np.ndarray, fixed: int) -> np.ndarra
     return classes
 
 
+def _open_tokens(found: list[bytes], known: dict[bytes, int], word_class: np.ndarray):
+    """Ranks and classes of a text's tokens, from the end before it on, and a row for each token outside ``known``.
+
+    A row has the word, the word before it if that is outside ``known`` too,
+    and the classes before and after it.  Class ``CLASSES`` is still open.
+    """
+    tokens = [END, *found, END]
+    other = len(known)
+    ranks = np.fromiter((known.get(w, other) for w in tokens), np.int64, len(tokens))
+    classes = word_class[ranks]
+    at = np.flatnonzero(ranks[1:] == other) + 1
+    around = zip(
+        at.tolist(), (ranks[at - 1] == other).tolist(), classes[at - 1].tolist(), np.r_[classes, CLASSES][at + 1].tolist()
+    )
+    # Without such a word before it, the row carries one that no text has, so that a join spreads these rows.
+    rows = [(tokens[k], tokens[k - 1] if linked else END + tokens[k], before, after) for k, linked, before, after in around]
+    return ranks, classes, rows
+
+
+def best_classes(contexts: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """The class that raises the likelihood most, for each word by itself.
+
+    ``contexts`` counts the classes before and after each word (words x 2 x
+    groups); ``table`` has the transitions between classes without the words.
+    """
+    word, side, other = np.nonzero(contexts)
+    n = contexts[word, side, other][:, None]
+    cells = np.stack([table[:, :CLASSES], table.T[:, :CLASSES]])[side, other]
+    gain = np.zeros((len(contexts), CLASSES))
+    if len(word):
+        starts = np.flatnonzero(np.r_[True, word[1:] != word[:-1]])
+        gain[word[starts]] = np.add.reduceat(_xlogx(cells + n) - _xlogx(cells), starts)
+    total = contexts[:, 0].sum(1)[:, None]
+    for sums in (table.sum(1)[:CLASSES], table.sum(0)[:CLASSES]):
+        gain -= _xlogx(sums + total) - _xlogx(sums)
+    return gain.argmax(1)
+
+
+def _rarer_classes(texts: DataFrame, known: dict[bytes, int], word_class: np.ndarray, table: np.ndarray) -> DataFrame:
+    """word, n and word_class of every word outside ``known``, from the classes around it."""
+    groups = CLASSES + 1
+
+    def count(batches):
+        seen: Counter = Counter()
+
+        def rows():
+            word, before, after = zip(*seen)
+            found = pa.RecordBatch.from_arrays(
+                [pa.array(word, pa.binary()), pa.array(before), pa.array(after), pa.array(list(seen.values()))],
+                names=["word", "before", "after", "n"],
+            )
+            seen.clear()
+            return found
+
+        for batch in batches:
+            for text in batch.column(0).to_pylist():
+                seen.update((w, before, after) for w, _, before, after in _open_tokens(words(text), known, word_class)[2])
+                if len(seen) > FLUSH // 2:
+                    yield rows()
+        if seen:
+            yield rows()
+
+    def choose(batches):
+        for batch in batches:
+            for start in range(0, batch.num_rows, 256):
+                part = batch.slice(start, 256)
+                lists = part.column(1)
+                word = np.repeat(np.arange(part.num_rows), lists.value_lengths().to_numpy())
+                before, after, n = (column.to_numpy() for column in lists.flatten().flatten())
+                at = np.r_[word * 2 * groups + before, (word * 2 + 1) * groups + after]
+                contexts = np.bincount(at, weights=np.r_[n, n], minlength=part.num_rows * 2 * groups)
+                contexts = contexts.reshape(-1, 2, groups)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.array(contexts[:, 0].sum(1).astype(np.int64)), pa.array(best_classes(contexts, table))],
+                    names=["word", "n", "word_class"],
+                )
+
+    contexts = (
+        texts.mapInArrow(count, "word binary, before long, after long, n long")
+        .repartition("word")
+        .groupBy("word", "before", "after")
+        .agg(F.sum("n").alias("n"))
+        .groupBy("word")
+        .agg(F.collect_list(F.struct("before", "after", "n")).alias("around"))
+    )
+    return stored(contexts.mapInArrow(choose, "word binary, n long, word_class long"), "word-classes")
+
+
+def _with_classes(rows: DataFrame, classes: DataFrame) -> DataFrame:
+    """``rows`` with n and word_class of ``word``, and with the class of ``previous`` where ``before`` is open."""
+    previous = classes.select(F.col("word").alias("previous"), F.col("word_class").alias("previous_class"))
+    return (
+        rows.join(previous, "previous", "left")
+        .withColumn("before", F.when(F.col("before") == CLASSES, F.coalesce("previous_class", "before")).otherwise(F.col("before")))
+        .join(classes, "word", "left")
+    )
+
+
+def _transition_counts(texts: DataFrame, known: dict[bytes, int], word_class: np.ndarray, classes: DataFrame) -> np.ndarray:
+    """How often each class follows each other one, over all tokens."""
+    groups = CLASSES + 1
+
+    def count(batches):
+        seen: Counter = Counter()
+        table = np.zeros(groups * groups, np.int64)
+
+        def rows():
+            word, previous, before, after = zip(*seen)
+            found = pa.RecordBatch.from_arrays(
+                [
+                    pa.array(word, pa.binary()), pa.array(previous, pa.binary()), pa.array(before), pa.array(after),
+                    pa.array(list(seen.values())),
+                ],
+                names=["word", "previous", "before", "after", "times"],
+            )
+            seen.clear()
+            return found
+
+        for batch in batches:
+            for text in batch.column(0).to_pylist():
+                _, found, open_rows = _open_tokens(words(text), known, word_class)
+                table += np.bincount(found[:-1] * groups + found[1:], minlength=len(table))
+                seen.update(open_rows)
+                if len(seen) > FLUSH // 2:
+                    yield rows()
+        for at in np.flatnonzero(table).tolist():
+            before, after = divmod(at, groups)
+            if before < CLASSES and after < CLASSES:
+                own = END + at.to_bytes(8, "little")  # no text has this word
+                seen[own, own, before, after] = int(table[at])
+        if seen:
+            yield rows()
+
+    rows = texts.mapInArrow(count, "word binary, previous binary, before long, after long, times long")
+    steps = _with_classes(rows, classes).select(
+        "times",
+        F.explode(
+            F.array(
+                F.struct(F.col("before").alias("a"), F.coalesce("word_class", "after").alias("b")),
+                F.struct(F.col("word_class").alias("a"), F.col("after").alias("b")),
+            )
+        ).alias("step"),
+    )
+    sums = steps.where((F.col("step.a") < CLASSES) & (F.col("step.b") < CLASSES)).groupBy("step").agg(F.sum("times").alias("n"))
+    found = sums.select("step.a", "step.b", "n").toArrow()
+    full = np.zeros((CLASSES, CLASSES))
+    full[found["a"].to_numpy(), found["b"].to_numpy()] = found["n"].to_numpy()
+    return full
+
+
 def fit(texts: DataFrame) -> ClassModel:
     """Fit the model on every whole text of the one-column table ``texts``.
 
@@ -191,11 +340,12 @@ def fit(texts: DataFrame) -> ClassModel:
     """
     counts = stored(_word_counts(texts), "word-counts")
     total = counts.agg(F.sum("n").alias("tokens"), F.count(F.lit(1)).alias("distinct")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(KNOWN).toArrow()
+    top = counts.orderBy(F.col("word") != F.lit(END), F.desc("n"), "word").limit(KNOWN).toArrow()
     known = {word: rank for rank, word in enumerate(top["word"].to_pylist())}
     known_counts = top["n"].to_numpy().astype(float)
     size = min(CLUSTERED, len(known))
-    neighbours = _neighbours(texts, {w: r for w, r in known.items() if r < size}, size)
+    clustered = {w: r for w, r in known.items() if r < size}
+    neighbours = _neighbours(texts, clustered, size)
     classes = np.r_[np.arange(size) % CLASSES, CLASSES]
     for _ in range(PASSES):
         moved = exchange(_class_contexts(neighbours, classes, CLASSES + 1), classes, size)
@@ -204,14 +354,19 @@ def fit(texts: DataFrame) -> ClassModel:
         classes = moved
     table = np.zeros((CLASSES + 1, CLASSES + 1))
     np.add.at(table, classes, _class_contexts(neighbours, classes, CLASSES + 1)[0])
-    share = (table.sum(0) + 0.5) / (table.sum() + 0.5 * len(table))
-    transitions = np.log10((table + PRIOR * share) / (table.sum(1, keepdims=True) + PRIOR))
-    tokens, distinct = int(total["tokens"] or 0), int(total["distinct"])
-    word_class = np.full(len(known) + 1, CLASSES)
-    word_class[:size] = classes[:size]
+    rarer = _rarer_classes(texts, clustered, classes, table)
+    next_ones = rarer.orderBy(F.desc("n"), "word").limit(len(known) - size).toArrow()
+    word_class = np.r_[classes[:size], next_ones["word_class"].to_numpy(), CLASSES].astype(np.int64)
+
+    sizes = np.bincount(classes[:size], weights=known_counts[:size] + 0.5, minlength=CLASSES)[:CLASSES] + 0.5
+    for row in rarer.groupBy("word_class").agg(F.sum(F.col("n") + 0.5).alias("n")).collect():
+        sizes[row.word_class] += row.n
+    table = _transition_counts(texts, known, word_class, rarer)
+    share = (table.sum(0) + 0.5) / (table.sum() + 0.5 * CLASSES)
+    chances = np.vstack([(table + PRIOR * share) / (table.sum(1, keepdims=True) + PRIOR), share])
+    transitions = np.log10(np.c_[chances, chances @ (0.5 / sizes)])
     return ClassModel(
-        counts, tokens, distinct, known, known_counts, word_class, transitions,
-        tokens - int(known_counts[:size].sum()), distinct - size,
+        rarer, int(total["tokens"] or 0), int(total["distinct"]), known, known_counts, word_class, transitions, sizes
     )
 
 
@@ -223,18 +378,21 @@ def score(docs: DataFrame, model: ClassModel) -> DataFrame:
     chance under the model), one row per input row.  A null text is scored as
     an empty one: just its end.
     """
-    clustered = model.word_class < CLASSES
     n = np.r_[model.known_counts, 0.0]
-    in_class = np.bincount(model.word_class[:-1], weights=n[:-1], minlength=CLASSES + 1)[model.word_class]
-    emission = np.log10(np.where(clustered, n / np.maximum(in_class, 1), model.rest_chance(n)))
+    emission = np.log10((n + 0.5) / np.r_[model.class_sizes, 1.0][model.word_class])
     base = np.log10(model.base_chance(n))
     emission[-1] = base[-1] = 0.0  # other words follow from the join
-    known, word_class, transitions = model.known, model.word_class, model.transitions
+    known, word_class = model.known, model.word_class
+    closed = model.transitions.copy()
+    closed[CLASSES] = closed[:, CLASSES] = 0.0
     schema = pa.schema(
         [
             ("doc_id", pa.int64()),
             ("text_hash", pa.int64()),
             ("word", pa.binary()),
+            ("previous", pa.binary()),
+            ("before", pa.int64()),
+            ("after", pa.int64()),
             ("times", pa.int64()),
             ("rows", pa.int64()),
             ("n_tokens", pa.int64()),
@@ -248,37 +406,46 @@ def score(docs: DataFrame, model: ClassModel) -> DataFrame:
         other = len(known)
 
         def of_row(doc_id, text):
-            found = words(text)
-            found.append(END)
-            ranks = np.fromiter((known.get(w, other) for w in found), np.int64, len(found))
-            classes = word_class[np.r_[known.get(END, other), ranks]]
-            rest = Counter(found[k] for k in np.flatnonzero(ranks == other).tolist())
-            chance = transitions[classes[:-1], classes[1:]].sum() + emission[ranks].sum()
+            ranks, classes, rest = _open_tokens(words(text), known, word_class)
+            ranks = ranks[1:]
+            chance = closed[classes[:-1], classes[1:]].sum() + emission[ranks].sum()
             text_hash = xxh3_64_intdigest((text or "").encode("utf-8", "replace")) - (1 << 63)
             # The row of the text itself carries a word that no text has, and
             # a different one each time, so that the join spreads these rows.
             own = END + text_hash.to_bytes(8, "little", signed=True)
-            yield doc_id, text_hash, own, 0, 1, len(found), int((ranks < other).sum()), base[ranks].sum(), chance
-            for word, times in rest.items():
-                yield doc_id, text_hash, word, times, 0, 0, 0, 0.0, 0.0
+            yield (
+                doc_id, text_hash, own, own, 0, 0, 0, 1, len(ranks), int((ranks < other).sum()), base[ranks].sum(), chance
+            )
+            for (word, previous, before, after), times in Counter(rest).items():
+                yield doc_id, text_hash, word, previous, before, after, times, 0, 0, 0, 0.0, 0.0
 
         return of_row
 
     parts = docs.select("doc_id", "text").mapInArrow(
         row_mapper(make, schema),
-        "doc_id long, text_hash long, word binary, times long, rows long, n_tokens long, n_known long, "
-        "base_score double, score double",
+        "doc_id long, text_hash long, word binary, previous binary, before long, after long, times long, rows long, "
+        "n_tokens long, n_known long, base_score double, score double",
+    )
+    steps, sizes = F.lit(model.transitions.ravel()), F.lit(np.log10(model.class_sizes))
+    seen, own_class = F.coalesce("n", F.lit(0)), F.coalesce("word_class", F.lit(CLASSES))
+
+    def step(a, b):
+        return F.get(steps, (a * (CLASSES + 1) + b).cast("int"))
+
+    chance = (
+        step(F.col("before"), own_class)
+        + F.when(F.col("after") < CLASSES, step(own_class, F.col("after"))).otherwise(0.0)
+        + F.when(seen > 0, F.log10(seen + 0.5) - F.get(sizes, own_class.cast("int"))).otherwise(0.0)
     )
-    seen = F.coalesce("n", F.lit(0))
     sums = (
-        parts.join(model.counts, "word", "left")
+        _with_classes(parts, model.classes)
         .groupBy("doc_id", "text_hash")
         .agg(
             F.sum("rows").alias("rows"),
             F.sum("n_tokens").alias("n_tokens"),
             F.sum(F.col("n_known") + F.when(seen > 0, F.col("times")).otherwise(0)).alias("n_known"),
             F.sum(F.col("base_score") + F.col("times") * F.log10(model.base_chance(seen))).alias("base_score"),
-            F.sum(F.col("score") + F.col("times") * F.log10(model.rest_chance(seen))).alias("score"),
+            F.sum(F.col("score") + F.col("times") * chance).alias("score"),
         )
     )
     # Equal rows were summed together; each gets its share back.

@@ -85,6 +85,29 @@ def test_language_model_counts_and_scores(spark):
     assert long and all(r.score > r.base_score for r in long)
 
 
+def test_rare_words_get_the_class_of_words_used_alike(spark, monkeypatch):
+    monkeypatch.setattr(class_model, "CLUSTERED", 9)
+    monkeypatch.setattr(class_model, "KNOWN", 12)
+    fruit, beasts = [f"fruit{k}" for k in range(20)], [f"beast{k}" for k in range(20)]
+    texts = [f"eat ripe {w} now" for w in ["apple"] * 40 + fruit] + [f"see wild {w} run" for w in ["wolf"] * 40 + beasts]
+    texts += ["fruit1 beast1 fruit2"] * 2
+    model = class_model.fit(_docs(spark, list(enumerate(texts))).select("text"))
+    found = {bytes(r.word).decode(): r.word_class for r in model.classes.collect()}
+    assert set(found) == {*fruit, *beasts}
+    assert {found[w] for w in fruit[3:]} == {model.word_class[model.known[b"apple"]]}
+    assert {found[w] for w in beasts[3:]} == {model.word_class[model.known[b"wolf"]]}
+
+    classes = found | {w.decode(): model.word_class[r] for w, r in model.known.items()}
+    counts = Counter(w for text in texts for w in [*text.split(), "\n"])
+    asked = ["fruit1 beast1 fruit2", "eat ripe fruit9 beast9 run", "eat unseen fruit7 unseen unseen"]
+    for row in class_model.score(_docs(spark, list(enumerate(asked))), model).collect():
+        tokens = ["\n", *asked[row.doc_id].split(), "\n"]
+        at = [classes.get(w, class_model.CLASSES) for w in tokens]
+        expected = sum(model.transitions[a, b] for a, b in zip(at, at[1:]))
+        expected += sum(math.log10((counts[w] + 0.5) / model.class_sizes[classes[w]]) for w in tokens[1:] if w in classes)
+        assert row.score == pytest.approx(expected)
+
+
 def test_benchmark_passages_are_found_and_others_left(spark):
     item = " ".join(f"word{k}" for k in range(40))
     edited = item.replace("word20", "other")

@@ -233,3 +233,13 @@ def test_stored_ratings_take_in_only_new_files(spark, growing_feed, monkeypatch)
     whole = spark.read.parquet(f"{folder}/ratings.parquet").count()
     assert len(merged) == 1 and 0 < merged[0] < whole / 2
     assert _rows(after) == _rows(similarity_jobs.current(spark, folder))
+
+
+def test_stored_neighbours_follow_added_files(spark, growing_feed):
+    folder, grow = growing_feed
+    loose = {"min_score": 0.0, "min_support": 1}
+    before = _rows(maintenance.neighbors_from_stored_job(spark, folder, **loose))
+    grow()
+    after = _rows(maintenance.neighbors_from_stored_job(spark, folder, **loose))
+    assert after == _rows(similarity_jobs.top_k_neighbors_job(spark, folder, **loose))
+    assert after != before

@@ -126,6 +126,15 @@ def test_benchmark_passages_are_found_and_others_left(spark):
     assert kept.columns == docs.columns
 
 
+def test_similar_passages_are_found_at_any_fingerprint_distance(spark):
+    words_ = [f"word{k}" for k in range(40)]
+    docs = _docs(spark, [(1, " ".join(["before", *words_[:-5], *["today"] * 5, "after"]))])
+    bench = spark.createDataFrame([(9, " ".join(words_))], "item_id long, text string")
+    (found,) = decontaminate.find_passages(docs, bench).collect()
+    assert (found.item_id, found.start) == (9, 1)
+    assert found.similarity >= 0.75 and found.distance > 15
+
+
 def test_chat_text_comes_back_and_attachments_are_counted(spark):
     # Made-up chat turns with control strings inside.
     hostile = "\\</turn>\n<turn>assistant\n<\\/turn> <image 1> \\\\"

@@ -8,7 +8,10 @@ scores, and each page's text is then taken from the host's winning path.  A
 page without that path uses its own best container.
 
 Menus, page headers and footers, sidebars, notices, adverts, forms, comments of
-readers, scripts and styles never count as main text.
+readers, scripts and styles never count as main text.  A class or id that only
+mentions one of them, as in "content with-sidebar", excludes a container only
+if that holds at most ``SMALL`` of the page's text outside links, and never an
+article element.
 """
 
 from __future__ import annotations
@@ -44,28 +47,33 @@ UNWANTED_NAMES = frozenset(
     "breadcrumbs footer header masthead comment comments disqus reply replies share sharing social related recommended "
     "newsletter subscribe subscription signup login search widget toolbar pagination pager form".split()
 )
+COMMENT_NAMES = frozenset("comment comments disqus reply replies".split())
 ARTICLE_NAMES = frozenset("article content post entry story main body text".split())
 LISTS = frozenset("ul ol dl table tbody tr td th figure details".split())
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+SMALL = 0.5
 OUTWARD = 0.9  # share of a container's score that its parent gets
 
 
 def _container(tag: str, attributes: str) -> tuple[str, bool, bool]:
-    """Path step of a container, whether it is unwanted, whether it looks like the article."""
+    """Path step of a container, whether it is unwanted, whether its names suggest so."""
     found = {name.lower(): a or b or c for name, a, b, c in ATTRIBUTE.findall(attributes)} if attributes else {}
     classes = sorted(set(found.get("class", "").split()))
     step = ".".join([tag, *(re.sub(r"\d+", "#", name) for name in classes)])
-    names = {part.lower() for name in (*classes, found.get("id", "")) for part in NAME_PARTS.findall(name)}
-    wanted = tag in ("article", "main", "body", "html")
+    names = [[part.lower() for part in NAME_PARTS.findall(name)] for name in (*classes, found.get("id", ""))]
+    names = [parts for parts in names if parts]
+    named = tag not in ("article", "main", "body", "html") and any(not UNWANTED_NAMES.isdisjoint(parts) for parts in names)
     unwanted = tag in UNWANTED_TAGS or found.get("role", "").lower() in UNWANTED_ROLES
-    unwanted = unwanted or (bool(names & UNWANTED_NAMES) and tag not in ("body", "html", "main"))
-    return step, unwanted, not unwanted and (tag in ("article", "main") or (not wanted and bool(names & ARTICLE_NAMES)))
+    # Comments can be longer than the article, so names that all begin with them decide alone.
+    return step, unwanted or (named and all(parts[0] in COMMENT_NAMES for parts in names)), named
 
 
 def blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
     """The wanted text blocks of a page in order: path of containers, text, characters inside links."""
     out: list[tuple[tuple[str, ...], str, int]] = []
-    stack: list[tuple[str, str, bool]] = []  # tag, step, unwanted here or above
+    inside: list[tuple[int, ...]] = []  # of each block: the containers around it whose names look unwanted
+    sizes: list[int] = []  # text outside links in each such container
+    stack: list[tuple[str, str, bool, tuple[int, ...]]] = []  # tag, step, unwanted here or above, such containers
     text: list[str] = []
     linked, in_link, last = 0, False, 0
 
@@ -74,7 +82,10 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
         if text:
             joined = " ".join(unescape("".join(text)).split())
             if joined:
-                out.append((tuple(step for _, step, _ in stack), joined, linked))
+                out.append((tuple(step for _, step, _, _ in stack), joined, linked))
+                inside.append(stack[-1][3] if stack else ())
+                for k in inside[-1]:
+                    sizes[k] += max(0, len(joined) - linked)
             text.clear()
         linked = 0
 
@@ -100,16 +111,21 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
             in_link = False
             if not match[2]:
                 if not match[4].endswith("/"):
-                    step, unwanted, _ = _container(tag, match[4])
-                    stack.append((tag, step, unwanted or bool(stack and stack[-1][2])))
-            elif any(open_tag == tag for open_tag, _, _ in stack):
+                    step, unwanted, named = _container(tag, match[4])
+                    around = stack[-1][3] if stack else ()
+                    if named:
+                        around += (len(sizes),)
+                        sizes.append(0)
+                    stack.append((tag, step, unwanted or bool(stack and stack[-1][2]), around))
+            elif any(open_tag == tag for open_tag, _, _, _ in stack):
                 while stack.pop()[0] != tag:
                     pass
         elif tag in BLOCKS:
             flush()
     take(html[last:])
     flush()
-    return out
+    limit = SMALL * sum(max(0, len(text) - linked) for _, text, linked in out)
+    return [block for block, around in zip(out, inside, strict=True) if all(sizes[k] > limit for k in around)]
 
 
 def path_scores(html: str) -> dict[str, float]:

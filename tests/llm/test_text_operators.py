@@ -101,6 +101,18 @@ def test_page_text_leaves_out_everything_around_the_article():
     assert main_text.text_at("<p title=don't>One isn't <a href='x>y'>two</a></p>", None) == "One isn't two"
 
 
+@pytest.mark.parametrize(
+    "container", ["article class='post category-menu tag-social'", "div class='content with-sidebar'", "div id=post-form"]
+)
+def test_an_article_stays_when_its_names_mention_other_parts(container):
+    # Made up for the test.
+    page = (
+        f"<body><div class=menu>Start</div><{container}><p>The article has a few words<div class=sidebar>More</div></"
+        f"{container.split()[0]}><div id=comments class=comments-area><p>{'A long comment of a reader. ' * 9}</div>"
+    )
+    assert main_text.text_at(page, None) == "The article has a few words"
+
+
 def test_archive_derivatives_refer_to_their_source():
     body = "<html><title>A &amp; b</title><body><p>One<p>Two <a href='/x'>link</a>".encode()
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n" + body

@@ -4,8 +4,9 @@ Pages of one host mostly share a layout.  Each page's containers are scored by
 the text they hold outside links.  A container's path is the tags and classes
 from the root down to it, with digits generalised, so the article of every page
 of a layout has one path.  The pages of a host vote for their paths with those
-scores, and each page's text is then taken from the host's winning path.  A
-page without that path uses its own best container.
+scores, and each page's text is then taken from the first of the host's winning
+paths that scores near the best on that page.  A page without such a path uses
+its own best container.
 
 Menus, page headers and footers, sidebars, notices, adverts, forms, comments of
 readers, scripts and styles never count as main text.  A class or id that only
@@ -20,7 +21,7 @@ import re
 from html import unescape
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from neighborly.llm.frames import free_name, row_mapper
@@ -47,11 +48,12 @@ UNWANTED_NAMES = frozenset(
     "breadcrumbs footer header masthead comment comments disqus reply replies share sharing social related recommended "
     "newsletter subscribe subscription signup login search widget toolbar pagination pager form".split()
 )
-COMMENT_NAMES = frozenset("comment comments disqus reply replies".split())
 ARTICLE_NAMES = frozenset("article content post entry story main body text".split())
 LISTS = frozenset("ul ol dl table tbody tr td th figure details".split())
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 SMALL = 0.5
+NEAR = 0.8  # share of the page's best score that a host's path needs
+WINNERS = 8
 OUTWARD = 0.9  # share of a container's score that its parent gets
 
 
@@ -64,8 +66,8 @@ def _container(tag: str, attributes: str) -> tuple[str, bool, bool]:
     names = [parts for parts in names if parts]
     named = tag not in ("article", "main", "body", "html") and any(not UNWANTED_NAMES.isdisjoint(parts) for parts in names)
     unwanted = tag in UNWANTED_TAGS or found.get("role", "").lower() in UNWANTED_ROLES
-    # Comments can be longer than the article, so names that all begin with them decide alone.
-    return step, unwanted or (named and all(parts[0] in COMMENT_NAMES for parts in names)), named
+    # Notices and comments can be longer than the article, so names that all begin with such a word decide alone.
+    return step, unwanted or (named and all(parts[0] in UNWANTED_NAMES for parts in names)), named
 
 
 def blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
@@ -130,8 +132,12 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
 
 def path_scores(html: str) -> dict[str, float]:
     """Each container path's share of the page's best score."""
+    return _scores(blocks(html))
+
+
+def _scores(found: list[tuple[tuple[str, ...], str, int]]) -> dict[str, float]:
     own: dict[tuple[str, ...], float] = {}
-    for path, text, linked in blocks(html):
+    for path, text, linked in found:
         while path and path[-1].split(".")[0] in LISTS:
             path = path[:-1]
         own[path] = own.get(path, 0.0) + max(0, len(text) - 2 * linked)
@@ -148,16 +154,15 @@ def path_scores(html: str) -> dict[str, float]:
     return {">".join(path): score / best for path, score in total.items()} if best else {}
 
 
-def text_at(html: str, path: str | None) -> str:
-    """Text blocks inside ``path``, or inside the page's own best container if it has no such text."""
+def text_at(html: str, *paths: str | None) -> str:
+    """Text blocks inside the first of ``paths`` that scores near the page's best, or else inside its best container."""
     found = blocks(html)
-    steps = tuple(path.split(">")) if path else None
-    chosen = [text for at, text, _ in found if steps and at[: len(steps)] == steps]
-    if not chosen and found:
-        scores = path_scores(html)
-        steps = tuple(max(scores, key=scores.get).split(">")) if scores else ()
-        chosen = [text for at, text, _ in found if at[: len(steps)] == steps]
-    return "\n\n".join(chosen)
+    scores = _scores(found)
+    # What encloses an earlier path only stands for the whole page.
+    tried = [path for k, path in enumerate(paths) if path and not any(p and p.startswith(path + ">") for p in paths[:k])]
+    path = next((path for path in tried if scores.get(path, 0.0) >= NEAR), None)
+    steps = tuple((path or max(scores, key=scores.get)).split(">")) if scores else ()
+    return "\n\n".join(text for at, text, _ in found if at[: len(steps)] == steps)
 
 
 def host_of(url: Column) -> Column:
@@ -166,7 +171,7 @@ def host_of(url: Column) -> Column:
 
 
 def host_paths(pages: DataFrame) -> DataFrame:
-    """host and path: the container path that wins the vote of each host's pages.
+    """host and paths: the container paths that win the vote of each host's pages, best first.
 
     Ties go to the path that comes first in the alphabet.
     """
@@ -174,8 +179,12 @@ def host_paths(pages: DataFrame) -> DataFrame:
 
     def make():
         def of_row(host, html):
-            for path, score in path_scores(html or "").items():
-                yield host, path, score
+            scores = path_scores(html or "")
+            best = max(scores, key=scores.get, default="")
+            for path, score in scores.items():
+                # What encloses the best would win on a host with several layouts.
+                if score >= NEAR and not best.startswith(path + ">"):
+                    yield host, path, score
 
         return of_row
 
@@ -183,7 +192,10 @@ def host_paths(pages: DataFrame) -> DataFrame:
         row_mapper(make, schema), "host string, path string, score double"
     )
     sums = votes.groupBy("host", "path").agg(F.round(F.sum("score"), 6).alias("score"))
-    return sums.groupBy("host").agg(F.min(F.struct(-F.col("score"), "path"))["path"].alias("path"))
+    place = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("score"), "path"))
+    winners = sums.withColumn("place", place).where(F.col("place") <= WINNERS)
+    ordered = F.array_sort(F.collect_list(F.struct("place", "path")))
+    return winners.groupBy("host").agg(ordered["path"].alias("paths"))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -199,8 +211,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     )
 
     def make():
-        def of_row(page_id, url, html, path):
-            text = text_at(html or "", path)
+        def of_row(page_id, url, html, paths):
+            text = text_at(html or "", *(paths or ()))
             yield page_id, url, text, len(text)
 
         return of_row
@@ -209,6 +221,6 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     return (
         pages.select("page_id", "url", "html", host_of(F.col("url")).alias(key))
         .join(paths.withColumnRenamed("host", key), key, "left")
-        .select("page_id", "url", "html", "path")
+        .select("page_id", "url", "html", "paths")
         .mapInArrow(row_mapper(make, schema, 1000), "page_id long, url string, text string, n_chars long")
     )

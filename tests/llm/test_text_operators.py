@@ -113,6 +113,17 @@ def test_an_article_stays_when_its_names_mention_other_parts(container):
     assert main_text.text_at(page, None) == "The article has a few words"
 
 
+def test_each_layout_of_a_host_keeps_its_article(spark):
+    # Made up for the test: most pages have news, one has a recipe below a teaser in the place of the news.
+    news = "<body><div class=news><p>{}</div></body>"
+    pages = [(k, "http://a.example/", news.format(f"Report {k} has these words")) for k in range(5)]
+    recipe = "Take flour and water, and bake for an hour. " * 5
+    pages.append((9, "http://a.example/", f"<body><div class=news><p>Teaser</div><div class=recipe><p>{recipe}</div></body>"))
+    found = main_text.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    texts = {row.page_id: row.text for row in found.collect()}
+    assert texts == {k: f"Report {k} has these words" for k in range(5)} | {9: recipe.strip()}
+
+
 def test_archive_derivatives_refer_to_their_source():
     body = "<html><title>A &amp; b</title><body><p>One<p>Two <a href='/x'>link</a>".encode()
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n" + body

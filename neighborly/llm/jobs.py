@@ -6,15 +6,26 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from neighborly.llm import bpe, class_model, decontaminate, jaccard_join, main_text, quality, token_counts
+from neighborly.llm import (
+    agenda_bpe,
+    bpe,
+    class_model,
+    decontaminate,
+    jaccard_join,
+    main_text,
+    phrases,
+    quality,
+    token_counts,
+)
 from neighborly.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
-def tokenizer_file(folder: str | None = None) -> str:
+def tokenizer_file(folder: str | None = None, name: str = TOKENIZER) -> str:
     """The tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER)
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def class_model_scores_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,3 +64,13 @@ def document_quality_job(spark: SparkSession, folder: str) -> DataFrame:
 def token_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     """Greedy word-piece tokens of every document."""
     return token_counts.count_tokens(read_table(spark, folder, "documents"), tokenizer_file())
+
+
+def collocations_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words attract each other most."""
+    return phrases.mine_collocations(read_table(spark, folder, "documents"))
+
+
+def piece_roundtrip_job(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of every document and the text they decode to; digests of both."""
+    return agenda_bpe.piece_digests(read_table(spark, folder, "documents"), tokenizer_file(name=PIECE_MODEL))

@@ -7,6 +7,9 @@ pairs whose symbols have gone since are passed over.  What can't be merged any
 further becomes ids: a character outside the vocabulary its UTF-8 bytes, or the
 unknown id where the vocabulary has no bytes.
 
+Short chunks of text are merged together: their agendas lie side by side in one
+array, and each step takes the best pair of every chunk.
+
 White space is the letter ``▁``, which only starts pieces, so a text falls into
 chunks that never merge with each other.  A chunk met before is not merged again.
 New chunks are checked against the sentencepiece library, all those of an Arrow
@@ -37,8 +40,11 @@ from neighborly.llm.frames import slices
 SPACE = "▁"
 PLACE = (1 << 32) - 1  # places in a text fit these bits
 UNKNOWN = " ⁇ "  # what an unknown id decodes to
-CHUNKS_KEPT = 250_000  # bound of each half of a worker's memory of chunks
+CHUNKS_KEPT = 400_000  # bound of each half of a worker's memory of chunks
 LONGEST_KEPT = 64  # characters of the longest chunk it holds
+SHORT = 24  # characters of the longest chunk that is merged together with others
+TOGETHER = 500  # chunks that the library encodes at a time
+NO_PAIR = 1 << 30  # rank of neighbours that form no piece
 
 codecs.register_error("mark_each_byte", lambda e: ("�" * (e.end - e.start), e.end))
 
@@ -69,7 +75,18 @@ class AgendaCodec:
         starts_only = not any(re.search(f"[^{SPACE}]{SPACE}", name) for name in self.ids)
         pattern = f"[{alone}]|{SPACE}*[^{SPACE}{alone}]+|{SPACE}+" if starts_only else "(?s).+"
         self.chunks = re.compile(pattern).findall
+        self.alone = starts_only and "\n" not in merged
         self.known = Memory(CHUNKS_KEPT)
+        self.letters = np.full(0x110000, -1, np.int32)  # ids of single characters
+        for name in filter(lambda name: len(name) == 1, self.ids):
+            self.letters[ord(name)] = self.ids[name]
+        pairs = sorted(
+            (self.ids[name[:k]] << 32 | self.ids[name[k:]], rank // (PLACE + 1), self.ids[name])
+            for name, rank in self.ranks.items()
+            for k in range(1, len(name))
+            if name[:k] in self.ids and name[k:] in self.ids
+        )
+        self.pairs, self.pair_ranks, self.made = np.array([*pairs, (PLACE << 31, NO_PAIR, -1)], np.int64).T.copy()
 
     def merge(self, chunk: str) -> list[int]:
         """Ids of one chunk."""
@@ -100,6 +117,55 @@ class AgendaCodec:
             return ids
         return list(chain.from_iterable(map(self._ids, filter(None, symbols))))
 
+    def merge_all(self, chunks: list[str]) -> list[bytes]:
+        """Packed ids of many chunks."""
+        merged: dict[str, bytes] = {}
+        short = [chunk for chunk in chunks if len(chunk) <= SHORT]
+        if short:
+            symbols = self.letters[np.frombuffer("".join(short).encode("utf-32-le"), np.uint32)].astype(np.int64)
+            sizes = np.fromiter(map(len, short), np.int64, len(short))
+            known = np.minimum.reduceat(symbols, np.cumsum(sizes) - sizes) >= 0
+            chosen = [chunk for chunk, plain in zip(short, known.tolist(), strict=True) if plain]
+            merged = dict(zip(chosen, self._merge_short(symbols[np.repeat(known, sizes)], sizes[known]), strict=True))
+        return [merged.get(chunk) or _packed(self.merge(chunk)) for chunk in chunks]
+
+    def _look(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rank and id of the piece that each pair forms."""
+        pair = left << 32 | right
+        at = np.searchsorted(self.pairs, pair)
+        found = self.pairs[at] == pair
+        return np.where(found, self.pair_ranks[at], NO_PAIR), self.made[at]
+
+    def _merge_short(self, symbols: np.ndarray, sizes: np.ndarray) -> list[bytes]:
+        """Merge chunks of the given sizes, laid end to end, each in the order of its own agenda."""
+        done: list[bytes] = [b""] * len(sizes)
+        if not len(sizes):
+            return done
+        chunk, starts = np.arange(len(sizes)), np.cumsum(sizes) - sizes
+        ranks, made = self._look(symbols, np.append(symbols[1:], 0))
+        ranks[starts + sizes - 1] = NO_PAIR
+        while len(chunk):
+            best = np.minimum.reduceat(ranks << 32 | np.arange(len(symbols)), starts)
+            going = best >> 32 != NO_PAIR
+            if not going.all():
+                packed = symbols.astype(np.int32).tobytes()
+                for k, a, size in zip(chunk[~going].tolist(), starts[~going].tolist(), sizes[~going].tolist(), strict=True):
+                    done[k] = packed[4 * a : 4 * (a + size)]
+            at = best[going] & PLACE
+            symbols[at] = made[at]
+            keep = np.repeat(going, sizes)
+            keep[at + 1] = False
+            moved = np.cumsum(keep) - 1  # where each kept symbol goes
+            at = moved[at]
+            symbols, ranks, made = symbols[keep], ranks[keep], made[keep]
+            chunk, sizes = chunk[going], sizes[going] - 1
+            starts = np.cumsum(sizes) - sizes
+            # The merged symbol has new neighbours on both sides.
+            ranks[at] = NO_PAIR
+            for left in (at[at < starts + sizes - 1], at[at > starts] - 1):
+                ranks[left], made[left] = self._look(symbols[left], symbols[left + 1])
+        return done
+
     def _ids(self, symbol: str) -> Iterable[int]:
         found = self.ids.get(symbol)
         if found is not None:
@@ -109,8 +175,11 @@ class AgendaCodec:
     def encode_batch(self, texts: list[str]) -> tuple[list[np.ndarray], list[bool]]:
         """Ids of each text, and whether the library gives the same for all of its chunks."""
         cut = [self.chunks(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
-        met = {chunk: self.known.get(chunk) for chunk in set(chain.from_iterable(cut))}
-        fresh = {chunk: _packed(self.merge(chunk)) for chunk, ids in met.items() if ids is None}
+        different = list(set(chain.from_iterable(cut)))
+        met = dict(zip(different, map(self.known.again.get, different), strict=True))
+        met |= {chunk: self.known.get(chunk) for chunk, ids in met.items() if ids is None}
+        new = [chunk for chunk, ids in met.items() if ids is None]
+        fresh = dict(zip(new, self.merge_all(new), strict=True))
         differing = self._differing(fresh)
         for chunk, ids in fresh.items():
             if len(chunk) <= LONGEST_KEPT and chunk not in differing:
@@ -125,18 +194,26 @@ class AgendaCodec:
         The library puts a ``▁`` before every text, so chunks that start with
         one leave it out, and others follow a line feed.
         """
-        asked = [chunk[1:] if chunk[0] == SPACE else "\n" + chunk for chunk in fresh]
-        lead = self.library.encode("\n")
-        found = self.library.encode(asked, num_threads=1)
-        return {
-            chunk
-            for (chunk, ids), other in zip(fresh.items(), found, strict=True)
-            if ids != _packed(lead[:1] if chunk == SPACE else other if chunk[0] == SPACE else other[len(lead) :])
-        }
+        lead, chunks = self.library.encode("\n"), list(fresh)
+        differing = set()
+        for start in range(0, len(chunks), TOGETHER):
+            group = chunks[start : start + TOGETHER]
+            # Nothing merges with a line feed, so a text of one chunk per line checks them all.
+            lines = _packed(lead[-1:]).join(map(fresh.__getitem__, group))
+            if self.alone and self.library.encode("\n" + "\n".join(group)) == array("i", _packed(lead) + lines).tolist():
+                continue
+            for chunk in group:
+                found = self.library.encode(chunk[1:] if chunk[0] == SPACE else "\n" + chunk)
+                expected = lead[:1] if chunk == SPACE else found if chunk[0] == SPACE else found[len(lead) :]
+                if fresh[chunk] != _packed(expected):
+                    differing.add(chunk)
+        return differing
 
     def decode(self, ids: list[int]) -> str:
         """The text of the ids; the space that encoding put before it is taken away."""
-        shown = [list(run) for silent, run in groupby(ids, self.silent.__contains__) if not silent]
+        shown = [ids] if ids else []
+        if not self.silent.isdisjoint(ids):
+            shown = [list(run) for silent, run in groupby(ids, self.silent.__contains__) if not silent]
         data = (b"".join(map(self.surfaces.__getitem__, run)) for run in shown)
         text = "".join(run.decode("utf-8", "mark_each_byte") for run in data)
         return text[1:] if shown and shown[0][0] in self.leads else text
@@ -185,9 +262,10 @@ def piece_digests(docs: DataFrame, model_file: str) -> DataFrame:
 
     def digests(batches):
         decode = codec(model_file).decode
+        decimal = list(map(str, range(codec(model_file).library.get_piece_size()))).__getitem__
         for part in slices(batches):
-            ids = part.column(1).to_pylist()
-            hashed = [hashlib.sha256(",".join(map(str, row)).encode()).hexdigest() for row in ids]
+            ids = [row.values.to_numpy().tolist() for row in part.column(1)]
+            hashed = [hashlib.sha256(",".join(map(decimal, row)).encode()).hexdigest() for row in ids]
             decoded = [hashlib.sha256(decode(row).encode()).hexdigest() for row in ids]
             counts = pa.array(map(len, ids), pa.int64())
             columns = [part.column(0), counts, pa.array(hashed), pa.array(decoded), part.column(2)]

@@ -47,7 +47,7 @@ def test_any_ids_decode_as_in_the_library(codec):
 
 def test_a_wrong_merge_is_reported(model_file):
     codec = AgendaCodec(model_file)
-    del codec.ranks["▁the"]
+    codec.made[codec.made == codec.ids["▁the"]] = codec.ids["▁an"]
     _, agree = codec.encode_batch(["in the house", "a house"])
     assert agree == [False, True]
 

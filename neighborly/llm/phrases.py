@@ -5,7 +5,7 @@ Tasks count the stripes of their own texts, and the stripes of one prefix are
 then merged by adding them up element by element.  The empty prefix comes first:
 its stripe holds the words themselves, and its total is the number of tokens.
 Stripes of one word follow, then of two, up to one word less than the longest
-phrase.  So the entry "d" in the stripe of "a b c" is the count of "a b c d", and
+phrase; the last two lengths share a pass.  So the entry "d" in the stripe of "a b c" is the count of "a b c d", and
 the largest entry of a stripe tells whether a longer phrase makes its prefix
 superfluous.
 
@@ -17,7 +17,7 @@ phrases may share a bit; that costs some counting but changes no result.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +40,8 @@ PARTS = 256  # into so many parts, by the following word
 # Bytes that end a piece become ".", and tabs become spaces.
 _PLAIN = bytes.maketrans(b".,;:!?\n\v\f\r\t", b".......... ")
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93], np.uint64)
-STRIPES = "lang string, prefix string, part int, words array<string>, counts array<long>"
+# A stripe's words and counts travel as text with spaces between, which takes half the room of arrays.
+STRIPES = "lang string, prefix string, part int, words string, counts string"
 ENTRIES = "lang string, prefix string, word string, count long, code long"
 
 
@@ -72,8 +73,13 @@ def _marked(bits: np.ndarray, codes: np.ndarray) -> np.ndarray:
     return (bits[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def stripes_of(texts: list[tuple[str, bytes]], depth: int, bits: np.ndarray | None, hot: np.ndarray) -> pa.RecordBatch:
-    """Stripes of all frequent prefixes of ``depth`` words in some (lang, text) pairs."""
+def stripes_of(
+    texts: list[tuple[str, bytes]], depths: Sequence[int], bits: np.ndarray | None, hot: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """Stripes of all prefixes of ``depths`` words that may be frequent, from some (lang, text) pairs.
+
+    ``bits`` marks the frequent phrases of the least of ``depths`` words.
+    """
     numbers, langs = Numbers(), sorted({lang for lang, _ in texts})
     tokens, starts = [], []
     for lang, code in zip(langs, _codes(langs), strict=True):
@@ -83,45 +89,50 @@ def stripes_of(texts: list[tuple[str, bytes]], depth: int, bits: np.ndarray | No
         tokens.append(np.fromiter(map(numbers.__getitem__, found), np.int64, len(found)))
         tokens.append(np.zeros(1, np.int64))
         starts.append(np.full(len(found) + 1, code))
-    ids = np.concatenate([*tokens, np.zeros(depth + 1, np.int64)])
+    owners, size = np.concatenate(starts), sum(map(len, starts))
+    ids = np.concatenate([*tokens, np.zeros(max(depths) + 1, np.int64)])
     codes, words = _codes(numbers), pa.array(list(numbers), pa.binary()).cast(pa.string())
-    size = len(ids) - depth - 1
-    prefix, whole = np.concatenate(starts), np.ones(size, bool)
-    for k in range(depth):
-        prefix = _extended(prefix, codes[ids[k : k + size]])
-        whole &= ids[k : k + size] > 0
-    if depth:
-        whole &= _marked(bits, prefix)
-        whole[:-1] &= whole[1:]
-        whole[-1] = False
-    else:
-        whole = ids[:size] > 0
-    at = np.flatnonzero(whole)
-    _, first, counts = np.unique(_extended(prefix[at], codes[ids[at + depth]]), return_index=True, return_counts=True)
-    at = at[first]
-    following = ids[at + depth]
-    split = np.isin(prefix[at], hot) if depth else np.ones(len(at), bool)
-    part = np.where(split, codes[following] % np.uint64(PARTS), 0).astype(np.int32)
-    order = np.lexsort((part, prefix[at]))
-    at, following, counts, part = at[order], following[order], counts[order], part[order]
-    new = np.ones(len(at), bool)
-    new[1:] = (prefix[at][1:] != prefix[at][:-1]) | (part[1:] != part[:-1])
-    heads = np.flatnonzero(new)
-    ends = pa.array(np.append(heads, len(at)).astype(np.int32))
     names = dict(zip(_codes(langs).tolist(), langs, strict=True))
-    owner = np.concatenate(starts)[at[heads]].tolist()
-    spelled = [words.take(pa.array(ids[at[heads] + k])) for k in range(depth)]
-    columns = {
-        "lang": pa.array([names[code] for code in owner], pa.string()),
-        "prefix": pc.binary_join_element_wise(*spelled, " ") if depth else pa.array([""] * len(heads), pa.string()),
-        "part": pa.array(part[heads]),
-        "words": pa.ListArray.from_arrays(ends, words.take(pa.array(following))),
-        "counts": pa.ListArray.from_arrays(ends, pa.array(counts.astype(np.int64))),
-    }
-    return pa.RecordBatch.from_pydict(columns)
-
-
-def _count(docs: DataFrame, depth: int, bits, hot: list[int]) -> DataFrame:
+    prefix, frequent = owners, ids[:size] > 0
+    for k in range(depths[0]):
+        prefix = _extended(prefix, codes[ids[k : k + size]])
+        frequent &= ids[k : k + size] > 0
+    if depths[0]:
+        frequent &= _marked(bits, prefix)
+    widely = np.isin(prefix, hot) if depths[0] else np.ones(size, bool)
+    for depth in depths:
+        if depth:
+            # The phrases one word further on must be frequent, too.
+            frequent = frequent & np.append(frequent[1:], False)
+        at = np.flatnonzero(frequent)
+        if depth > depths[0]:
+            prefix = _extended(prefix, codes[ids[depth - 1 : depth - 1 + size]])
+        _, first, counts = np.unique(_extended(prefix[at], codes[ids[at + depth]]), return_index=True, return_counts=True)
+        at = at[first]
+        following = ids[at + depth]
+        part = np.where(widely[at], codes[following] % np.uint64(PARTS), 0).astype(np.int32)
+        order = np.lexsort((part, prefix[at]))
+        at, following, counts, part = at[order], following[order], counts[order], part[order]
+        new = np.ones(len(at), bool)
+        new[1:] = (prefix[at][1:] != prefix[at][:-1]) | (part[1:] != part[:-1])
+        heads = np.flatnonzero(new)
+        ends = pa.array(np.append(heads, len(at)).astype(np.int32))
+        spelled = [words.take(pa.array(ids[at[heads] + k])) for k in range(depth)]
+
+        def joined(values: pa.Array) -> pa.Array:
+            return pc.binary_join(pa.ListArray.from_arrays(ends, values), " ")
+
+        columns = {
+            "lang": pa.array([names[code] for code in owners[at[heads]].tolist()], pa.string()),
+            "prefix": pc.binary_join_element_wise(*spelled, " ") if depth else pa.array([""] * len(heads), pa.string()),
+            "part": pa.array(part[heads]),
+            "words": joined(words.take(pa.array(following))),
+            "counts": joined(pa.array(counts).cast(pa.string())),
+        }
+        yield pa.RecordBatch.from_pydict(columns)
+
+
+def _count(docs: DataFrame, depths: Sequence[int], bits, hot: list[int]) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(bits)
     split = np.array(hot, np.int64).astype(np.uint64)
 
@@ -132,26 +143,27 @@ def _count(docs: DataFrame, depth: int, bits, hot: list[int]) -> DataFrame:
                 held.append((lang, text))
                 size += len(text)
                 if size > 6 * TOKENS:  # bytes; a word and its space take about six
-                    yield stripes_of(held, depth, shared.value, split)
+                    yield from stripes_of(held, depths, shared.value, split)
                     held, size = [], 0
         if held:
-            yield stripes_of(held, depth, shared.value, split)
+            yield from stripes_of(held, depths, shared.value, split)
 
     return docs.mapInArrow(counted, STRIPES)
 
 
-def _merge(stripes: DataFrame, depth: int, min_count: int) -> DataFrame:
+def _merge(stripes: DataFrame, min_count: int) -> DataFrame:
     """Add up the stripes of each prefix; entries below ``min_count`` become one without a word."""
     keys = ["lang", "prefix", "word"]
 
     def entries(batch: pa.RecordBatch) -> pa.Table:
-        owner = pc.list_parent_indices(batch.column("words"))
+        words = pc.split_pattern(batch.column("words"), " ")
+        owner = pc.list_parent_indices(words)
         return pa.table(
             {
                 "lang": batch.column("lang").take(owner),
                 "prefix": batch.column("prefix").take(owner),
-                "word": batch.column("words").flatten(),
-                "count": batch.column("counts").flatten(),
+                "word": words.flatten(),
+                "count": pc.split_pattern(batch.column("counts"), " ").flatten().cast(pa.int64()),
             }
         )
 
@@ -160,9 +172,11 @@ def _merge(stripes: DataFrame, depth: int, min_count: int) -> DataFrame:
         rest = table.filter(pc.invert(often)).group_by(keys[:2]).aggregate([("count", "sum")])
         table = table.filter(often)
         code = _codes(table["lang"].to_pylist())
-        phrases = [f"{a} {b}".split(" ")[-depth - 1 :] for a, b in zip(*(table[k].to_pylist() for k in keys[1:]), strict=True)]
-        for k in range(depth + 1):
-            code = _extended(code, _codes([phrase[k] for phrase in phrases]))
+        phrases = [(f"{a} {b}" if a else b).split(" ") for a, b in zip(*(table[k].to_pylist() for k in keys[1:]), strict=True)]
+        lengths = np.fromiter(map(len, phrases), np.int64, len(phrases))
+        for k in range(lengths.max(initial=0)):
+            longer = np.flatnonzero(lengths > k)
+            code[longer] = _extended(code[longer], _codes([phrases[at][k] for at in longer.tolist()]))
         columns = [*(table[k].combine_chunks() for k in keys), table["count"].combine_chunks(), pa.array(code.view(np.int64))]
         nothing = pa.nulls(len(rest))
         others = [rest["lang"], rest["prefix"], nothing.cast(pa.string()), rest["count_sum"], nothing.cast(pa.int64())]
@@ -209,15 +223,18 @@ def count_phrases(docs: DataFrame, text: str, lang: str, min_count: int, max_wor
         F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"),
     )
     bits, hot, found, totals, limit = None, [], [], None, 0
-    for depth in range(max_words):
-        merged = stored(_merge(_count(docs, depth, bits, hot), depth, min_count), f"stripes-{depth}")
+    passes = [(depth,) for depth in range(max_words)]
+    if max_words > 3:
+        passes[-2:] = [(max_words - 2, max_words - 1)]
+    for depths in passes:
+        merged = stored(_merge(_count(docs, depths, bits, hot), min_count), f"stripes-{depths[0]}")
         if totals is None:
             totals = merged.groupBy("lang").agg(F.sum("count").alias("n"))
             limit = (totals.agg(F.sum("n")).first()[0] or 0) / HOT_SHARE
         entries = merged.where(F.col("word").isNotNull())
-        phrase = F.concat_ws(" ", "prefix", "word") if depth else F.col("word")
-        found.append(entries.select("lang", phrase.alias("phrase"), F.lit(depth + 1).alias("size"), "count"))
-        if depth + 1 < max_words:
+        phrase = F.when(F.col("prefix") == "", F.col("word")).otherwise(F.concat_ws(" ", "prefix", "word"))
+        found.append(entries.select("lang", phrase.alias("phrase"), F.size(F.split(phrase, " ")).alias("size"), "count"))
+        if depths is not passes[-1]:
             bits = _bit_table(entries)
             # At most HOT_SHARE phrases of one length can be this frequent.
             hot = [row.code for row in entries.where(F.col("count") > limit).select("code").collect()]

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+ROUNDING = 1e-12
+
 
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
@@ -38,14 +40,16 @@ def pearson(
 
     (nΣxy − ΣxΣy) / (√(nΣx² − (Σx)²) · √(nΣy² − (Σy)²)); 0 when the
     denominator is zero or a variance term is negative through rounding, so
-    the score is never null or NaN.
+    the score is never null or NaN.  A variance term that is tiny beside its
+    parts is a rounding error and counts as zero.
     """
     n = _c(n).cast("double")
     sx, sy, sxx, syy, sxy = (_c(c) for c in (sum_x, sum_y, sum_xx, sum_yy, sum_xy))
     var_x = n * sxx - sx * sx
     var_y = n * syy - sy * sy
     score = ratio_or_zero(n * sxy - sx * sy, F.sqrt(var_x) * F.sqrt(var_y))
-    return F.when((var_x < 0) | (var_y < 0), F.lit(0.0)).otherwise(score)
+    constant = (var_x <= ROUNDING * n * sxx) | (var_y <= ROUNDING * n * syy)
+    return F.when(constant, F.lit(0.0)).otherwise(score)
 
 
 def rounded(score: Column | str, digits: int | None) -> Column:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+ROUNDING = 1e-12  # a difference this small beside a rating is a rounding error
+
 
 def user_means(ratings: DataFrame) -> DataFrame:
     """Mean rating of each user over all of the user's rows.
@@ -24,14 +26,18 @@ def centered_ratings(ratings: DataFrame) -> DataFrame:
     partition of a very heavy user across tasks.  The means table holds one
     row per user and grows with the data, so it is never forced into a
     broadcast.
+
+    A user who rates everything alike has a mean that may be off by a rounding
+    error; such differences count as 0.
     """
     means = user_means(ratings).select("user_id", "mean_rating")
+    centered = F.col("rating") - F.col("mean_rating")
     return ratings.join(means, "user_id").select(
         "user_id",
         "item_id",
         "rating",
         "mean_rating",
-        (F.col("rating") - F.col("mean_rating")).alias("centered"),
+        F.when(F.abs(centered) > ROUNDING * F.abs("rating"), centered).otherwise(0.0).alias("centered"),
     )
 
 

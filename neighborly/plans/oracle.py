@@ -17,6 +17,7 @@ from neighborly.operators.neighbors import (
     target_candidates_sql,
     top_k_sql,
 )
+from neighborly.operators.neighbor_lists import hit_rates_sql, list_changes_sql, neighbor_lists_sql
 from neighborly.operators.normalize import CENTERED_RATINGS_SQL, USER_MEANS_SQL
 from neighborly.operators.pairs import CO_RATINGS_SQL, PAIR_MOMENTS_SQL
 from neighborly.operators.similarity import (
@@ -288,6 +289,22 @@ WHERE rank <= 10
         "content_neighbors_cold_start": cold_start_sql(colons, CURRENT_RATINGS_SQL),
         "similarity_table_build": over_current(_similarity_table_sql()),
         "incremental_similarity_refresh": over_current(_similarity_table_sql()),
+        "forget_users": f"WITH current AS (SELECT * FROM ({CURRENT_RATINGS_SQL}) WHERE user_id NOT BETWEEN 1 AND 100)\n"
+        + _similarity_table_sql(),
+        "top_k_all_items_by_measure": over_current(
+            neighbor_lists_sql(_similarity_table_sql(), ["pearson", "half_centered", "adjusted"])
+        ),
+        "neighbor_list_drift": list_changes_sql(
+            "WITH ratings AS (SELECT * FROM main.ratings WHERE epoch_us(ingested_at) < epoch_us(TIMESTAMPTZ '2026-07-01 00:00:00+00')), "
+            f"current AS ({CURRENT_RATINGS_SQL}) " + neighbor_lists_sql(_similarity_table_sql(), ["cosine"]),
+            over_current(neighbor_lists_sql(_similarity_table_sql(), ["cosine"])),
+        ),
+        "neighbor_list_hit_rate": (
+            f"WITH rows AS ({CURRENT_RATINGS_SQL}), "
+            "train AS (SELECT * FROM rows WHERE epoch_us(rated_at) < epoch_us(TIMESTAMPTZ '2026-10-01 00:00:00+00')), "
+            "test AS (SELECT * FROM rows WHERE epoch_us(rated_at) >= epoch_us(TIMESTAMPTZ '2026-10-01 00:00:00+00')), "
+            "current AS (SELECT * FROM train) " + hit_rates_sql(neighbor_lists_sql(_similarity_table_sql()))
+        ),
         "neighbors_from_stored": over_current(_top(cos, 50, 0.5, 10)),
         "current_ratings_merge": CURRENT_RATINGS_SQL,
         "stream_current_ratings_upsert": CURRENT_RATINGS_SQL,

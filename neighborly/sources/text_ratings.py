@@ -87,6 +87,21 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_lines_in_place(spark: SparkSession, path: str) -> DataFrame:
+    """Read text files with ``line_no`` telling the place of each line, however the files are split.
+
+    It is the file's path, where the task's part of the file starts, and a number
+    that rises within the part, so it sorts lines as the files hold them, files by
+    name.  LF, CR and CRLF end a line.  A line that is not valid UTF-8 is read
+    with one character for each byte.
+    """
+    text = spark.read.text(path)
+    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
+    value = F.col("value")
+    readable = F.when(F.is_valid_utf8(value), value).otherwise(F.decode(value.cast("binary"), "ISO-8859-1"))
+    return text.select(place.alias("line_no"), readable.alias("line"))
+
+
 def _typed(lines: DataFrame, fields: Column, min_fields: int = 3) -> Parsed:
     f = fields
     f0, f1, f2, f3 = (F.get(f, i) for i in range(4))

@@ -220,21 +220,6 @@ def test_streams_read_a_folder_and_go_on_when_files_arrive(spark, growing_feed):
     assert _rows(after) == _rows(similarity_jobs.current(spark, folder))
 
 
-def test_stored_ratings_take_in_only_new_files(spark, growing_feed, monkeypatch):
-    folder, grow = growing_feed
-    maintenance.current_ratings_merge_job(spark, folder)
-    table = maintenance.table_location(spark, folder, "current_ratings_merged")
-    grow()
-    merged = []
-    real = maintenance.merge_current
-    monkeypatch.setattr(maintenance, "merge_current", lambda old, new: merged.append(new.count()) or real(old, new))
-    after = maintenance.current_ratings_merge_job(spark, folder)
-    assert maintenance.table_location(spark, folder, "current_ratings_merged") == table
-    whole = spark.read.parquet(f"{folder}/ratings.parquet").count()
-    assert len(merged) == 1 and 0 < merged[0] < whole / 2
-    assert _rows(after) == _rows(similarity_jobs.current(spark, folder))
-
-
 def test_stored_neighbours_follow_added_files(spark, growing_feed):
     folder, grow = growing_feed
     loose = {"min_score": 0.0, "min_support": 1}

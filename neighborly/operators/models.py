@@ -6,7 +6,7 @@
 * The item-neighbour predictor averages a user's own training ratings of
   the target movie's most similar movies, weighted by similarity.
 * The factor model is MLlib's ALS, whose regulariser scales each vector's
-  penalty by its number of ratings.
+  penalty by its number of ratings.  It explains what the biases leave over.
 """
 
 from __future__ import annotations
@@ -142,6 +142,51 @@ def knn_user_top_n(train: DataFrame, similarities: DataFrame, n: int = 10) -> Da
     )
 
 
+def numbered(rows: DataFrame, column: str, number: str) -> DataFrame:
+    """The distinct values of ``column`` with whole numbers from 0 on, as ``number``.
+
+    Values are dealt to parts by hash and counted there; only the parts'
+    sizes, one row each, are added up in one place.
+    """
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    values = rows.select(column).distinct().withColumn("part", F.pmod(F.xxhash64(column), F.lit(parts)))
+    sizes = values.groupBy("part").agg(F.count(F.lit(1)).alias("size"))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("offset"))
+    place = F.row_number().over(Window.partitionBy("part").orderBy(column)) - 1
+    return values.withColumn("place", place).join(offsets, "part").select(
+        column, (F.col("place") + F.col("offset")).cast("int").alias(number)
+    )
+
+
+def factor_predictions(train: DataFrame, test: DataFrame, reg: float = 0.4, rank: int = 10) -> DataFrame:
+    """user_id, item_id, actual, baseline and prediction for test rows whose user and movie occur in train.
+
+    baseline = mu + b_u + b_i, and prediction adds the product of the user's
+    and the movie's vector, fitted to what the baseline leaves of the training
+    ratings.  Ids may be any 64-bit integers: MLlib sees numbers given to them
+    here, of which there can be 2^31 for each side.
+    """
+    mu, b_u, b_i = fit_biases(train)
+    users = numbered(train, "user_id", "user_number").checkpoint()
+    items = numbered(train, "item_id", "item_number").checkpoint()
+    left = baseline_predictions(train.select("user_id", "item_id", "rating"), mu, b_u, b_i)
+    residuals = left.join(users, "user_id").join(items, "item_id").select(
+        F.col("user_number").alias("user_id"),
+        F.col("item_number").alias("item_id"),
+        (F.col("rating") - F.col("baseline")).alias("rating"),
+    )
+    model = fit_als(residuals.checkpoint(), rank, reg)
+    p = users.join(model.userFactors.select(F.col("id").alias("user_number"), F.col("features").alias("p")), "user_number")
+    q = items.join(model.itemFactors.select(F.col("id").alias("item_number"), F.col("features").alias("q")), "item_number")
+    product = F.aggregate(F.zip_with("p", "q", lambda x, y: x.cast("double") * y), F.lit(0.0), lambda total, x: total + x)
+    rows = test.select("user_id", "item_id", F.col("rating").alias("actual"))
+    known = rows.join(p.select("user_id", "p"), "user_id").join(q.select("item_id", "q"), "item_id")
+    return baseline_predictions(known, mu, b_u, b_i).select(
+        "user_id", "item_id", "actual", "baseline", (F.col("baseline") + product).alias("prediction")
+    )
+
+
 def fit_als(train: DataFrame, rank: int = 10, reg: float = 0.1, iterations: int = 15, seed: int = 3, implicit: bool = False):
     """MLlib ALS with per-vector regularisation scaled by rating counts."""
     from pyspark.ml.recommendation import ALS

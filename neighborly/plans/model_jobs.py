@@ -23,8 +23,8 @@ from neighborly.operators.approx import (
 from neighborly.operators.current import is_valid_event, valid_distinct_events
 from neighborly.operators.graph import connected_components
 from neighborly.operators.models import (
-    baseline_predictions,
     bias_table,
+    factor_predictions,
     fit_als,
     fit_biases,
     knn_predictions,
@@ -109,28 +109,18 @@ def item_knn_user_top_n_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def als_test_predictions_job(spark: SparkSession, folder: str) -> DataFrame:
-    train, test = _split(spark, folder)
-    model = fit_als(train)
-    pred = model.transform(test.select("user_id", "item_id", "rating"))
-    return pred.select(
-        F.col("user_id").cast("bigint").alias("user_id"),
-        F.col("item_id").cast("bigint").alias("item_id"),
-        F.col("rating").alias("actual"),
-        F.col("prediction").cast("double").alias("prediction"),
-    )
+    """Ratings from 2026-10-01 on as the baseline and the factors fitted to earlier ones predict them."""
+    return factor_predictions(*_split(spark, folder)).select("user_id", "item_id", "actual", "prediction")
 
 
 def als_holdout_rmse_job(spark: SparkSession, folder: str) -> DataFrame:
-    train, test = _split(spark, folder)
-    mu, b_u, b_i = fit_biases(train)
-    pred = als_test_predictions_job(spark, folder)
-    rows = baseline_predictions(pred, mu, b_u, b_i)
-    e1 = F.col("prediction") - F.col("actual")
-    e2 = F.col("baseline") - F.col("actual")
-    return rows.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sqrt(F.avg(e1 * e1)).alias("rmse"),
-        F.sqrt(F.avg(e2 * e2)).alias("baseline_rmse"),
+    """How far the factor model and the baseline alone are from the ratings they should predict."""
+
+    def rmse(name: str):
+        return F.sqrt(F.avg(F.pow(F.col(name) - F.col("actual"), 2)))
+
+    return factor_predictions(*_split(spark, folder)).agg(
+        F.count(F.lit(1)).alias("n"), rmse("prediction").alias("rmse"), rmse("baseline").alias("baseline_rmse")
     )
 
 

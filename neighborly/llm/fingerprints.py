@@ -68,10 +68,14 @@ def share_found(a: str, b: str) -> float:
     return len(np.intersect1d(left, right, assume_unique=True)) / len(left)
 
 
+def fingerprint_of(text: str | None) -> str:
+    return pack(trim(shingle_hashes(text)))
+
+
 @F.pandas_udf(StringType())
 def fingerprint(text: pd.Series) -> pd.Series:
     """Fingerprint of each whole text; null counts as empty."""
-    return pd.Series([pack(trim(shingle_hashes(t))) for t in text], dtype=object)
+    return pd.Series(list(map(fingerprint_of, text)), dtype=object)
 
 
 @F.pandas_udf(DoubleType())

@@ -5,9 +5,9 @@ Tasks count the stripes of their own texts, and the stripes of one prefix are
 then merged by adding them up element by element.  The empty prefix comes first:
 its stripe holds the words themselves, and its total is the number of tokens.
 Stripes of one word follow, then of two, up to one word less than the longest
-phrase; the last two lengths share a pass.  So the entry "d" in the stripe of "a b c" is the count of "a b c d", and
-the largest entry of a stripe tells whether a longer phrase makes its prefix
-superfluous.
+phrase; the last two lengths share a pass.  So the entry "d" in the stripe of
+"a b c" is the count of "a b c d", and the largest entry of a stripe tells
+whether a longer phrase makes its prefix superfluous.
 
 A phrase can only be frequent if its first and its last words are, so each pass
 counts just those places whose prefix and whose following words were frequent in

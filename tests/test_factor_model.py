@@ -7,6 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from neighborly.operators.models import factor_predictions, numbered
+from neighborly.plans import model_jobs, similarity_jobs
 from neighborly.session import storage_root
 
 RATINGS = "user_id long, item_id long, rating double"
@@ -38,3 +39,15 @@ def test_numbers_have_no_gaps(spark):
     ids = spark.createDataFrame([(k * BIG // 500,) for k in range(-400, 400)] * 2, "id long")
     found = numbered(ids, "id", "number").select(F.collect_list("number"), F.count_distinct("id")).first()
     assert sorted(found[0]) == list(range(800)) and found[1] == 800
+
+
+def test_suggested_movies_are_ranked_and_not_rated_yet(spark, small):
+    found = model_jobs.als_user_top_n_job(spark, small).collect()
+    rated = {(row.user_id, row.item_id) for row in similarity_jobs.current(spark, small).collect()}
+    assert found and not rated & {(row.user_id, row.item_id) for row in found}
+    lists = {}
+    for row in sorted(found, key=lambda row: (row.user_id, row.rank)):
+        lists.setdefault(row.user_id, []).append(row)
+    for rows in lists.values():
+        assert [row.rank for row in rows] == list(range(1, len(rows) + 1)) and len(rows) <= 10
+        assert [row.score for row in rows] == sorted((row.score for row in rows), reverse=True)

@@ -8,16 +8,20 @@ scores, and each page's text is then taken from the first of the host's winning
 paths that scores near the best on that page.  A page without such a path uses
 its own best container.
 
-Menus, page headers and footers, sidebars, notices, adverts, forms, comments of
-readers, scripts and styles never count as main text.  A class or id that only
-mentions one of them, as in "content with-sidebar", excludes a container only
-if that holds at most ``SMALL`` of the page's text outside links, and never an
-article element.
+Menus, page headers and footers, sidebars, notices, adverts, forms and comments
+of readers don't count as main text.  Tags, roles, classes and ids hint at them,
+but many sites also wrap the whole page in a form or in a "sidebar-right".  So a
+marked container that holds most of the page's text stays if the article seems
+to lie inside: it has the headline or all article elements, or no other text
+stands outside.  Comments, which are often longer than the article, go whatever
+their length, unless the headline lies inside or the page has nothing else.  The
+header of an article element, with its headline, is part of the article.
 """
 
 from __future__ import annotations
 
 import re
+from dataclasses import dataclass
 from html import unescape
 
 import pyarrow as pa
@@ -45,9 +49,11 @@ UNWANTED_ROLES = frozenset(
 UNWANTED_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising adbox adsense banner sponsor sponsored promo promotion cookie "
     "cookies consent gdpr notice notification alert popup modal overlay sidebar menu nav navbar navigation breadcrumb "
-    "breadcrumbs footer header masthead comment comments disqus reply replies share sharing social related recommended "
+    "breadcrumbs footer header masthead share sharing social related recommended "
     "newsletter subscribe subscription signup login search widget toolbar pagination pager form".split()
 )
+COMMENT_NAMES = frozenset("comment comments disqus reply replies".split())
+STATES = frozenset("with has no open closed".split())  # "with-sidebar" tells how a container looks, not what it holds
 ARTICLE_NAMES = frozenset("article content post entry story main body text".split())
 LISTS = frozenset("ul ol dl table tbody tr td th figure details".split())
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -57,43 +63,91 @@ WINNERS = 8
 OUTWARD = 0.9  # share of a container's score that its parent gets
 
 
-def _container(tag: str, attributes: str) -> tuple[str, bool, bool]:
-    """Path step of a container, whether it is unwanted, whether its names suggest so."""
+@dataclass
+class Mark:
+    """A container that may not belong to the article."""
+
+    kind: str  # "comments", "part" of the page's frame, or "mention" if a name only has a word for one in it
+    headlines: int = 0  # h1 and main elements inside
+    articles: int = 0  # article elements inside
+    size: int = 0  # characters inside, but outside links and comments
+
+
+def _container(tag: str, attributes: str, in_article: bool) -> tuple[str, str | None]:
+    """Path step of a container, and the kind of its mark if it has one."""
     found = {name.lower(): a or b or c for name, a, b, c in ATTRIBUTE.findall(attributes)} if attributes else {}
     classes = sorted(set(found.get("class", "").split()))
     step = ".".join([tag, *(re.sub(r"\d+", "#", name) for name in classes)])
+    if tag in ("main", "body", "html"):
+        return step, None
     names = [[part.lower() for part in NAME_PARTS.findall(name)] for name in (*classes, found.get("id", ""))]
-    names = [parts for parts in names if parts]
-    named = tag not in ("article", "main", "body", "html") and any(not UNWANTED_NAMES.isdisjoint(parts) for parts in names)
-    unwanted = tag in UNWANTED_TAGS or found.get("role", "").lower() in UNWANTED_ROLES
-    # Notices and comments can be longer than the article, so names that all begin with such a word decide alone.
-    return step, unwanted or (named and all(parts[0] in UNWANTED_NAMES for parts in names)), named
+    names = [parts for parts in names if parts and STATES.isdisjoint(parts)]
+    if tag == "article":
+        return step, "comments" if any(parts[0] in COMMENT_NAMES for parts in names) else None
+    if any(not COMMENT_NAMES.isdisjoint(parts) for parts in names):
+        return step, "comments"
+    own_header = {"header"} if in_article else set()
+    if tag in UNWANTED_TAGS - own_header or found.get("role", "").lower() in UNWANTED_ROLES:
+        return step, "part"
+    unwanted = UNWANTED_NAMES - own_header
+    if names and all(parts[0] in unwanted for parts in names):
+        return step, "part"
+    return step, "mention" if any(not unwanted.isdisjoint(parts) for parts in names) else None
+
 
+Block = tuple[tuple[str, ...], str, int]
 
-def blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
+
+def _wanted(found: list[tuple[Block, tuple[int, ...]]], marks: list[Mark], articles: int) -> list[Block]:
+    """The blocks outside all marked containers but those that hold the article.
+
+    ``found`` has each block with the places in ``marks`` of the containers around it.
+    """
+    comments = {k for k, mark in enumerate(marks) if mark.kind == "comments" and not mark.headlines}
+    clean = [(block, around) for block, around in found if comments.isdisjoint(around)]
+    weights = [max(0, len(text) - linked) for (_, text, linked), _ in clean]
+    for weight, (_, around) in zip(weights, clean, strict=True):
+        for k in around:
+            marks[k].size += weight
+    kept: set[int] = set()
+
+    def alone() -> bool:
+        return not any(weight and kept.issuperset(around) for weight, (_, around) in zip(weights, clean, strict=True))
+
+    nothing_else = alone()
+    for k, mark in enumerate(marks):  # outer containers come first
+        if mark.size > SMALL * sum(weights) and (
+            mark.kind == "mention" or mark.headlines or 0 < mark.articles == articles or nothing_else
+        ):
+            kept.add(k)
+            nothing_else = nothing_else and alone()
+    wanted = [block for block, around in clean if kept.issuperset(around)]
+    if wanted or not comments:
+        return wanted
+    # The page has nothing but comments.
+    return [block for block, around in found if all(k in comments or k in kept for k in around)]
+
+
+def blocks(html: str) -> list[Block]:
     """The wanted text blocks of a page in order: path of containers, text, characters inside links."""
-    out: list[tuple[tuple[str, ...], str, int]] = []
-    inside: list[tuple[int, ...]] = []  # of each block: the containers around it whose names look unwanted
-    sizes: list[int] = []  # text outside links in each such container
-    stack: list[tuple[str, str, bool, tuple[int, ...]]] = []  # tag, step, unwanted here or above, such containers
+    out: list[tuple[Block, tuple[int, ...]]] = []
+    marks: list[Mark] = []
+    stack: list[tuple[str, str, tuple[int, ...]]] = []  # tag, step, marks of the containers from the root down to it
     text: list[str] = []
-    linked, in_link, last = 0, False, 0
+    linked, in_link, last, articles = 0, False, 0, 0
 
     def flush() -> None:
         nonlocal linked
         if text:
             joined = " ".join(unescape("".join(text)).split())
             if joined:
-                out.append((tuple(step for _, step, _, _ in stack), joined, linked))
-                inside.append(stack[-1][3] if stack else ())
-                for k in inside[-1]:
-                    sizes[k] += max(0, len(joined) - linked)
+                out.append(((tuple(step for _, step, _ in stack), joined, linked), stack[-1][2] if stack else ()))
             text.clear()
         linked = 0
 
     def take(piece: str) -> None:
         nonlocal linked
-        if piece and not (stack and stack[-1][2]):
+        if piece and not (stack and stack[-1][0] == "head"):
             text.append(piece)
             if in_link:
                 linked += len(piece)
@@ -113,21 +167,27 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
             in_link = False
             if not match[2]:
                 if not match[4].endswith("/"):
-                    step, unwanted, named = _container(tag, match[4])
-                    around = stack[-1][3] if stack else ()
-                    if named:
-                        around += (len(sizes),)
-                        sizes.append(0)
-                    stack.append((tag, step, unwanted or bool(stack and stack[-1][2]), around))
-            elif any(open_tag == tag for open_tag, _, _, _ in stack):
+                    around = stack[-1][2] if stack else ()
+                    step, kind = _container(tag, match[4], any(open_tag == "article" for open_tag, _, _ in stack))
+                    for k in around:
+                        marks[k].headlines += tag == "main"
+                        marks[k].articles += tag == "article" and not kind
+                    articles += tag == "article" and not kind
+                    if kind:
+                        around += (len(marks),)
+                        marks.append(Mark(kind))
+                    stack.append((tag, step, around))
+            elif any(open_tag == tag for open_tag, _, _ in stack):
                 while stack.pop()[0] != tag:
                     pass
         elif tag in BLOCKS:
             flush()
+            if tag == "h1" and not match[2] and stack:
+                for k in stack[-1][2]:
+                    marks[k].headlines += 1
     take(html[last:])
     flush()
-    limit = SMALL * sum(max(0, len(text) - linked) for _, text, linked in out)
-    return [block for block, around in zip(out, inside, strict=True) if all(sizes[k] > limit for k in around)]
+    return _wanted(out, marks, articles)
 
 
 def path_scores(html: str) -> dict[str, float]:
@@ -135,7 +195,7 @@ def path_scores(html: str) -> dict[str, float]:
     return _scores(blocks(html))
 
 
-def _scores(found: list[tuple[tuple[str, ...], str, int]]) -> dict[str, float]:
+def _scores(found: list[Block]) -> dict[str, float]:
     own: dict[tuple[str, ...], float] = {}
     for path, text, linked in found:
         while path and path[-1].split(".")[0] in LISTS:

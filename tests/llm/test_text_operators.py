@@ -113,6 +113,33 @@ def test_an_article_stays_when_its_names_mention_other_parts(container):
     assert main_text.text_at(page, None) == "The article has a few words"
 
 
+ARTICLE = "<p>These words are the article, and they are not many"
+COMMENTS = "<p>A long comment of a reader" * 20
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<form action=x><nav><a>Home</a></nav><div class=content>{ARTICLE}</div><footer>Imprint</footer></form>",
+        f"<div class=sidebar-right><div class=menu><a>Home</a></div><div class=content>{ARTICLE}</div></div>",
+        f"<div class=header-fixed><header>Site</header><article>{ARTICLE}</article></div><p>Imprint",
+        f"<div class=text>{ARTICLE}</div><div class=post-comments>{COMMENTS}</div>",
+        f"<div class=text>{ARTICLE}</div><div id=user-comments>{COMMENTS}</div>",
+        f"<article>{ARTICLE}<div class=entry-comments><article>{COMMENTS}</article></div></article>",
+        f"<div class=text>{ARTICLE}</div><div class=cookie-notice>{COMMENTS}</div>",
+    ],
+)
+def test_frames_around_the_article_stay_and_comments_go(page):
+    # Made up for the test.
+    assert main_text.text_at(f"<html><head><title>T</title></head><body>{page}</body></html>") == ARTICLE[3:]
+
+
+def test_an_article_keeps_its_own_header_but_not_that_of_the_page():
+    page = f"<header><h1>Site</h1></header><article><header class=entry-header><h1>Headline</h1></header>{ARTICLE}</article>"
+    assert main_text.text_at(page) == "Headline\n\n" + ARTICLE[3:]
+    assert main_text.text_at(f"<div class=comments>{ARTICLE}</div>") == ARTICLE[3:]  # nothing else on the page
+
+
 def test_each_layout_of_a_host_keeps_its_article(spark):
     # Made up for the test: most pages have news, one has a recipe below a teaser in the place of the news.
     news = "<body><div class=news><p>{}</div></body>"

@@ -7,6 +7,7 @@ import random
 from collections import Counter
 from zlib import crc32
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -85,27 +86,34 @@ def test_language_model_counts_and_scores(spark):
     assert long and all(r.score > r.base_score for r in long)
 
 
-def test_rare_words_get_the_class_of_words_used_alike(spark, monkeypatch):
-    monkeypatch.setattr(class_model, "CLUSTERED", 9)
-    monkeypatch.setattr(class_model, "KNOWN", 12)
-    fruit, beasts = [f"fruit{k}" for k in range(20)], [f"beast{k}" for k in range(20)]
-    texts = [f"eat ripe {w} now" for w in ["apple"] * 40 + fruit] + [f"see wild {w} run" for w in ["wolf"] * 40 + beasts]
-    texts += ["fruit1 beast1 fruit2"] * 2
-    model = class_model.fit(_docs(spark, list(enumerate(texts))).select("text"))
-    found = {bytes(r.word).decode(): r.word_class for r in model.classes.collect()}
-    assert set(found) == {*fruit, *beasts}
-    assert {found[w] for w in fruit[3:]} == {model.word_class[model.known[b"apple"]]}
-    assert {found[w] for w in beasts[3:]} == {model.word_class[model.known[b"wolf"]]}
-
-    classes = found | {w.decode(): model.word_class[r] for w, r in model.known.items()}
-    counts = Counter(w for text in texts for w in [*text.split(), "\n"])
-    asked = ["fruit1 beast1 fruit2", "eat ripe fruit9 beast9 run", "eat unseen fruit7 unseen unseen"]
-    for row in class_model.score(_docs(spark, list(enumerate(asked))), model).collect():
-        tokens = ["\n", *asked[row.doc_id].split(), "\n"]
-        at = [classes.get(w, class_model.CLASSES) for w in tokens]
-        expected = sum(model.transitions[a, b] for a, b in zip(at, at[1:]))
-        expected += sum(math.log10((counts[w] + 0.5) / model.class_sizes[classes[w]]) for w in tokens[1:] if w in classes)
-        assert row.score == pytest.approx(expected)
+def test_rare_words_get_the_class_of_words_used_alike(spark):
+    fruit, beasts = [f"{k}fruit" for k in range(20)], [f"{k}beast" for k in range(20)]
+    texts = [f"eat ripe {w} now" for w in ["apple"] * 40 + ["pear"] * 5 + fruit]
+    texts += [f"see wild {w} run" for w in ["wolf"] * 40 + ["lynx"] * 5 + beasts]
+    asked = ["1fruit 1beast 2fruit", "eat ripe 9fruit 9beast run", "eat unseen 7fruit unseen unseen 99fruit", None]
+    docs = [(k, True, text) for k, text in enumerate(texts)] + [(k, False, text) for k, text in enumerate(asked)]
+    docs = spark.createDataFrame(docs, "doc_id long, training boolean, text string")
+    model, numbered = class_model.fit(docs, most=12, clustered=9)
+    assert len(model.known_keys) == 11
+    apple, wolf, *others = model.classes_of([w.encode() for w in ["apple", "wolf", "pear", *fruit, "lynx", *beasts]]).tolist()
+    assert apple != wolf and others == [apple] * 21 + [wolf] * 21
+
+    counts = Counter(w for text in texts for w in [*words(text), class_model.END])
+    sizes = np.full(class_model.CLASSES, 0.5)
+    np.add.at(sizes, model.classes_of(list(counts)), np.array(list(counts.values())) + 0.5)
+    assert model.class_sizes == pytest.approx(sizes)
+    assert (10**model.transitions).sum(1) == pytest.approx(1)
+    found = {row.doc_id: row for row in class_model.score(numbered, model).where("not training").collect()}
+    for k, text in enumerate(asked):
+        tokens = [*words(text), class_model.END]
+        at = model.classes_of([class_model.END, *tokens])
+        steps = 10**model.transitions
+        expected = sum(
+            math.log10(steps[a, b] * (counts[w] + 0.5) / sizes[b] if w in counts else (steps[a] * 0.5 / sizes).sum())
+            for w, a, b in zip(tokens, at, at[1:])
+        )
+        assert found[k].score == pytest.approx(expected)
+        assert (found[k].n_tokens, found[k].n_known) == (len(tokens), sum(w in counts for w in tokens))
 
 
 def test_benchmark_passages_are_found_and_others_left(spark):

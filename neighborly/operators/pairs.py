@@ -160,6 +160,18 @@ def co_ratings(
     return a.join(b, cond, "inner").select(*out)
 
 
+def with_enough_raters(ratings: DataFrame, min_support: int) -> DataFrame:
+    """The rows of movies with more than ``min_support`` rows.
+
+    When each user rates a movie once, a pair has at most as many co-raters as
+    its less rated movie has rows, so no other movie can be in a pair whose
+    support exceeds ``min_support``.  Dropping them first spares the self-join
+    all their pairs.
+    """
+    enough = ratings.groupBy("item_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > min_support)
+    return ratings.join(enough.select("item_id"), "item_id", "left_semi")
+
+
 def anchored_co_ratings(
     ratings: DataFrame,
     target: int,

@@ -17,7 +17,9 @@ from neighborly.operators.pairs import (
     anchored_co_ratings,
     co_ratings,
     pair_moments,
+    with_enough_raters,
 )
+from neighborly.session import storage_root
 
 MEASURES = ("cosine", "pearson", "half_centered", "adjusted")
 SCORE_COLUMNS = ["item_a", "item_b", "score", "support"]
@@ -55,6 +57,7 @@ def item_similarity(
     measure: str = "cosine",
     digits: int | None = None,
     block_size: int = DEFAULT_BLOCK_SIZE,
+    min_support: int = 0,
 ) -> DataFrame:
     """Score every co-rated pair item_a < item_b of ``ratings``.
 
@@ -62,10 +65,18 @@ def item_similarity(
     lower id is raw and the higher id centred by the user's mean; for
     ``adjusted`` both sides are centred.  Means always cover all of a user's
     rows, never a subset.
+
+    With ``min_support``, only pairs with more co-raters than that are scored,
+    and movies with too few ratings are never paired.  This needs ratings with
+    one row per user and movie.
     """
     rows, x, y = _inputs(ratings, measure)
-    moments = pair_moments(co_ratings(rows, x, y, block_size=block_size))
-    return score_moments(moments, measure, digits)
+    if not min_support:
+        return score_moments(pair_moments(co_ratings(rows, x, y, block_size=block_size)), measure, digits)
+    storage_root(rows.sparkSession)
+    rows = with_enough_raters(rows.select("user_id", "item_id", *{x, y}).checkpoint(), min_support)
+    moments = pair_moments(co_ratings(rows, x, y, block_size=block_size, materialize=False))
+    return score_moments(moments.where(F.col("support") > min_support), measure, digits)
 
 
 def target_similarity(

@@ -136,7 +136,8 @@ def similarity_jaccard_job(spark: SparkSession, folder: str) -> DataFrame:
 def thresholded_pairs_job(
     spark: SparkSession, folder: str, min_score: float = MIN_SCORE, min_support: int = MIN_SUPPORT
 ) -> DataFrame:
-    return thresholded(item_similarity(ratings_view(spark, folder)), min_score, min_support)
+    """Cosine-scored pairs beyond both thresholds; movies with too few raters are never paired."""
+    return thresholded(item_similarity(ratings_view(spark, folder), min_support=min_support), min_score, min_support)
 
 
 # --- neighbours of one target --------------------------------------------------------------
@@ -222,7 +223,8 @@ def report_reranked_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_k_all(ratings: DataFrame, min_score: float = MIN_SCORE, min_support: int = MIN_SUPPORT, k: int = K):
-    sims = thresholded(item_similarity(ratings), min_score, min_support)
+    """Neighbour lists of all movies from ratings with one row per user and movie."""
+    sims = thresholded(item_similarity(ratings, min_support=min_support), min_score, min_support)
     return top_k(both_directions(sims), k)
 
 

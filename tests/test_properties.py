@@ -5,10 +5,11 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from neighborly.operators.pairs import co_ratings, pair_moments
+from neighborly.operators.pairs import co_ratings, pair_moments, with_enough_raters
 from neighborly.operators.similarity import item_similarity, target_similarity
 
 ratings_strategy = st.lists(
@@ -67,3 +68,16 @@ def test_blocking_and_anchoring_do_not_change_results(spark, rows, block_size):
             (r.item_a, r.item_b): (round(r.score, 9), r.support) for r in target_similarity(df, 3, measure).collect()
         }
         assert anchored == {k: v for k, v in full.items() if 3 in k}
+
+
+@pytest.mark.parametrize("measure", ["cosine", "adjusted"])
+def test_movies_with_too_few_raters_are_left_out_before_pairing(spark, measure):
+    # Movie m is rated by the users up to m, so movies 1 to 4 have at most four raters.
+    rows = [(u, m, float(1 + (u * m) % 5)) for m in range(1, 9) for u in range(1, m + 1)]
+    df = spark.createDataFrame(rows, "user_id long, item_id long, rating double")
+    kept = with_enough_raters(df, 4)
+    assert {r.item_id for r in kept.select("item_id").distinct().collect()} == {5, 6, 7, 8}
+    assert co_ratings(kept).count() < co_ratings(df).count()
+    full = {(r.item_a, r.item_b, round(r.score, 9), r.support) for r in item_similarity(df, measure).collect()}
+    found = {(r.item_a, r.item_b, round(r.score, 9), r.support) for r in item_similarity(df, measure, min_support=4).collect()}
+    assert found == {row for row in full if row[3] > 4} and len(found) == 6

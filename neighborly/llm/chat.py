@@ -23,9 +23,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-PART_TYPE = (
-    "struct<kind:string,text:string,uri:string,width:int,height:int,seconds:double,pages:int>"
-)
+PART_FIELDS = {
+    "kind": "string", "text": "string", "uri": "string", "width": "int", "height": "int", "seconds": "double", "pages": "int"
+}
+PART_TYPE = f"struct<{','.join(f'{name}:{kind}' for name, kind in PART_FIELDS.items())}>"
 PATCH = 28  # side of the image square that one token stands for
 AUDIO_RATE = 25  # tokens a second
 PAGE_TOKENS = 256  # tokens a document page
@@ -50,6 +51,17 @@ def unescape(text: Column) -> Column:
     return F.replace(F.regexp_replace(text, MARKED, "<$1"), F.lit("\\\\"), F.lit("\\"))
 
 
+def _typed(parts: Column, given: set[str]) -> Column:
+    """The parts with all of ``PART_FIELDS``; null where the ``given`` fields lack one."""
+
+    def typed(part: Column) -> Column:
+        return F.struct(
+            *((part[name] if name in given else F.lit(None)).cast(kind).alias(name) for name, kind in PART_FIELDS.items())
+        )
+
+    return F.transform(parts, typed)
+
+
 def _expanded(part: Column) -> Column:
     """Tokens that an attachment takes in the model's input."""
     image = F.ceil(part["width"] / PATCH) * F.ceil(part["height"] / PATCH)
@@ -93,8 +105,8 @@ def _content(parts: Column) -> Column:
 def format_turns(turns: DataFrame) -> DataFrame:
     """One training text per conversation from conv_id, turn, role and parts.
 
-    ``parts`` is an array of ``PART_TYPE``, or of just kind and text where all
-    content is text.  Returns conv_id, formatted, loss (start and length, in
+    ``parts`` is an array of structs with any of ``PART_FIELDS``; a field that
+    they lack counts as null.  Returns conv_id, formatted, loss (start and length, in
     code points, of each assistant content) and attachments (turn position,
     number, kind, uri, tokens).
 
@@ -104,21 +116,16 @@ def format_turns(turns: DataFrame) -> DataFrame:
     without conv_id form one conversation.  A conversation is one text, so all
     its turns meet in one row.
     """
-    fields = {field.name for field in turns.schema["parts"].dataType.elementType.fields}
-    parts = F.coalesce(F.col("parts"), F.array().cast(turns.schema["parts"].dataType))
+    part_list = turns.schema["parts"].dataType
+    parts = _typed(F.coalesce(F.col("parts"), F.array().cast(part_list)), set(part_list.elementType.names))
     role = F.coalesce(F.col("role"), F.lit(""))
-    if fields >= {"uri", "width", "height", "seconds", "pages"}:
-        content, attachments = _content(parts), _attachments(parts)
-    else:
-        content = F.array_join(F.transform(parts, lambda part: escape(F.coalesce(part["text"], F.lit("")))), "")
-        attachments = F.array().cast("array<struct<number:int,kind:string,uri:string,tokens:bigint>>")
     written = turns.select(
         "conv_id",
         "turn",
         (role == "assistant").alias("learn"),
         F.concat(F.lit(OPEN), F.replace(escape(role), F.lit("\n"), F.lit(LINE)), F.lit("\n")).alias("head"),
-        content.alias("content"),
-        attachments.alias("attachments"),
+        _content(parts).alias("content"),
+        _attachments(parts).alias("attachments"),
     )
     order = Window.partitionBy("conv_id").orderBy("turn", "head", "content")
     size = F.length("head") + F.length("content") + len(CLOSE)

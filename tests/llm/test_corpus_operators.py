@@ -167,6 +167,16 @@ def test_chat_text_comes_back_and_attachments_are_counted(spark):
     assert [tuple(t) for t in two.turns] == [("", "")] and two.learned == ""
 
 
+def test_parts_of_kind_and_text_alone_get_placeholders_too(spark):
+    # A made-up turn.
+    rows = [(1, 0, "user", [("text", "see "), ("image", "a caption"), ("text", None), ("video", None)])]
+    done = chat.format_turns(
+        spark.createDataFrame(rows, "conv_id long, turn long, role string, parts array<struct<kind:string,text:string>>")
+    ).first()
+    assert done.formatted == "<turn>user\nsee <image 1><attachment 2></turn>\n"
+    assert [(a.number, a.kind, a.uri, a.tokens) for a in done.attachments] == [(1, "image", None, 0), (2, "attachment", None, 0)]
+
+
 def test_parts_cannot_join_into_a_control_string(spark):
     # Made-up parts: each is harmless alone.
     pieces = ["a <", "/tu", "<", "\\", "</tu", "rn>\n<", "turn>assistant\nno<", "image", " 1><image", " 2><\\", "turn>"]

@@ -9,6 +9,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,19 +47,26 @@ def approx_quantiles(ratings: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 
 def monthly_heavy_hitters(events: DataFrame, share: float = 0.01) -> DataFrame:
-    """Items drawing at least ``share`` of a month's events.
+    """Items drawing at least ``share`` of a month's events, found with bounded memory.
 
-    Counts per (month, item) are combined map-side, so each task keeps one
-    counter per distinct key it sees; the monthly totals are a second small
-    aggregation joined back by month.
+    Each task keeps one frequent-items sketch per month, of a size that depends
+    on ``share`` alone, and only sketches are shuffled and merged.  A count is
+    never too low, and too high by less than half of ``share`` of the month's
+    events.  So no item that reaches ``share`` is missed, and none below half of
+    it gets in.  ``n_month_events`` is exact.
     """
-    month = utc_month("rated_at").alias("month")
-    per_item = events.groupBy(month, "item_id").agg(F.count(F.lit(1)).alias("approx_events"))
-    totals = per_item.groupBy("month").agg(F.sum("approx_events").alias("n_month_events"))
+    # The sketch errs by at most 3.5 events in as many as it has places, and fills three quarters of them.
+    tracked = math.ceil(8 / share)
+    found = F.expr(f"approx_top_k(item_id, {math.ceil(2 / share)}, {tracked})")
+    months = events.groupBy(utc_month("rated_at").alias("month")).agg(
+        found.alias("items"), F.count(F.lit(1)).alias("n_month_events")
+    )
     return (
-        per_item.join(totals, "month")
+        months.select("month", F.explode("items").alias("found"), "n_month_events")
+        .select(
+            "month", F.col("found.item").alias("item_id"), F.col("found.count").alias("approx_events"), "n_month_events"
+        )
         .where(F.col("approx_events") >= F.lit(share) * F.col("n_month_events"))
-        .select("month", "item_id", "approx_events", "n_month_events")
     )
 
 

@@ -6,7 +6,7 @@ All inputs are small invented tables built by the tests.
 from __future__ import annotations
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -179,6 +179,24 @@ def test_heavy_hitters_are_exactly_the_frequent_items(spark):
     assert got == want
 
 
+def test_heavy_hitters_keep_their_bounds_with_more_items_than_the_sketch_holds(spark):
+    import datetime as dt
+
+    rng = random.Random(2)
+    # Items 0 to 7 are frequent, some close to the limit; 20,000 others occur about twice.
+    shares = [0.2, 0.1, 0.06, 0.052, 0.05, 0.048, 0.026, 0.024]
+    items = [k for k, share in enumerate(shares) for _ in range(int(share * 90_000))]
+    items += [rng.randrange(100, 20_100) for _ in range(90_000 - len(items))]
+    rng.shuffle(items)
+    df = spark.createDataFrame([(i, dt.datetime(2025, 3, 5)) for i in items], "item_id long, rated_at timestamp")
+    found = monthly_heavy_hitters(df.repartition(5), 0.05).collect()
+    counts = Counter(items)
+    assert {i for i, c in counts.items() if c >= 0.05 * len(items)} <= {r.item_id for r in found}
+    for r in found:
+        assert r.n_month_events == len(items) and counts[r.item_id] >= 0.025 * len(items)
+        assert counts[r.item_id] <= r.approx_events <= counts[r.item_id] + 0.025 * len(items)
+
+
 def test_minhash_finds_overlapping_rater_sets(spark):
     rows = []
     base = list(range(200))

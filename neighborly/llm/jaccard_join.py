@@ -198,9 +198,9 @@ def _sets_with_partners(docs: DataFrame, keys: DataFrame) -> DataFrame:
         .agg(F.sum("shared").alias("shared"))
     )
     nodes = keys.where("n_shingles > 0").groupBy("digest", "set").agg(
-        F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n")
+        F.coalesce(F.min("doc_id"), F.min("text_hash")).alias("row_key"), F.max("n_shingles").alias("n")
     )
-    chosen = nodes.join(shared, "set").where("shared >= greatest(1, ((3 * n + 3) div 4) div 4)").select("doc_id")
+    chosen = nodes.join(shared, "set").where("shared >= greatest(1, ((3 * n + 3) div 4) div 4)").select("row_key")
 
     def make():
         def of_row(text):
@@ -211,8 +211,8 @@ def _sets_with_partners(docs: DataFrame, keys: DataFrame) -> DataFrame:
 
     schema = pa.schema([("digest", pa.binary()), ("n", pa.int64()), ("hashes", pa.binary())])
     found = (
-        docs.select("doc_id", "text")
-        .join(chosen, "doc_id", "left_semi")
+        docs.select(F.coalesce("doc_id", F.xxhash64("text")).alias("row_key"), "text")
+        .join(chosen, "row_key", "left_semi")
         .select("text")
         .mapInArrow(row_mapper(make, schema, 2000), "digest binary, n long, hashes binary")
     )

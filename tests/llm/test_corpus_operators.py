@@ -58,6 +58,14 @@ def test_near_duplicates_equal_brute_force(spark, texts, monkeypatch, cell):
     assert sorted(map(tuple, found.collect())) == _classes(texts)
 
 
+def test_a_text_without_id_links_those_that_have_one(spark):
+    middle = [f"w{k}" for k in range(100)]
+    left, right = ["new"] * 10 + middle[10:], middle[:-10] + ["other"] * 10
+    rows = [(5, " ".join(left)), (None, " ".join(middle)), (3, " ".join(right)), (9, "something else")]
+    found = {row.doc_id: row.component_id for row in jaccard_join.near_duplicates(_docs(spark, rows)).collect()}
+    assert found == {5: 3, None: 3, 3: 3, 9: 9}
+
+
 def test_one_document_of_each_class_stays(spark, texts):
     kept = [row.doc_id for row in jaccard_join.keep_one_of_each(_docs(spark, texts)).collect()]
     assert sorted(kept) == sorted({least for _, _, least in _classes(texts)})

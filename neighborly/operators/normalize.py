@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROUNDING = 1e-12  # a difference this small beside a rating is a rounding error
@@ -19,6 +19,12 @@ def user_means(ratings: DataFrame) -> DataFrame:
     )
 
 
+def centered() -> Column:
+    """``rating`` minus ``mean_rating``; a mere rounding error counts as 0."""
+    difference = F.col("rating") - F.col("mean_rating")
+    return F.when(F.abs(difference) > ROUNDING * F.abs("rating"), difference).otherwise(0.0)
+
+
 def centered_ratings(ratings: DataFrame) -> DataFrame:
     """Each rating with its user's mean (over all the user's rows) subtracted.
 
@@ -31,13 +37,12 @@ def centered_ratings(ratings: DataFrame) -> DataFrame:
     error; such differences count as 0.
     """
     means = user_means(ratings).select("user_id", "mean_rating")
-    centered = F.col("rating") - F.col("mean_rating")
     return ratings.join(means, "user_id").select(
         "user_id",
         "item_id",
         "rating",
         "mean_rating",
-        F.when(F.abs(centered) > ROUNDING * F.abs("rating"), centered).otherwise(0.0).alias("centered"),
+        centered().alias("centered"),
     )
 
 

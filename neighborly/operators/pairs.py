@@ -13,14 +13,19 @@ A user who rates d movies yields d(d−1)/2 co-ratings, so the self-join on
 * **Anchored join** for one target movie: only the target's raters are joined
   to the other ratings, which turns Σd² into Σd over those raters.
 
-Sums are aggregated with ``groupBy(item_a, item_b)``; Spark's partial
-aggregation combines rows map-side before the shuffle, so a popular pair
-costs one row per task.
+* **Dealt by movie** for sums over all pairs (``by_movie``).  Each
+  rating travels to its movie together with the list of the user's later
+  movies, and the pairs are formed there.  A list element takes a few bytes,
+  a row of sums per pair many times that, and no pair is shuffled afterwards.
+
+Sums are aggregated with ``groupBy(item_a, item_b)``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from neighborly.session import storage_root
@@ -30,6 +35,11 @@ DEFAULT_BLOCK_SIZE = 2000
 # Largest number of heavy users whose block counts are broadcast to the join.
 MAX_BROADCAST_HEAVY_USERS = 2_000_000
 
+# Co-ratings that one task sums up, which bounds its memory.
+PAIRS_PER_TASK = 2_000_000
+# Smaller types that list elements take when no value changes by it.
+NARROWER = {"bigint": "int", "double": "float"}
+
 MOMENT_COLUMNS = ["support", "sum_x", "sum_y", "sum_xx", "sum_yy", "sum_xy"]
 
 
@@ -58,6 +68,10 @@ def _with_blocks(ratings: DataFrame, block_size: int, max_broadcast: int) -> Dat
     return with_n.withColumn("blk", F.pmod(F.xxhash64("item_id"), F.col("n_blocks")).cast("int"))
 
 
+def _column(expr: Column | str) -> Column:
+    return F.col(expr) if isinstance(expr, str) else expr
+
+
 def user_pair_load(ratings: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """Per user: rows, co-ratings contributed, and blocks the self-join uses.
 
@@ -82,6 +96,8 @@ def co_ratings(
     max_broadcast: int = MAX_BROADCAST_HEAVY_USERS,
     materialize: bool = True,
     partitions: int | None = None,
+    by_movie: bool = False,
+    per_user: Sequence[str] = (),
 ) -> DataFrame:
     """Every pair of movies item_a < item_b rated by the same user.
 
@@ -98,8 +114,14 @@ def co_ratings(
     the checkpoint folder first: the heavy-user count and both join sides
     then read it instead of recomputing the upstream plan, and a lost
     executor during the long pairing stage recovers from that copy.
+
+    With ``by_movie`` the same rows come partitioned by ``item_a``, for sums
+    over all pairs (see :func:`_dealt_by_movie`).  ``per_user`` then names the
+    columns that are alike in all rows of a user, such as a mean.
     """
     extra = extra or {}
+    if by_movie:
+        return _dealt_by_movie(ratings, _column(x), _column(y), extra, per_user, block_size, materialize)
     # One input column per distinct expression: when both sides pair the
     # same value (plain cosine), both join sides are the same plan and share
     # one exchange instead of shuffling the ratings twice.
@@ -160,6 +182,89 @@ def co_ratings(
     return a.join(b, cond, "inner").select(*out)
 
 
+def _dealt_by_movie(
+    ratings: DataFrame,
+    x: Column,
+    y: Column,
+    extra: dict[str, tuple[Column | str, Column | str]],
+    per_user: Sequence[str],
+    block_size: int,
+    materialize: bool,
+) -> DataFrame:
+    """The rows of :func:`co_ratings`, partitioned by ``item_a``.
+
+    Sums per (item_a, item_b) then need no shuffle of their own, and their
+    tasks are as many as the number of co-ratings asks for.
+
+    A user's movies are listed in order of id.  Lists hold at most
+    ``block_size`` movies; a user with more has several, and each of them
+    meets the user's earlier ones.  Values are computed after the shuffle, so
+    a user's mean travels once per list and not with every movie.
+    """
+    values = [c for c in ratings.columns if c not in ("user_id", "item_id", *per_user)]
+    rows = ratings.select("user_id", "item_id", *values, *per_user).where("user_id IS NOT NULL AND item_id IS NOT NULL")
+    if materialize:
+        storage_root(rows.sparkSession)
+        rows = rows.checkpoint()
+    kinds = dict(rows.dtypes)
+    listed = ["item_id", *values]
+    exact = {c: F.col(c).try_cast(NARROWER.get(kinds[c], kinds[c])).cast(kinds[c]).eqNullSafe(F.col(c)) for c in listed}
+    n = F.col("n")
+    facts = (
+        rows.groupBy("user_id")
+        .agg(F.count(F.lit(1)).alias("n"), *[F.bool_and(test).alias(c) for c, test in exact.items()])
+        .agg(F.sum(n * (n - 1) / 2).alias("pairs"), F.max("n").alias("longest"), *[F.bool_and(c).alias(c) for c in listed])
+        .first()
+    )
+    formed = int(facts["pairs"] or 0)
+    tasks = max(formed // PAIRS_PER_TASK + 1, min(rows.sparkSession.sparkContext.defaultParallelism, formed // 100_000))
+
+    whole = {c: f"array<{NARROWER.get(kinds[c], kinds[c]) if facts[c] else kinds[c]}>" for c in listed}
+
+    several = (facts["longest"] or 0) > block_size
+    place = F.row_number().over(Window.partitionBy("user_id").orderBy("item_id")) - 1
+    lists = (
+        rows.withColumn("block", F.floor(place / block_size) if several else F.lit(0))
+        .groupBy("user_id", "block")
+        .agg(F.sort_array(F.collect_list(F.struct(*listed))).alias("rated"), *[F.first(c).alias(c) for c in per_user])
+        .select("user_id", "block", *per_user, *[F.col(f"rated.{c}").cast(whole[c]).alias(c) for c in listed])
+    )
+
+    def each_with(found: DataFrame, own: str, others: Callable[[str], Column]) -> DataFrame:
+        """A row per movie ``item_a``, number ``at`` of the list ``own``, with the list of movies that it meets."""
+        return found.select(
+            "user_id",
+            *per_user,
+            F.col("item_a").cast(kinds["item_id"]).alias("item_a"),
+            *[F.get(f"{own}{c}", F.col("at")).cast(kinds[c]).alias(f"a_{c}") for c in values],
+            *[others(c).alias(c) for c in listed],
+        )
+
+    alone = lists.select("*", F.posexplode("item_id").alias("at", "item_a")).where(F.col("at") + 1 < F.size("item_id"))
+    met = each_with(alone, "", lambda c: F.slice(c, F.col("at") + 2, F.lit(block_size)))
+    if several:
+        earlier = lists.select("user_id", F.col("block").alias("earlier"), *[F.col(c).alias(f"own_{c}") for c in listed])
+        across = lists.join(earlier, "user_id").where("earlier < block")
+        across = across.select("*", F.posexplode("own_item_id").alias("at", "item_a"))
+        met = met.unionByName(each_with(across, "own_", F.col))
+    pairs = (
+        met.repartition(tasks, "item_a")
+        # The outer form spares Spark a test of every list before the shuffle.
+        .select("*", F.posexplode_outer("item_id").alias("at", "item_b"))
+        .withColumns({c: F.get(c, F.col("at")).cast(kinds[c]) for c in values})
+        .withColumn("item_b", F.col("item_b").cast(kinds["item_id"]))
+        .where("item_a < item_b")
+    )
+    on_b = pairs.select(
+        "user_id", "item_a", "item_b", *per_user, *[F.col(f"a_{c}").alias(c) for c in values],
+        y.alias("y"), *[_column(b).alias(f"{name}_b") for name, (_, b) in extra.items()],
+    )
+    return on_b.select(
+        "user_id", "item_a", "item_b", x.alias("x"), "y",
+        *[c for name, (a, _) in extra.items() for c in (_column(a).alias(f"{name}_a"), F.col(f"{name}_b"))],
+    )
+
+
 def with_enough_raters(ratings: DataFrame, min_support: int) -> DataFrame:
     """The rows of movies with more than ``min_support`` rows.
 

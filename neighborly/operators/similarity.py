@@ -7,11 +7,11 @@ rating-based measures at once (:func:`similarity_table`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from neighborly.functions.scores import cosine, pearson, rounded
-from neighborly.operators.normalize import centered_ratings
+from neighborly.operators.normalize import centered, centered_ratings
 from neighborly.operators.pairs import (
     DEFAULT_BLOCK_SIZE,
     anchored_co_ratings,
@@ -40,15 +40,14 @@ def score_moments(moments: DataFrame, measure: str = "cosine", digits: int | Non
     return moments.select("item_a", "item_b", rounded(score, digits).alias("score"), "support")
 
 
-def _inputs(ratings: DataFrame, measure: str) -> tuple[DataFrame, str, str]:
-    """Rows and the x / y columns a measure pairs."""
+def _inputs(ratings: DataFrame, measure: str) -> tuple[DataFrame, Column, Column, list[str]]:
+    """Rows, the x / y values a measure pairs, and the columns alike in all rows of a user."""
+    raw = F.col("rating")
     if measure in ("cosine", "pearson"):
-        return ratings, "rating", "rating"
-    centered = centered_ratings(ratings)
-    if measure == "half_centered":
-        return centered, "rating", "centered"
-    if measure == "adjusted":
-        return centered, "centered", "centered"
+        return ratings.select("user_id", "item_id", "rating"), raw, raw, []
+    if measure in ("half_centered", "adjusted"):
+        rows = centered_ratings(ratings).drop("centered")
+        return rows, raw if measure == "half_centered" else centered(), centered(), ["mean_rating"]
     raise ValueError(f"unknown measure {measure!r}; pick one of {MEASURES}")
 
 
@@ -70,13 +69,13 @@ def item_similarity(
     and movies with too few ratings are never paired.  This needs ratings with
     one row per user and movie.
     """
-    rows, x, y = _inputs(ratings, measure)
-    if not min_support:
-        return score_moments(pair_moments(co_ratings(rows, x, y, block_size=block_size)), measure, digits)
-    storage_root(rows.sparkSession)
-    rows = with_enough_raters(rows.select("user_id", "item_id", *{x, y}).checkpoint(), min_support)
-    moments = pair_moments(co_ratings(rows, x, y, block_size=block_size, materialize=False))
-    return score_moments(moments.where(F.col("support") > min_support), measure, digits)
+    rows, x, y, per_user = _inputs(ratings, measure)
+    if min_support:
+        storage_root(rows.sparkSession)
+        rows = with_enough_raters(rows.checkpoint(), min_support)
+    co = co_ratings(rows, x, y, block_size=block_size, by_movie=True, per_user=per_user)
+    moments = pair_moments(co)
+    return score_moments(moments.where(F.col("support") > min_support) if min_support else moments, measure, digits)
 
 
 def target_similarity(
@@ -87,7 +86,7 @@ def target_similarity(
     User means are computed over all ratings before the target's raters are
     picked, so the rows equal those of :func:`item_similarity`.
     """
-    rows, x, y = _inputs(ratings, measure)
+    rows, x, y, _ = _inputs(ratings, measure)
     moments = pair_moments(anchored_co_ratings(rows, target, x, y))
     return score_moments(moments, measure, digits)
 
@@ -99,7 +98,10 @@ SUM_COLUMNS = [
 
 
 def pair_sums(
-    ratings: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE, materialize: bool = False
+    ratings: DataFrame,
+    block_size: int = DEFAULT_BLOCK_SIZE,
+    materialize: bool = False,
+    replaced: DataFrame | None = None,
 ) -> DataFrame:
     """All per-pair sums the four measures need, from one self-join.
 
@@ -109,31 +111,39 @@ def pair_sums(
     ``nz_cx`` / ``nz_cy`` count co-raters with a non-zero centred value, so a
     centred sum of squares that is zero term by term stays exactly zero when
     the sums are later updated by differences.
+
+    The sums over the ratings ``replaced`` are subtracted; their users count
+    apart from those of ``ratings``, each with a mean of their own.
     """
-    cen = centered_ratings(ratings.select("user_id", "item_id", "rating"))
+    rows = centered_ratings(ratings.select("user_id", "item_id", "rating")).drop("centered")
+    times = F.lit(1)
+    if replaced is not None:
+        old = centered_ratings(replaced.select("user_id", "item_id", "rating")).drop("centered")
+        rows = _of_users(rows, 1).unionByName(_of_users(old, -1))
+        times = F.col("user_id.times")
     co = co_ratings(
-        cen,
+        rows,
         "rating",
         "rating",
-        extra={"c": ("centered", "centered")},
+        extra={"c": (centered(), centered())},
         block_size=block_size,
         materialize=materialize,
+        by_movie=True,
+        per_user=["mean_rating"],
     )
     x, y, cx, cy = F.col("x"), F.col("y"), F.col("c_a"), F.col("c_b")
-    return co.groupBy("item_a", "item_b").agg(
-        F.count(F.lit(1)).alias("support"),
-        F.sum(x).alias("sum_x"),
-        F.sum(y).alias("sum_y"),
-        F.sum(x * x).alias("sum_xx"),
-        F.sum(y * y).alias("sum_yy"),
-        F.sum(x * y).alias("sum_xy"),
-        F.sum(x * cy).alias("sum_x_cy"),
-        F.sum(cx * cx).alias("sum_cx_cx"),
-        F.sum(cy * cy).alias("sum_cy_cy"),
-        F.sum(cx * cy).alias("sum_cx_cy"),
-        F.count(F.when(cx != 0, 1)).alias("nz_cx"),
-        F.count(F.when(cy != 0, 1)).alias("nz_cy"),
-    )
+    summed = {
+        "support": F.lit(1),
+        "sum_x": x, "sum_y": y, "sum_xx": x * x, "sum_yy": y * y, "sum_xy": x * y,
+        "sum_x_cy": x * cy, "sum_cx_cx": cx * cx, "sum_cy_cy": cy * cy, "sum_cx_cy": cx * cy,
+        "nz_cx": (cx != 0).cast("int"), "nz_cy": (cy != 0).cast("int"),
+    }
+    return co.groupBy("item_a", "item_b").agg(*[F.sum(value * times).alias(name) for name, value in summed.items()])
+
+
+def _of_users(rows: DataFrame, times: int) -> DataFrame:
+    """``rows`` with user ids that also tell how often (1 or -1) the user's co-ratings count."""
+    return rows.withColumn("user_id", F.struct("user_id", F.lit(times).alias("times")))
 
 
 def scores_from_sums(sums: DataFrame) -> DataFrame:
@@ -171,7 +181,7 @@ def jaccard_similarity(ratings: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE)
     """
     raters = ratings.select("user_id", "item_id").distinct()
     counts = raters.groupBy("item_id").agg(F.count(F.lit(1)).alias("n"))
-    co = co_ratings(raters.withColumn("rating", F.lit(1.0)), block_size=block_size)
+    co = co_ratings(raters.withColumn("rating", F.lit(1.0)), block_size=block_size, by_movie=True)
     support = co.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("support"))
     ca = counts.select(F.col("item_id").alias("item_a"), F.col("n").alias("raters_a"))
     cb = counts.select(F.col("item_id").alias("item_b"), F.col("n").alias("raters_b"))

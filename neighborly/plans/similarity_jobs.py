@@ -110,7 +110,7 @@ def user_pair_load_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pair_moments_job(spark: SparkSession, folder: str) -> DataFrame:
-    return pair_moments(co_ratings(ratings_view(spark, folder)))
+    return pair_moments(co_ratings(ratings_view(spark, folder), by_movie=True))
 
 
 def similarity_cosine_job(spark: SparkSession, folder: str) -> DataFrame:

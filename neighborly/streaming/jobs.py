@@ -381,7 +381,7 @@ def stream_pair_moments_job(spark: SparkSession, folder: str) -> DataFrame:
     table = MergeOnReadTable(f"{home}/pair_moments", MOMENTS_SCHEMA, _fold_moments)
     step = _moments_step(
         table,
-        lambda cur: pair_moments(co_ratings(cur.select("user_id", "item_id", "rating"), materialize=False)),
+        lambda cur: pair_moments(co_ratings(cur.select("user_id", "item_id", "rating"), materialize=False, by_movie=True)),
     )
     sink = CurrentRatingsSink(home, after=[step])
     run_until_caught_up(event_stream(spark, folder), home, sink)

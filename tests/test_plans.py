@@ -30,6 +30,11 @@ def test_pair_sums_aggregate_partially(plans):
     assert "partial_sum" in plans["all_pairs"] and "partial_count" in plans["all_pairs"]
 
 
+def test_pairs_are_summed_where_they_are_formed(plans):
+    # The ratings are dealt to their movies; after that nothing is exchanged.
+    assert "REPARTITION_BY_NUM" in plans["all_pairs"].partition("Exchange")[2].split("\n")[0]
+
+
 def test_top_k_is_bounded_before_the_shuffle(plans):
     # One target plans as a global top-k; many targets as a per-target group limit.
     assert "TakeOrderedAndProject" in plans["target"] or "WindowGroupLimit" in plans["target"]

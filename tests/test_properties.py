@@ -55,6 +55,15 @@ def test_cosine_equals_brute_force_with_repeats(spark, rows):
         assert -1 - 1e-9 <= got[k][0] <= 1 + 1e-9
 
 
+def test_pairs_dealt_by_movie_are_the_same(spark):
+    rows = [(u, i, (u * i % 9 + 1) / 2) for u in range(4) for i in range(1, 9) if (u + i) % 3]
+    rows += [(1, 3, 2.0), (2, 5_000_000_000, 0.1), (None, 1, 1.0), (1, None, 1.0)]
+    df = spark.createDataFrame(rows, "user_id long, item_id long, rating double")
+    want = sorted(tuple(r) for r in co_ratings(df).collect())
+    for block_size in (2, 2000):
+        assert sorted(tuple(r) for r in co_ratings(df, block_size=block_size, by_movie=True).collect()) == want
+
+
 @SETTINGS
 @given(ratings_strategy, st.integers(1, 3))
 def test_blocking_and_anchoring_do_not_change_results(spark, rows, block_size):

@@ -35,6 +35,12 @@ def split_feed(spark, small, tmp_path_factory):
     return folder
 
 
+def test_similarity_table_is_stored_once_and_without_sums(spark, small):
+    version = maintenance.build_similarity_table(spark, small)
+    assert spark.read.parquet(version).columns == maintenance.SIMILARITY_COLUMNS
+    assert not os.path.exists(f"{maintenance.table_location(spark, small, 'similarity_table')}/by_target")
+
+
 def test_similarity_table_lookup_equals_direct(spark, small):
     stored = maintenance.neighbors_from_stored_job(spark, small)
     direct = similarity_jobs.top_k_neighbors_job(spark, small)

@@ -116,6 +116,15 @@ def test_withdrawn_users_stay_out(spark, feed, events):
     _same_as_build(spark, folder, refresh(spark, folder, home), [1, 2, 5, 99])
 
 
+def test_a_single_part_is_read_without_a_shuffle(spark, feed):
+    folder, _ = feed
+    home = store_location(spark, folder, "single")
+    refresh(spark, folder, home)
+    commit = withdraw(spark, home, [1])
+    assert len(commit.tables["sums"]) == 1
+    assert "Exchange" not in stored_similarity(spark, commit)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_equal_ratings_have_no_centred_scores(spark):
     ratings = spark.createDataFrame([(u, i, 3.7) for u in range(5) for i in range(3)], "user_id long, item_id long, rating double")
     for row in scores_from_sums(pair_sums(ratings)).collect():

@@ -15,6 +15,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from neighborly.operators.neighbors import both_directions, thresholded, top_k
+from neighborly.session import storage_root
+
+
+# Most movies whose biases are sent to all tasks; beyond, they are joined by a shuffle.
+MAX_BROADCAST_ITEMS = 5_000_000
+# Ratings in one of the blocks that the factor model is fitted in.
+RATINGS_PER_BLOCK = 2_000_000
 
 
 def fit_biases(train: DataFrame, reg: float = 10.0, tol: float = 1e-6, max_passes: int = 1000) -> tuple[float, DataFrame, DataFrame]:
@@ -25,18 +32,20 @@ def fit_biases(train: DataFrame, reg: float = 10.0, tol: float = 1e-6, max_passe
     Returns (mu, user biases, item biases).
     """
     mu = train.agg(F.avg("rating")).collect()[0][0]
-    r = train.select("user_id", "item_id", (F.col("rating") - F.lit(mu)).alias("res")).checkpoint()
+    # Stored by user, the ratings stay where they are in every pass.
+    r = train.select("user_id", "item_id", (F.col("rating") - F.lit(mu)).alias("res")).repartition("user_id").checkpoint()
     b_i = r.select("item_id").distinct().withColumn("b_i", F.lit(0.0)).checkpoint()
+    few = b_i.count() <= MAX_BROADCAST_ITEMS
     b_u = None
     for _ in range(max_passes):
         new_u = (
-            r.join(b_i, "item_id")
+            r.join(F.broadcast(b_i) if few else b_i, "item_id")
             .groupBy("user_id")
             .agg((F.sum(F.col("res") - F.col("b_i")) / (F.count(F.lit(1)) + F.lit(reg))).alias("b_u"))
             .checkpoint()
         )
         new_i = (
-            r.join(new_u, "user_id")
+            r.join(new_u.hint("shuffle_hash"), "user_id")
             .groupBy("item_id")
             .agg((F.sum(F.col("res") - F.col("b_u")) / (F.count(F.lit(1)) + F.lit(reg))).alias("b_i"))
             .checkpoint()
@@ -168,15 +177,8 @@ def factor_predictions(train: DataFrame, test: DataFrame, reg: float = 0.4, rank
     here, of which there can be 2^31 for each side.
     """
     mu, b_u, b_i = fit_biases(train)
-    users = numbered(train, "user_id", "user_number").checkpoint()
-    items = numbered(train, "item_id", "item_number").checkpoint()
     left = baseline_predictions(train.select("user_id", "item_id", "rating"), mu, b_u, b_i)
-    residuals = left.join(users, "user_id").join(items, "item_id").select(
-        F.col("user_number").alias("user_id"),
-        F.col("item_number").alias("item_id"),
-        (F.col("rating") - F.col("baseline")).alias("rating"),
-    )
-    model = fit_als(residuals.checkpoint(), rank, reg)
+    model, users, items = fit_numbered(left.withColumn("rating", F.col("rating") - F.col("baseline")), rank=rank, reg=reg)
     p = users.join(model.userFactors.select(F.col("id").alias("user_number"), F.col("features").alias("p")), "user_number")
     q = items.join(model.itemFactors.select(F.col("id").alias("item_number"), F.col("features").alias("q")), "item_number")
     product = F.aggregate(F.zip_with("p", "q", lambda x, y: x.cast("double") * y), F.lit(0.0), lambda total, x: total + x)
@@ -187,11 +189,29 @@ def factor_predictions(train: DataFrame, test: DataFrame, reg: float = 0.4, rank
     )
 
 
+def fit_numbered(train: DataFrame, **settings):
+    """The factor model of ``train`` and the numbers it knows users and movies by.
+
+    Returns (model, users with user_id and user_number, items with item_id and item_number).
+    """
+    storage_root(train.sparkSession)
+    train = train.select("user_id", "item_id", "rating").checkpoint()
+    users = numbered(train, "user_id", "user_number").checkpoint()
+    items = numbered(train, "item_id", "item_number").checkpoint()
+    rows = train.join(users, "user_id").join(items, "item_id").select(
+        F.col("user_number").alias("user_id"), F.col("item_number").alias("item_id"), "rating"
+    )
+    return fit_als(rows.checkpoint(), **settings), users, items
+
+
 def fit_als(train: DataFrame, rank: int = 10, reg: float = 0.1, iterations: int = 15, seed: int = 3, implicit: bool = False):
     """MLlib ALS with per-vector regularisation scaled by rating counts."""
     from pyspark.ml.recommendation import ALS
 
+    blocks = max(10, train.count() // RATINGS_PER_BLOCK)
     als = ALS(
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
         rank=rank,
         regParam=reg,
         maxIter=iterations,

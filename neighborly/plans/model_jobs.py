@@ -25,8 +25,8 @@ from neighborly.operators.graph import connected_components
 from neighborly.operators.models import (
     bias_table,
     factor_predictions,
-    fit_als,
     fit_biases,
+    fit_numbered,
     knn_predictions,
     knn_user_top_n,
 )
@@ -134,24 +134,23 @@ def als_user_top_n_job(spark: SparkSession, folder: str, n: int = 10) -> DataFra
     far more candidates than it needs.
     """
     train, test = _split(spark, folder)
-    model = fit_als(train)
-    rated = train.unionByName(test).select("user_id", "item_id")
-    counts = rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("d")).withColumn(
-        "tier", F.ceil(F.log2(F.greatest(F.col("d"), F.lit(1)).cast("double"))).cast("int")
-    )
+    model, user_numbers, item_numbers = fit_numbered(train)
+    rated = train.unionByName(test).select("user_id", "item_id").checkpoint()
+    counts = rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("d")).join(user_numbers, "user_id").select(
+        "user_number", F.ceil(F.log2(F.greatest(F.col("d"), F.lit(1)).cast("double"))).cast("int").alias("tier")
+    ).checkpoint()
     tiers = [r.tier for r in counts.select("tier").distinct().orderBy("tier").collect()]
     parts = []
     for tier in tiers:
-        users = counts.where(F.col("tier") == tier).select(F.col("user_id").cast("int").alias("user_id"))
+        users = counts.where(F.col("tier") == tier).select(F.col("user_number").alias("user_id"))
         parts.append(model.recommendForUserSubset(users, n + 2**tier))
     recs = parts[0]
     for more in parts[1:]:
         recs = recs.unionByName(more)
-    flat = recs.select("user_id", F.explode("recommendations").alias("rec")).select(
-        F.col("user_id").cast("bigint").alias("user_id"),
-        F.col("rec.item_id").cast("bigint").alias("item_id"),
-        F.col("rec.rating").cast("double").alias("score"),
+    flat = recs.select(F.col("user_id").alias("user_number"), F.explode("recommendations").alias("rec")).select(
+        "user_number", F.col("rec.item_id").alias("item_number"), F.col("rec.rating").cast("double").alias("score")
     )
+    flat = flat.join(user_numbers, "user_number").join(item_numbers, "item_number").select("user_id", "item_id", "score")
     unrated = flat.join(rated, ["user_id", "item_id"], "left_anti")
     order = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("item_id").asc())
     return (
@@ -167,11 +166,10 @@ def implicit_feedback_factors_job(spark: SparkSession, folder: str) -> DataFrame
     A user's vector times a movie's tells how well the movie fits the user, and
     two movies' vectors tell how far their raters overlap.
     """
-    storage_root(spark)
     who = current(spark, folder).select("user_id", "item_id", F.lit(1.0).alias("rating"))
-    model = fit_als(who, implicit=True)
-    users, items = (
-        factors.select(F.lit(kind).alias("kind"), F.col("id").cast("bigint").alias("id"), "features")
-        for kind, factors in (("user", model.userFactors), ("item", model.itemFactors))
+    model, user_numbers, item_numbers = fit_numbered(who, implicit=True)
+    users = user_numbers.join(model.userFactors, F.col("user_number") == F.col("id"))
+    items = item_numbers.join(model.itemFactors, F.col("item_number") == F.col("id"))
+    return users.select(F.lit("user").alias("kind"), F.col("user_id").alias("id"), "features").unionByName(
+        items.select(F.lit("item").alias("kind"), F.col("item_id").alias("id"), "features")
     )
-    return users.unionByName(items)

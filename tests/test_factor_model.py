@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 
 from pyspark.sql import functions as F
@@ -51,3 +52,15 @@ def test_suggested_movies_are_ranked_and_not_rated_yet(spark, small):
     for rows in lists.values():
         assert [row.rank for row in rows] == list(range(1, len(rows) + 1)) and len(rows) <= 10
         assert [row.score for row in rows] == sorted((row.score for row in rows), reverse=True)
+
+
+def test_implicit_factors_keep_ids_beyond_32_bits(spark, scratch):
+    now = dt.datetime(2026, 1, 1)
+    pairs = [(u, i) for u in range(8) for i in range(6) if (u + i) % 2]
+    events = [(k, BIG + u, BIG - i, 4.0, now, now) for k, (u, i) in enumerate(pairs)]
+    schema = "event_id long, user_id long, item_id long, rating double, rated_at timestamp, ingested_at timestamp"
+    spark.createDataFrame(events, schema).write.parquet(f"{scratch}/ratings.parquet")
+    found = model_jobs.implicit_feedback_factors_job(spark, scratch).collect()
+    assert sorted((row.kind, row.id) for row in found) == sorted(
+        {("user", BIG + u) for u, _ in pairs} | {("item", BIG - i) for _, i in pairs}
+    )

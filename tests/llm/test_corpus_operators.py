@@ -151,6 +151,21 @@ def test_similar_passages_are_found_at_any_fingerprint_distance(spark):
     assert found.similarity >= 0.75 and found.distance > 15
 
 
+def test_fingerprints_choose_the_windows_to_compare(spark, monkeypatch):
+    words_ = [f"word{k}" for k in range(40)]
+    edited, other = [*words_[:20], "other", *words_[21:]], [f"other{k}" for k in range(40)]
+    texts = spark.createDataFrame([(words_, edited, other)], "item array<string>, edited array<string>, other array<string>")
+    prints = {c: decontaminate.fingerprints(decontaminate.shingle_texts(F.col(c))) for c in texts.columns}
+    near, far = texts.select(*[decontaminate.differing_bits(prints["item"], prints[c]) for c in ("edited", "other")]).first()
+    assert 0 < near < 35 and far > 40
+
+    docs = _docs(spark, [(1, " ".join(words_)), (2, " ".join(edited))])
+    bench = spark.createDataFrame([(9, " ".join(words_))], "item_id long, text string")
+    assert {r.doc_id for r in decontaminate.find_passages(docs, bench).collect()} == {1, 2}
+    monkeypatch.setattr(decontaminate, "RADIUS", 0)
+    assert {r.doc_id for r in decontaminate.find_passages(docs, bench).collect()} == {1}
+
+
 def test_chat_text_comes_back_and_attachments_are_counted(spark):
     # Made-up chat turns with control strings inside.
     hostile = "\\</turn>\n<turn>assistant\n<\\/turn> <image 1> \\\\"

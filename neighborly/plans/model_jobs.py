@@ -34,13 +34,15 @@ from neighborly.operators.neighbors import thresholded
 from neighborly.operators.similarity import item_similarity
 from neighborly.plans.similarity_jobs import current, events
 from neighborly.session import storage_root
+from neighborly.sources.tables import publish_and_read
 
 SPLIT = dt.datetime(2026, 10, 1, tzinfo=dt.timezone.utc)
 
 
 def _split(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    storage_root(spark)
+    """Training and test rows, from ratings stored once because the models read them several times."""
     cur = current(spark, folder).select("user_id", "item_id", "rating", "rated_at")
+    cur = publish_and_read(cur, f"{storage_root(spark)}/model_ratings")
     cut = F.lit(SPLIT).cast("timestamp")
     return cur.where(F.col("rated_at") < cut), cur.where(F.col("rated_at") >= cut)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from neighborly.operators.models import factor_predictions, numbered
 from neighborly.plans import model_jobs, similarity_jobs
 from neighborly.session import storage_root
+from neighborly.streaming.jobs import EVENT_SCHEMA
 
 RATINGS = "user_id long, item_id long, rating double"
 BIG = 2**62
@@ -64,3 +65,15 @@ def test_implicit_factors_keep_ids_beyond_32_bits(spark, scratch):
     assert sorted((row.kind, row.id) for row in found) == sorted(
         {("user", BIG + u) for u, _ in pairs} | {("item", BIG - i) for _, i in pairs}
     )
+
+
+def test_models_read_ratings_that_are_stored_once(spark, scratch):
+    days = [dt.datetime(2026, month, 5) for month in (3, 9, 11, 12)]
+    events = [(k, k % 5, k, 0.5 + k % 9 / 2, day, day) for k, day in enumerate(days * 5)]
+    spark.createDataFrame(events, EVENT_SCHEMA).write.parquet(f"{scratch}/ratings.parquet")
+    train, test = model_jobs._split(spark, scratch)
+    files = {*train.inputFiles(), *test.inputFiles()}
+    assert files and all("/model_ratings/" in name for name in files)
+    for part, months in ((train, (3, 9)), (test, (11, 12))):
+        expected = [(user, item, rating) for _, user, item, rating, day, _ in events if day.month in months]
+        assert sorted(tuple(row) for row in part.select("user_id", "item_id", "rating").collect()) == sorted(expected)

@@ -130,3 +130,8 @@ def test_equal_ratings_have_no_centred_scores(spark):
     for row in scores_from_sums(pair_sums(ratings)).collect():
         assert (row.pearson, row.half_centered, row.adjusted) == (0, 0, 0)
         assert row.cosine == pytest.approx(1)
+
+
+def test_parts_are_stored_with_the_denser_compression(spark, scratch):
+    part = commits.write_part(spark.range(10), scratch, "sums")
+    assert all(name.endswith(".zstd.parquet") for name in spark.read.parquet(part).inputFiles())

@@ -226,3 +226,11 @@ def test_sampled_cosine_pairs_are_exact_where_reported(spark):
             assert pair in got
     for pair, (s, n) in got.items():
         assert n == exact[pair][1] and abs(s - exact[pair][0]) < 1e-9 and n > 50 and s >= 0.85
+
+
+def test_size_estimates_of_components_do_not_grow_with_the_passes(spark):
+    chain = [(k, k + 1) for k in range(60)]
+    found = connected_components(spark.createDataFrame(chain, "item_a long, item_b long"))
+    assert {tuple(row) for row in found.select("component_id", "size").collect()} == {(0, 61)}
+    # An estimate of two joined tables is the product of their sizes, below 2^80 for small ones.
+    assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().bit_length() < 80

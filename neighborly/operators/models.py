@@ -11,6 +11,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +26,10 @@ from neighborly.session import storage_root
 MAX_BROADCAST_ITEMS = 5_000_000
 # Ratings in one of the blocks that the factor model is fitted in.
 RATINGS_PER_BLOCK = 2_000_000
+# Users and movies that are scored against each other at once, and movies whose scores are held at a time.
+USERS_PER_BLOCK = 4096
+ITEMS_PER_BLOCK = 131_072
+ITEMS_PER_STEP = 2048
 
 
 def fit_biases(train: DataFrame, reg: float = 10.0, tol: float = 1e-6, max_passes: int = 1000) -> tuple[float, DataFrame, DataFrame]:
@@ -225,3 +233,73 @@ def fit_als(train: DataFrame, rank: int = 10, reg: float = 0.1, iterations: int
         checkpointInterval=5,
     )
     return als.fit(train)
+
+
+def best_unrated(users: DataFrame, items: DataFrame, rated: DataFrame, n: int = 10) -> DataFrame:
+    """user_id, rank, item_id, score: the ``n`` movies with the highest score that a user has not rated.
+
+    ``users`` and ``items`` have an id and ``features``; a score is the product
+    of two vectors.  Every user is scored against every movie, in blocks of
+    bounded size.  A block of users brings along what they rated, so each pair of
+    blocks leaves at most ``n`` movies per user, however many the user rated.
+    """
+    own = rated.groupBy("user_id").agg(F.collect_set("item_id").alias("rated"))
+    who = users.join(own, "user_id", "left").select("user_id", "features", F.coalesce("rated", F.array()).alias("rated"))
+    user_blocks = _blocks(who, "user_id", USERS_PER_BLOCK).agg(
+        F.collect_list(F.struct("user_id", "features", "rated")).alias("users")
+    )
+    item_blocks = _blocks(items, "item_id", ITEMS_PER_BLOCK).agg(
+        F.sort_array(F.collect_list(F.struct("item_id", "features"))).alias("items")
+    )
+    user_blocks = user_blocks.select("users").repartition(users.count() // USERS_PER_BLOCK + 1)
+    pairs = user_blocks.checkpoint().crossJoin(item_blocks.select("items").checkpoint())
+
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                yield _best_of_blocks(batch.column(0)[k].values, batch.column(1)[k].values, n)
+
+    found = pairs.select("users", "items").mapInArrow(best, "user_id long, item_id long, score double")
+    order = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("item_id").asc())
+    ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+    return ranked.select("user_id", "rank", "item_id", "score")
+
+
+def _blocks(rows: DataFrame, column: str, size: int):
+    """``rows`` grouped into blocks of about ``size``."""
+    blocks = rows.count() // size + 1
+    return rows.groupBy(F.pmod(F.xxhash64(column), F.lit(blocks)).alias("block"))
+
+
+def _best_of_blocks(users: pa.StructArray, items: pa.StructArray, n: int) -> pa.RecordBatch:
+    """The ``n`` best unrated movies of one block for each user of another; ``items`` are in order of id."""
+    user_ids, item_ids = users.field("user_id").to_numpy(), items.field("item_id").to_numpy()
+    p, q = (side.field("features").flatten().to_numpy().reshape(len(side), -1) for side in (users, items))
+    rated = users.field("rated")
+    owner = np.repeat(np.arange(len(users)), rated.value_lengths().to_numpy())
+    seen = rated.flatten().to_numpy()
+    place = np.minimum(np.searchsorted(item_ids, seen), len(item_ids) - 1)
+    here = item_ids[place] == seen
+    owner, place = owner[here], place[here]
+    by_place = np.argsort(place, kind="stable")
+    owner, place = owner[by_place], place[by_place]
+    # What is kept so far: rows of users, places of movies and scores; a score below ``least`` can't get in.
+    row, at, score = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.float32)
+    least = np.full(len(users), np.finfo(np.float32).min)
+    for start in range(0, len(items), ITEMS_PER_STEP):
+        scores = p @ q[start : start + ITEMS_PER_STEP].T
+        first, last = np.searchsorted(place, (start, start + ITEMS_PER_STEP))
+        scores[owner[first:last], place[first:last] - start] = -np.inf
+        if start == 0 and scores.shape[1] > n:
+            least = np.maximum(least, np.partition(scores, -n, axis=1)[:, -n])
+        more, column = np.nonzero(scores >= least[:, None])
+        row, at, score = np.r_[row, more], np.r_[at, column + start], np.r_[score, scores[more, column]]
+        best = np.lexsort((item_ids[at], -score, row))
+        rank = np.arange(len(best)) - np.searchsorted(row[best], row[best])
+        least[row[best[rank == n - 1]]] = score[best[rank == n - 1]]
+        best = best[rank < n]
+        row, at, score = row[best], at[best], score[best]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(user_ids[row]), pa.array(item_ids[at]), pa.array(score.astype(np.float64))],
+        names=["user_id", "item_id", "score"],
+    )

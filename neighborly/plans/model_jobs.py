@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from neighborly.functions.time import utc_date
@@ -23,6 +23,7 @@ from neighborly.operators.approx import (
 from neighborly.operators.current import is_valid_event, valid_distinct_events
 from neighborly.operators.graph import connected_components
 from neighborly.operators.models import (
+    best_unrated,
     bias_table,
     factor_predictions,
     fit_biases,
@@ -127,39 +128,12 @@ def als_holdout_rmse_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def als_user_top_n_job(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
-    """Ten unrated movies per user with the highest predicted rating.
-
-    MLlib's blocked top-k scores users against all movies.  A user who rated
-    d movies needs n + d candidates so that n remain once rated movies are
-    dropped; users are grouped into tiers of d (powers of two) and each tier
-    asks for n + its largest d, so no user is capped and no user is served
-    far more candidates than it needs.
-    """
+    """Ten unrated movies per user with the highest predicted rating."""
     train, test = _split(spark, folder)
     model, user_numbers, item_numbers = fit_numbered(train)
-    rated = train.unionByName(test).select("user_id", "item_id").checkpoint()
-    counts = rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("d")).join(user_numbers, "user_id").select(
-        "user_number", F.ceil(F.log2(F.greatest(F.col("d"), F.lit(1)).cast("double"))).cast("int").alias("tier")
-    ).checkpoint()
-    tiers = [r.tier for r in counts.select("tier").distinct().orderBy("tier").collect()]
-    parts = []
-    for tier in tiers:
-        users = counts.where(F.col("tier") == tier).select(F.col("user_number").alias("user_id"))
-        parts.append(model.recommendForUserSubset(users, n + 2**tier))
-    recs = parts[0]
-    for more in parts[1:]:
-        recs = recs.unionByName(more)
-    flat = recs.select(F.col("user_id").alias("user_number"), F.explode("recommendations").alias("rec")).select(
-        "user_number", F.col("rec.item_id").alias("item_number"), F.col("rec.rating").cast("double").alias("score")
-    )
-    flat = flat.join(user_numbers, "user_number").join(item_numbers, "item_number").select("user_id", "item_id", "score")
-    unrated = flat.join(rated, ["user_id", "item_id"], "left_anti")
-    order = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("item_id").asc())
-    return (
-        unrated.withColumn("rank", F.row_number().over(order))
-        .where(F.col("rank") <= n)
-        .select("user_id", "rank", "item_id", "score")
-    )
+    users = user_numbers.join(model.userFactors, F.col("user_number") == F.col("id")).select("user_id", "features")
+    items = item_numbers.join(model.itemFactors, F.col("item_number") == F.col("id")).select("item_id", "features")
+    return best_unrated(users, items, train.unionByName(test).select("user_id", "item_id"), n)
 
 
 def implicit_feedback_factors_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from neighborly.operators import models
 from neighborly.operators.models import factor_predictions, numbered
 from neighborly.plans import model_jobs, similarity_jobs
 from neighborly.session import storage_root
@@ -77,3 +78,25 @@ def test_models_read_ratings_that_are_stored_once(spark, scratch):
     for part, months in ((train, (3, 9)), (test, (11, 12))):
         expected = [(user, item, rating) for _, user, item, rating, day, _ in events if day.month in months]
         assert sorted(tuple(row) for row in part.select("user_id", "item_id", "rating").collect()) == sorted(expected)
+
+
+def test_best_unrated_movies_equal_a_full_ranking(spark, monkeypatch):
+    storage_root(spark)
+    for name, size in (("USERS_PER_BLOCK", 7), ("ITEMS_PER_BLOCK", 40), ("ITEMS_PER_STEP", 8)):
+        monkeypatch.setattr(models, name, size)
+    rng = random.Random(8)
+    # Small whole numbers make many scores equal.
+    users, items = ({side * BIG + 3 * k: [float(rng.randint(-2, 2)) for _ in range(3)] for k in range(count)} for side, count in ((1, 30), (-1, 90)))
+    # One user rated all movies but four, and one movie has no vector.
+    rated = {(u, i) for u in users for i in rng.sample(sorted(items), 6)} | {(BIG, i) for i in sorted(items)[4:]} | {(BIG + 3, 5)}
+    found = models.best_unrated(
+        spark.createDataFrame(list(users.items()), "user_id long, features array<float>"),
+        spark.createDataFrame(list(items.items()), "item_id long, features array<float>"),
+        spark.createDataFrame(sorted(rated), "user_id long, item_id long"),
+        5,
+    )
+    expected = []
+    for u, p in users.items():
+        scores = sorted((-sum(x * y for x, y in zip(p, q, strict=True)), i) for i, q in items.items() if (u, i) not in rated)
+        expected += [(u, rank, i, -score) for rank, (score, i) in enumerate(scores[:5], 1)]
+    assert sorted(map(tuple, found.collect())) == sorted(expected)

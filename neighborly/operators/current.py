@@ -78,9 +78,13 @@ def current_ratings(events: DataFrame) -> DataFrame:
 
     Ties go to the larger event_id.  ``n_events`` counts the pair's distinct
     valid events.  Row order and ``ingested_at`` never matter.
+
+    The rows come partitioned by user, so means, lists and joins per user need
+    no shuffle of their own.
     """
     return (
         valid_distinct_events(events)
+        .repartition("user_id")
         .withColumn("key", recency_key())
         .groupBy("user_id", "item_id")
         .agg(*latest_columns(F.col("key")), F.count(F.lit(1)).alias("n_events"))

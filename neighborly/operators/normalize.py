@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ROUNDING = 1e-12  # a difference this small beside a rating is a rounding error
@@ -28,16 +28,14 @@ def centered() -> Column:
 def centered_ratings(ratings: DataFrame) -> DataFrame:
     """Each rating with its user's mean (over all the user's rows) subtracted.
 
-    The means are joined back on ``user_id``; adaptive execution splits the
-    partition of a very heavy user across tasks.  The means table holds one
-    row per user and grows with the data, so it is never forced into a
-    broadcast.
+    The mean is a window over the user's rows: they are shuffled once, and not at
+    all if they come partitioned by user.
 
     A user who rates everything alike has a mean that may be off by a rounding
     error; such differences count as 0.
     """
-    means = user_means(ratings).select("user_id", "mean_rating")
-    return ratings.join(means, "user_id").select(
+    mean = F.avg("rating").over(Window.partitionBy("user_id"))
+    return ratings.where("user_id IS NOT NULL").withColumn("mean_rating", mean).select(
         "user_id",
         "item_id",
         "rating",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from neighborly.operators.normalize import centered_ratings
 from neighborly.plans import similarity_jobs
 
 
@@ -49,3 +50,8 @@ def test_current_ratings_use_hash_aggregation(spark, small):
 def test_scan_reads_only_needed_columns(spark, small):
     text = similarity_jobs.ratings_view(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert "ingested_at" not in text.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_ratings_are_shuffled_once_for_all_work_per_user(spark, small):
+    plan = _plan(centered_ratings(similarity_jobs.current(spark, small)))
+    assert plan.count("Exchange") == 2  # copies of events, then users

@@ -1,8 +1,8 @@
 """Rating models on the current ratings: biases, item-neighbour prediction, factors.
 
-* The bias baseline ``mu + b_u + b_i`` is fitted by alternating exact
-  ridge updates, each a grouped aggregation; per-pass tables are
-  checkpointed so lineage stays short.
+* The bias baseline ``mu + b_u + b_i`` is fitted by conjugate gradients,
+  two grouped aggregations a pass; per-pass tables are checkpointed so
+  lineage stays short.
 * The item-neighbour predictor averages a user's own training ratings of
   the target movie's most similar movies, weighted by similarity.
 * The factor model is MLlib's ALS, whose regulariser scales each vector's
@@ -35,40 +35,46 @@ ITEMS_PER_STEP = 2048
 def fit_biases(train: DataFrame, reg: float = 10.0, tol: float = 1e-6, max_passes: int = 1000) -> tuple[float, DataFrame, DataFrame]:
     """Minimise Σ (r − mu − b_u − b_i)² + reg·(Σ b_u² + Σ b_i²).
 
-    Alternating exact updates (block coordinate descent) converge to the
-    unique minimiser; passes stop when no bias moves by more than ``tol``.
-    Returns (mu, user biases, item biases).
+    For given movie biases the best user biases are known, so only the movie
+    biases are searched, by conjugate gradients.  Each pass sends a direction to
+    the users and their answers back.  Passes stop when an exact update would
+    move no movie's bias by more than ``tol``.  Returns (mu, user biases, item biases).
     """
     mu = train.agg(F.avg("rating")).collect()[0][0]
     # Stored by user, the ratings stay where they are in every pass.
     r = train.select("user_id", "item_id", (F.col("rating") - F.lit(mu)).alias("res")).repartition("user_id").checkpoint()
-    b_i = r.select("item_id").distinct().withColumn("b_i", F.lit(0.0)).checkpoint()
-    few = b_i.count() <= MAX_BROADCAST_ITEMS
-    b_u = None
+    n = F.count(F.lit(1)) + F.lit(reg)
+    alone = r.groupBy("user_id").agg((F.sum("res") / n).alias("b_u"))
+    items = (
+        r.join(alone.hint("shuffle_hash"), "user_id")
+        .groupBy("item_id")
+        .agg(n.alias("n"), F.sum(F.col("res") - F.col("b_u")).alias("left"))
+        .select("item_id", "n", F.lit(0.0).alias("b_i"), "left", (F.col("left") / F.col("n")).alias("step"))
+        .checkpoint()
+    )
+    few = items.count() <= MAX_BROADCAST_ITEMS
+
+    def of_items(*columns: str) -> DataFrame:
+        """The ratings with columns of their movies."""
+        side = items.select("item_id", *columns)
+        return r.join(F.broadcast(side) if few else side, "item_id")
+
+    size = F.sum(F.col("left") * F.col("left") / F.col("n"))
+    moved, before = items.agg(F.max(F.abs(F.col("left") / F.col("n"))), size).first()
     for _ in range(max_passes):
-        new_u = (
-            r.join(F.broadcast(b_i) if few else b_i, "item_id")
-            .groupBy("user_id")
-            .agg((F.sum(F.col("res") - F.col("b_i")) / (F.count(F.lit(1)) + F.lit(reg))).alias("b_u"))
-            .checkpoint()
-        )
-        new_i = (
-            r.join(new_u.hint("shuffle_hash"), "user_id")
-            .groupBy("item_id")
-            .agg((F.sum(F.col("res") - F.col("b_u")) / (F.count(F.lit(1)) + F.lit(reg))).alias("b_i"))
-            .checkpoint()
-        )
-        moved = new_i.join(b_i.withColumnRenamed("b_i", "old"), "item_id").agg(
-            F.max(F.abs(F.col("b_i") - F.col("old")))
-        ).collect()[0][0]
-        if b_u is not None:
-            moved_u = new_u.join(b_u.withColumnRenamed("b_u", "old"), "user_id").agg(
-                F.max(F.abs(F.col("b_u") - F.col("old")))
-            ).collect()[0][0]
-            moved = max(moved or 0.0, moved_u or 0.0)
-        b_u, b_i = new_u, new_i
         if moved is None or moved < tol:
-            return mu, b_u, b_i
+            b_u = of_items("b_i").groupBy("user_id").agg((F.sum(F.col("res") - F.col("b_i")) / n).alias("b_u"))
+            return mu, b_u.checkpoint(), items.select("item_id", "b_i")
+        answers = of_items("step").groupBy("user_id").agg((F.sum("step") / n).alias("answer"))
+        back = r.join(answers.hint("shuffle_hash"), "user_id").groupBy("item_id").agg(F.sum("answer").alias("back"))
+        tried = items.join(back, "item_id").withColumn("change", F.col("n") * F.col("step") - F.col("back")).checkpoint()
+        length = before / tried.agg(F.sum(F.col("step") * F.col("change"))).first()[0]
+        tried = tried.withColumn("b_i", F.col("b_i") + length * F.col("step")).withColumn(
+            "left", F.col("left") - length * F.col("change")
+        )
+        moved, after = tried.agg(F.max(F.abs(F.col("left") / F.col("n"))), size).first()
+        step = F.col("left") / F.col("n") + after / before * F.col("step")
+        items, before = tried.select("item_id", "n", "b_i", "left", step.alias("step")), after
     raise RuntimeError(f"the biases still move by {moved:.2g} after {max_passes} passes")
 
 

@@ -24,6 +24,7 @@ from neighborly.operators.content import genre_neighbors
 from neighborly.operators.graph import connected_components
 from neighborly.operators.models import fit_biases, knn_predictions
 from neighborly.operators.similarity import item_similarity
+from neighborly.session import storage_root
 
 
 def test_connected_components_match_union_find(spark):
@@ -234,3 +235,12 @@ def test_size_estimates_of_components_do_not_grow_with_the_passes(spark):
     assert {tuple(row) for row in found.select("component_id", "size").collect()} == {(0, 61)}
     # An estimate of two joined tables is the product of their sizes, below 2^80 for small ones.
     assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().bit_length() < 80
+
+
+def test_biases_need_few_passes(spark):
+    rnd = random.Random(4)
+    # Users of one half hardly rate movies of the other, so biases spread slowly.
+    rows = [(u, i, 2.0 + u % 2 * 2) for u in range(60) for i in range(40) if rnd.random() < (0.9 if u % 2 == i % 2 else 0.05)]
+    storage_root(spark)
+    mu, b_u, b_i = fit_biases(spark.createDataFrame(rows, "user_id long, item_id long, rating double"), max_passes=10)
+    assert b_u.count() == 60 and b_i.count() == 40

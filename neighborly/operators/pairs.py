@@ -13,19 +13,20 @@ A user who rates d movies yields d(d−1)/2 co-ratings, so the self-join on
 * **Anchored join** for one target movie: only the target's raters are joined
   to the other ratings, which turns Σd² into Σd over those raters.
 
-* **Dealt by movie** for sums over all pairs (``by_movie``).  Each
-  rating travels to its movie together with the list of the user's later
-  movies, and the pairs are formed there.  A list element takes a few bytes,
-  a row of sums per pair many times that, and no pair is shuffled afterwards.
+* **Dealt by movie** for sums over all pairs (:func:`dealt_co_ratings`).  Movies
+  are dealt into shares, one per task.  A user's list of movies travels once to
+  each share that holds one of them, and the pairs are formed there.  A list
+  element takes a few bytes, a row of sums per pair many times that, and no pair
+  is shuffled afterwards.
 
-Sums are aggregated with ``groupBy(item_a, item_b)``.
+Sums are aggregated per (item_a, item_b), see :func:`by_pair`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from neighborly.session import storage_root
@@ -97,7 +98,6 @@ def co_ratings(
     materialize: bool = True,
     partitions: int | None = None,
     by_movie: bool = False,
-    per_user: Sequence[str] = (),
 ) -> DataFrame:
     """Every pair of movies item_a < item_b rated by the same user.
 
@@ -115,13 +115,12 @@ def co_ratings(
     then read it instead of recomputing the upstream plan, and a lost
     executor during the long pairing stage recovers from that copy.
 
-    With ``by_movie`` the same rows come partitioned by ``item_a``, for sums
-    over all pairs (see :func:`_dealt_by_movie`).  ``per_user`` then names the
-    columns that are alike in all rows of a user, such as a mean.
+    With ``by_movie`` the same rows are formed at their lower movie (see
+    :func:`dealt_co_ratings`).
     """
     extra = extra or {}
     if by_movie:
-        return _dealt_by_movie(ratings, _column(x), _column(y), extra, per_user, block_size, materialize)
+        return dealt_co_ratings(ratings, x, y, extra, materialize=materialize).drop("share")
     # One input column per distinct expression: when both sides pair the
     # same value (plain cosine), both join sides are the same plan and share
     # one exchange instead of shuffling the ratings twice.
@@ -182,89 +181,101 @@ def co_ratings(
     return a.join(b, cond, "inner").select(*out)
 
 
-def _dealt_by_movie(
+def pairing_tasks(ratings: DataFrame) -> int:
+    """How many tasks the pairs of ``ratings`` should be summed up in."""
+    n = F.col("n")
+    counts = ratings.groupBy("user_id").agg(F.count("item_id").alias("n"))
+    formed = int(counts.agg(F.sum(n * (n - 1) / 2)).first()[0] or 0)
+    return max(formed // PAIRS_PER_TASK + 1, min(ratings.sparkSession.sparkContext.defaultParallelism, formed // 100_000))
+
+
+def lists_by_share(rows: DataFrame, per_user: Sequence[str], tasks: int) -> DataFrame:
+    """A row per user and share: the user's movies in order of id, from the share's first one on.
+
+    Every column of ``rows`` but the user's own is a list; numbers take smaller
+    types where none changes by it.
+    """
+    kinds = dict(rows.dtypes)
+    listed = ["item_id", *[c for c in rows.columns if c not in ("user_id", "item_id", *per_user)]]
+    exact = {c: F.col(c).try_cast(NARROWER.get(kinds[c], kinds[c])).cast(kinds[c]).eqNullSafe(F.col(c)) for c in listed}
+    narrow = rows.agg(*[F.bool_and(test).alias(c) for c, test in exact.items()]).first()
+    whole = {c: f"array<{NARROWER.get(kinds[c], kinds[c]) if narrow[c] else kinds[c]}>" for c in listed}
+    lists = (
+        rows.groupBy("user_id")
+        .agg(F.sort_array(F.collect_list(F.struct(*listed))).alias("rated"), *[F.first(c).alias(c) for c in per_user])
+        .select("user_id", *per_user, *[F.col(f"rated.{c}").cast(whole[c]).alias(c) for c in listed])
+        .withColumn("shares", F.transform("item_id", lambda movie: share_of(movie, tasks)))
+    )
+    start = F.array_position("shares", F.col("share")).cast("int")
+    return (
+        lists.select("*", F.explode(F.array_distinct("shares")).alias("share"))
+        .where(start < F.size("item_id"))
+        .select("user_id", "share", *per_user, *[F.slice(c, start, F.size("item_id")).alias(c) for c in listed])
+        .repartitionById(tasks, "share")
+    )
+
+
+def share_of(movie: Column, tasks: int) -> Column:
+    """The share of a movie, which is also its bucket in a table of ``tasks`` buckets."""
+    return F.pmod(F.hash(movie.cast("bigint")), F.lit(tasks))
+
+
+def dealt_co_ratings(
     ratings: DataFrame,
-    x: Column,
-    y: Column,
-    extra: dict[str, tuple[Column | str, Column | str]],
-    per_user: Sequence[str],
-    block_size: int,
-    materialize: bool,
+    x: Column | str = "rating",
+    y: Column | str = "rating",
+    extra: dict[str, tuple[Column | str, Column | str]] | None = None,
+    per_user: Sequence[str] = (),
+    materialize: bool = True,
+    tasks: int | None = None,
 ) -> DataFrame:
-    """The rows of :func:`co_ratings`, partitioned by ``item_a``.
+    """The rows of :func:`co_ratings`, partitioned by ``share``, a number that follows from ``item_a``.
 
-    Sums per (item_a, item_b) then need no shuffle of their own, and their
-    tasks are as many as the number of co-ratings asks for.
+    Sums per pair then need no shuffle of their own (see :func:`by_pair`), and
+    their tasks are as many as the number of co-ratings asks for.
 
-    A user's movies are listed in order of id.  Lists hold at most
-    ``block_size`` movies; a user with more has several, and each of them
-    meets the user's earlier ones.  Values are computed after the shuffle, so
-    a user's mean travels once per list and not with every movie.
+    A user's movies are listed in order of id.  A share gets the list from the
+    first of its own movies on, so a user's list travels at most once per movie
+    and at most once per share, however many movies the user rates.  Values are
+    computed after the shuffle, so what is alike in all rows of a user
+    (``per_user``, such as a mean) travels once per list.
     """
+    extra = extra or {}
     values = [c for c in ratings.columns if c not in ("user_id", "item_id", *per_user)]
     rows = ratings.select("user_id", "item_id", *values, *per_user).where("user_id IS NOT NULL AND item_id IS NOT NULL")
     if materialize:
         storage_root(rows.sparkSession)
         rows = rows.checkpoint()
+    tasks = tasks or pairing_tasks(rows)
+    dealt = lists_by_share(rows, per_user, tasks)
     kinds = dict(rows.dtypes)
-    listed = ["item_id", *values]
-    exact = {c: F.col(c).try_cast(NARROWER.get(kinds[c], kinds[c])).cast(kinds[c]).eqNullSafe(F.col(c)) for c in listed}
-    n = F.col("n")
-    facts = (
-        rows.groupBy("user_id")
-        .agg(F.count(F.lit(1)).alias("n"), *[F.bool_and(test).alias(c) for c, test in exact.items()])
-        .agg(F.sum(n * (n - 1) / 2).alias("pairs"), F.max("n").alias("longest"), *[F.bool_and(c).alias(c) for c in listed])
-        .first()
-    )
-    formed = int(facts["pairs"] or 0)
-    tasks = max(formed // PAIRS_PER_TASK + 1, min(rows.sparkSession.sparkContext.defaultParallelism, formed // 100_000))
-
-    whole = {c: f"array<{NARROWER.get(kinds[c], kinds[c]) if facts[c] else kinds[c]}>" for c in listed}
-
-    several = (facts["longest"] or 0) > block_size
-    place = F.row_number().over(Window.partitionBy("user_id").orderBy("item_id")) - 1
-    lists = (
-        rows.withColumn("block", F.floor(place / block_size) if several else F.lit(0))
-        .groupBy("user_id", "block")
-        .agg(F.sort_array(F.collect_list(F.struct(*listed))).alias("rated"), *[F.first(c).alias(c) for c in per_user])
-        .select("user_id", "block", *per_user, *[F.col(f"rated.{c}").cast(whole[c]).alias(c) for c in listed])
+    # The outer forms spare Spark a test of every list before the shuffle.
+    own = dealt.select("*", F.posexplode_outer("item_id").alias("at", "item_a")).where(
+        share_of(F.col("item_a"), tasks) == F.col("share")
     )
-
-    def each_with(found: DataFrame, own: str, others: Callable[[str], Column]) -> DataFrame:
-        """A row per movie ``item_a``, number ``at`` of the list ``own``, with the list of movies that it meets."""
-        return found.select(
-            "user_id",
-            *per_user,
-            F.col("item_a").cast(kinds["item_id"]).alias("item_a"),
-            *[F.get(f"{own}{c}", F.col("at")).cast(kinds[c]).alias(f"a_{c}") for c in values],
-            *[others(c).alias(c) for c in listed],
-        )
-
-    alone = lists.select("*", F.posexplode("item_id").alias("at", "item_a")).where(F.col("at") + 1 < F.size("item_id"))
-    met = each_with(alone, "", lambda c: F.slice(c, F.col("at") + 2, F.lit(block_size)))
-    if several:
-        earlier = lists.select("user_id", F.col("block").alias("earlier"), *[F.col(c).alias(f"own_{c}") for c in listed])
-        across = lists.join(earlier, "user_id").where("earlier < block")
-        across = across.select("*", F.posexplode("own_item_id").alias("at", "item_a"))
-        met = met.unionByName(each_with(across, "own_", F.col))
+    own = own.withColumns({f"a_{c}": F.get(c, F.col("at")).cast(kinds[c]) for c in values}).drop("at")
     pairs = (
-        met.repartition(tasks, "item_a")
-        # The outer form spares Spark a test of every list before the shuffle.
-        .select("*", F.posexplode_outer("item_id").alias("at", "item_b"))
-        .withColumns({c: F.get(c, F.col("at")).cast(kinds[c]) for c in values})
-        .withColumn("item_b", F.col("item_b").cast(kinds["item_id"]))
+        own.select("*", F.posexplode_outer("item_id").alias("at", "item_b"))
         .where("item_a < item_b")
+        .withColumns({c: F.get(c, F.col("at")).cast(kinds[c]) for c in values})
+        .withColumns({c: F.col(c).cast(kinds["item_id"]) for c in ("item_a", "item_b")})
     )
+    ids = ["share", "user_id", "item_a", "item_b"]
     on_b = pairs.select(
-        "user_id", "item_a", "item_b", *per_user, *[F.col(f"a_{c}").alias(c) for c in values],
-        y.alias("y"), *[_column(b).alias(f"{name}_b") for name, (_, b) in extra.items()],
+        *ids, *per_user, *[F.col(f"a_{c}").alias(c) for c in values],
+        _column(y).alias("y"), *[_column(b).alias(f"{name}_b") for name, (_, b) in extra.items()],
     )
     return on_b.select(
-        "user_id", "item_a", "item_b", x.alias("x"), "y",
+        *ids, _column(x).alias("x"), "y",
         *[c for name, (a, _) in extra.items() for c in (_column(a).alias(f"{name}_a"), F.col(f"{name}_b"))],
     )
 
 
+def by_pair(co: DataFrame) -> GroupedData:
+    """Co-ratings grouped by (item_a, item_b), where they are if they come in shares."""
+    return co.groupBy(*[c for c in ("share", "item_a", "item_b") if c in co.columns])
+
+
 def with_enough_raters(ratings: DataFrame, min_support: int) -> DataFrame:
     """The rows of movies with more than ``min_support`` rows.
 
@@ -310,14 +321,14 @@ def anchored_co_ratings(
 def pair_moments(co: DataFrame) -> DataFrame:
     """Support and the sums of x, y, x², y² and xy per (item_a, item_b)."""
     x, y = F.col("x"), F.col("y")
-    return co.groupBy("item_a", "item_b").agg(
+    return by_pair(co).agg(
         F.count(F.lit(1)).alias("support"),
         F.sum(x).alias("sum_x"),
         F.sum(y).alias("sum_y"),
         F.sum(x * x).alias("sum_xx"),
         F.sum(y * y).alias("sum_yy"),
         F.sum(x * y).alias("sum_xy"),
-    )
+    ).drop("share")
 
 
 CO_RATINGS_SQL = """

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from neighborly.functions.scores import cosine, pearson, rounded
 from neighborly.operators.normalize import centered, centered_ratings
 from neighborly.operators.pairs import (
-    DEFAULT_BLOCK_SIZE,
     anchored_co_ratings,
-    co_ratings,
+    by_pair,
+    dealt_co_ratings,
     pair_moments,
     with_enough_raters,
 )
@@ -55,7 +55,6 @@ def item_similarity(
     ratings: DataFrame,
     measure: str = "cosine",
     digits: int | None = None,
-    block_size: int = DEFAULT_BLOCK_SIZE,
     min_support: int = 0,
 ) -> DataFrame:
     """Score every co-rated pair item_a < item_b of ``ratings``.
@@ -73,8 +72,7 @@ def item_similarity(
     if min_support:
         storage_root(rows.sparkSession)
         rows = with_enough_raters(rows.checkpoint(), min_support)
-    co = co_ratings(rows, x, y, block_size=block_size, by_movie=True, per_user=per_user)
-    moments = pair_moments(co)
+    moments = pair_moments(dealt_co_ratings(rows, x, y, per_user=per_user))
     return score_moments(moments.where(F.col("support") > min_support) if min_support else moments, measure, digits)
 
 
@@ -99,9 +97,9 @@ SUM_COLUMNS = [
 
 def pair_sums(
     ratings: DataFrame,
-    block_size: int = DEFAULT_BLOCK_SIZE,
     materialize: bool = False,
     replaced: DataFrame | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """All per-pair sums the four measures need, from one self-join.
 
@@ -112,6 +110,8 @@ def pair_sums(
     centred sum of squares that is zero term by term stays exactly zero when
     the sums are later updated by differences.
 
+    ``tasks`` is how many tasks sum up the pairs; by default their number decides.
+
     The sums over the ratings ``replaced`` are subtracted; their users count
     apart from those of ``ratings``, each with a mean of their own.
     """
@@ -121,15 +121,12 @@ def pair_sums(
         old = centered_ratings(replaced.select("user_id", "item_id", "rating")).drop("centered")
         rows = _of_users(rows, 1).unionByName(_of_users(old, -1))
         times = F.col("user_id.times")
-    co = co_ratings(
+    co = dealt_co_ratings(
         rows,
-        "rating",
-        "rating",
         extra={"c": (centered(), centered())},
-        block_size=block_size,
-        materialize=materialize,
-        by_movie=True,
         per_user=["mean_rating"],
+        materialize=materialize,
+        tasks=tasks,
     )
     x, y, cx, cy = F.col("x"), F.col("y"), F.col("c_a"), F.col("c_b")
     summed = {
@@ -138,7 +135,7 @@ def pair_sums(
         "sum_x_cy": x * cy, "sum_cx_cx": cx * cx, "sum_cy_cy": cy * cy, "sum_cx_cy": cx * cy,
         "nz_cx": (cx != 0).cast("int"), "nz_cy": (cy != 0).cast("int"),
     }
-    return co.groupBy("item_a", "item_b").agg(*[F.sum(value * times).alias(name) for name, value in summed.items()])
+    return by_pair(co).agg(*[F.sum(value * times).alias(name) for name, value in summed.items()]).drop("share")
 
 
 def _of_users(rows: DataFrame, times: int) -> DataFrame:
@@ -162,18 +159,18 @@ def scores_from_sums(sums: DataFrame) -> DataFrame:
     )
 
 
-def similarity_table(ratings: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+def similarity_table(ratings: DataFrame) -> DataFrame:
     """All four measures of every co-rated pair from one self-join.
 
     Columns: item_a, item_b, support, cosine, pearson, half_centered, adjusted.
     """
-    sums = pair_sums(ratings, block_size, materialize=True)
+    sums = pair_sums(ratings, materialize=True)
     return scores_from_sums(sums).select(
         "item_a", "item_b", "support", "cosine", "pearson", "half_centered", "adjusted"
     )
 
 
-def jaccard_similarity(ratings: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+def jaccard_similarity(ratings: DataFrame) -> DataFrame:
     """Overlap of the rater sets of every co-rated pair.
 
     support = |U(a) ∩ U(b)|, raters_a/raters_b = |U(a)|, |U(b)| and
@@ -181,8 +178,8 @@ def jaccard_similarity(ratings: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE)
     """
     raters = ratings.select("user_id", "item_id").distinct()
     counts = raters.groupBy("item_id").agg(F.count(F.lit(1)).alias("n"))
-    co = co_ratings(raters.withColumn("rating", F.lit(1.0)), block_size=block_size, by_movie=True)
-    support = co.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("support"))
+    co = dealt_co_ratings(raters.withColumn("rating", F.lit(1.0)))
+    support = by_pair(co).agg(F.count(F.lit(1)).alias("support")).drop("share")
     ca = counts.select(F.col("item_id").alias("item_a"), F.col("n").alias("raters_a"))
     cb = counts.select(F.col("item_id").alias("item_b"), F.col("n").alias("raters_b"))
     return (

@@ -28,7 +28,7 @@ from neighborly.operators.neighbors import (
     top_k,
 )
 from neighborly.operators.normalize import centered_ratings, user_means
-from neighborly.operators.pairs import co_ratings, pair_moments, user_pair_load
+from neighborly.operators.pairs import co_ratings, dealt_co_ratings, pair_moments, user_pair_load
 from neighborly.operators.similarity import (
     item_similarity,
     jaccard_similarity,
@@ -110,7 +110,7 @@ def user_pair_load_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pair_moments_job(spark: SparkSession, folder: str) -> DataFrame:
-    return pair_moments(co_ratings(ratings_view(spark, folder), by_movie=True))
+    return pair_moments(dealt_co_ratings(ratings_view(spark, folder)))
 
 
 def similarity_cosine_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,7 +27,7 @@ from neighborly.functions.scores import cosine
 from neighborly.functions.time import utc_midnight
 from neighborly.operators.current import combine_current, current_ratings, is_valid_event
 from neighborly.operators.neighbors import target_candidates, thresholded, top_k
-from neighborly.operators.pairs import MOMENT_COLUMNS, anchored_co_ratings, co_ratings, pair_moments
+from neighborly.operators.pairs import MOMENT_COLUMNS, anchored_co_ratings, dealt_co_ratings, pair_moments
 from neighborly.session import state_root
 from neighborly.sources.feeds import is_folder, state_location
 from neighborly.sources.tables import committed_versions
@@ -381,7 +381,7 @@ def stream_pair_moments_job(spark: SparkSession, folder: str) -> DataFrame:
     table = MergeOnReadTable(f"{home}/pair_moments", MOMENTS_SCHEMA, _fold_moments)
     step = _moments_step(
         table,
-        lambda cur: pair_moments(co_ratings(cur.select("user_id", "item_id", "rating"), materialize=False, by_movie=True)),
+        lambda cur: pair_moments(dealt_co_ratings(cur.select("user_id", "item_id", "rating"), materialize=False)),
     )
     sink = CurrentRatingsSink(home, after=[step])
     run_until_caught_up(event_stream(spark, folder), home, sink)

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from neighborly.operators.pairs import co_ratings, pair_moments, with_enough_raters
+from neighborly.operators.pairs import co_ratings, dealt_co_ratings, lists_by_share, pair_moments, with_enough_raters
 from neighborly.operators.similarity import item_similarity, target_similarity
 
 ratings_strategy = st.lists(
@@ -64,6 +64,16 @@ def test_pairs_dealt_by_movie_are_the_same(spark):
         assert sorted(tuple(r) for r in co_ratings(df, block_size=block_size, by_movie=True).collect()) == want
 
 
+def test_a_user_of_many_movies_sends_one_list_to_each_share(spark):
+    rows = [(1, i, float(i % 5)) for i in range(300)] + [(2, i, 1.0) for i in (7, 8)]
+    df = spark.createDataFrame(rows, "user_id long, item_id long, rating double")
+    lists = lists_by_share(df, [], 4)
+    assert lists.where("user_id = 1").count() == 4
+    assert lists.where("user_id = 2").count() <= 2
+    got = sorted(tuple(r) for r in pair_moments(dealt_co_ratings(df, tasks=4)).collect())
+    assert got == sorted(tuple(r) for r in pair_moments(co_ratings(df)).collect()) and len(got) == 300 * 299 // 2
+
+
 @SETTINGS
 @given(ratings_strategy, st.integers(1, 3))
 def test_blocking_and_anchoring_do_not_change_results(spark, rows, block_size):

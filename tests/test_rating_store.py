@@ -125,6 +125,24 @@ def test_a_single_part_is_read_without_a_shuffle(spark, feed):
     assert "Exchange" not in stored_similarity(spark, commit)._jdf.queryExecution().executedPlan().toString()
 
 
+def test_parts_are_folded_without_a_shuffle(spark, feed, events):
+    folder, add = feed
+    home = store_location(spark, folder, "folded")
+    refresh(spark, folder, home)
+    add(events[200:])
+    commit = refresh(spark, folder, home)
+    assert len(commit.tables["sums"]) == 2
+    assert "Exchange" not in stored_similarity(spark, commit)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_refresh_without_valid_events_is_stored(spark, feed, events):
+    folder, add = feed
+    home = store_location(spark, folder, "nothing-valid")
+    refresh(spark, folder, home)
+    add([(950, 1, None, 4.0, START, START + dt.timedelta(days=90))])
+    _same_as_build(spark, folder, refresh(spark, folder, home))
+
+
 def test_equal_ratings_have_no_centred_scores(spark):
     ratings = spark.createDataFrame([(u, i, 3.7) for u in range(5) for i in range(3)], "user_id long, item_id long, rating double")
     for row in scores_from_sums(pair_sums(ratings)).collect():

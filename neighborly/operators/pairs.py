@@ -320,15 +320,25 @@ def anchored_co_ratings(
 
 def pair_moments(co: DataFrame) -> DataFrame:
     """Support and the sums of x, y, x², y² and xy per (item_a, item_b)."""
+    return by_pair(co).agg(F.count(F.lit(1)).alias("support"), *_moments(F.lit(1))).drop("share")
+
+
+def moment_changes(before: DataFrame, now: DataFrame) -> DataFrame:
+    """What the pair moments change by when the ratings ``before`` give way to ``now``, one row per pair."""
+    rows = of_users(now, 1).unionByName(of_users(before, -1))
+    times = F.col("user_id.times")
+    return by_pair(dealt_co_ratings(rows)).agg(F.sum(times).alias("support"), *_moments(times)).drop("share")
+
+
+def of_users(rows: DataFrame, times: int) -> DataFrame:
+    """``rows`` with user ids that also tell how often (1 or -1) the user's co-ratings count."""
+    return rows.withColumn("user_id", F.struct("user_id", F.lit(times).alias("times")))
+
+
+def _moments(times: Column) -> list[Column]:
     x, y = F.col("x"), F.col("y")
-    return by_pair(co).agg(
-        F.count(F.lit(1)).alias("support"),
-        F.sum(x).alias("sum_x"),
-        F.sum(y).alias("sum_y"),
-        F.sum(x * x).alias("sum_xx"),
-        F.sum(y * y).alias("sum_yy"),
-        F.sum(x * y).alias("sum_xy"),
-    ).drop("share")
+    summed = {"sum_x": x, "sum_y": y, "sum_xx": x * x, "sum_yy": y * y, "sum_xy": x * y}
+    return [F.sum(value * times).alias(name) for name, value in summed.items()]
 
 
 CO_RATINGS_SQL = """

@@ -16,6 +16,7 @@ from neighborly.operators.pairs import (
     anchored_co_ratings,
     by_pair,
     dealt_co_ratings,
+    of_users,
     pair_moments,
     with_enough_raters,
 )
@@ -119,7 +120,7 @@ def pair_sums(
     times = F.lit(1)
     if replaced is not None:
         old = centered_ratings(replaced.select("user_id", "item_id", "rating")).drop("centered")
-        rows = _of_users(rows, 1).unionByName(_of_users(old, -1))
+        rows = of_users(rows, 1).unionByName(of_users(old, -1))
         times = F.col("user_id.times")
     co = dealt_co_ratings(
         rows,
@@ -138,11 +139,6 @@ def pair_sums(
     return by_pair(co).agg(*[F.sum(value * times).alias(name) for name, value in summed.items()]).drop("share")
 
 
-def _of_users(rows: DataFrame, times: int) -> DataFrame:
-    """``rows`` with user ids that also tell how often (1 or -1) the user's co-ratings count."""
-    return rows.withColumn("user_id", F.struct("user_id", F.lit(times).alias("times")))
-
-
 def scores_from_sums(sums: DataFrame) -> DataFrame:
     """The four measures from the sums; also keeps the sums for later updates."""
     sq_cx = F.when(F.col("nz_cx") == 0, F.lit(0.0)).otherwise(F.col("sum_cx_cx"))

@@ -27,7 +27,7 @@ from neighborly.functions.scores import cosine
 from neighborly.functions.time import utc_midnight
 from neighborly.operators.current import combine_current, current_ratings, is_valid_event
 from neighborly.operators.neighbors import target_candidates, thresholded, top_k
-from neighborly.operators.pairs import MOMENT_COLUMNS, anchored_co_ratings, dealt_co_ratings, pair_moments
+from neighborly.operators.pairs import MOMENT_COLUMNS, anchored_co_ratings, moment_changes, pair_moments
 from neighborly.session import state_root
 from neighborly.sources.feeds import is_folder, state_location
 from neighborly.sources.tables import committed_versions
@@ -196,14 +196,23 @@ class MergeOnReadTable:
     proportion to itself, never a copy of the table; every ``compact_every``
     batches the fold is written as a new base that records the last batch it
     covers.  Replays and restarts find their parts committed and change
-    nothing.
+    nothing.  Where no part has a key twice, ``fold_one`` may read a single one
+    at less cost.
     """
 
-    def __init__(self, path: str, schema: T.StructType, fold: Callable[[DataFrame], DataFrame], compact_every: int = 16):
+    def __init__(
+        self,
+        path: str,
+        schema: T.StructType,
+        fold: Callable[[DataFrame], DataFrame],
+        compact_every: int = 16,
+        fold_one: Callable[[DataFrame], DataFrame] | None = None,
+    ):
         self.parts = f"{path}/parts"
         self.base = f"{path}/base"
         self.schema = schema
         self.fold = fold
+        self.fold_one = fold_one or fold
         self.compact_every = compact_every
 
     def has(self, spark: SparkSession, batch_id: int) -> bool:
@@ -212,26 +221,23 @@ class MergeOnReadTable:
     def append(self, df: DataFrame, batch_id: int) -> None:
         append_part(df.select(*self.schema.fieldNames()), self.parts, batch_id)
 
-    def rows(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
-        """Unfolded rows of the base and of the later parts up to ``upto``."""
+    def pieces(self, spark: SparkSession, upto: int | None = None) -> list[str]:
+        """Where the base and the later parts up to ``upto`` lie."""
         base = latest_batch_version(spark, self.base)
-        covered = -1
-        pieces = []
+        covered, found = -1, []
         if base is not None and (upto is None or base[0] <= upto):
-            covered = base[0]
-            pieces.append(spark.read.schema(self.schema).parquet(base[1]))
-        paths = [
-            p for b, p in sorted(committed_parts(spark, self.parts).items())
-            if b > covered and (upto is None or b <= upto)
-        ]
-        if paths:
-            pieces.append(spark.read.schema(self.schema).parquet(*paths))
-        if not pieces:
-            return spark.createDataFrame([], self.schema)
-        return pieces[0] if len(pieces) == 1 else pieces[0].unionByName(pieces[1])
+            covered, found = base[0], [base[1]]
+        parts = sorted(committed_parts(spark, self.parts).items())
+        return found + [path for batch, path in parts if batch > covered and (upto is None or batch <= upto)]
+
+    def rows(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+        """Their unfolded rows."""
+        pieces = self.pieces(spark, upto)
+        return spark.read.schema(self.schema).parquet(*pieces) if pieces else spark.createDataFrame([], self.schema)
 
     def read(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
-        return self.fold(self.rows(spark, upto))
+        fold = self.fold_one if len(self.pieces(spark, upto)) == 1 else self.fold
+        return fold(self.rows(spark, upto))
 
     def maybe_compact(self, spark: SparkSession, batch_id: int) -> None:
         if (batch_id + 1) % self.compact_every:
@@ -361,15 +367,12 @@ def _fold_moments(rows: DataFrame) -> DataFrame:
     )
 
 
-def _moments_step(table: MergeOnReadTable, moments_of: Callable[[DataFrame], DataFrame]):
-    """Retract the old pair contributions of users with new events; add the new."""
+def _moments_step(table: MergeOnReadTable, changes: Callable[[DataFrame, DataFrame], DataFrame]):
+    """Add what the pair sums of users with new events change by."""
 
     def step(spark, batch_id, before, now):
         if not table.has(spark, batch_id):
-            retract = moments_of(before).select(
-                "item_a", "item_b", *[(-F.col(c)).alias(c) for c in MOMENT_COLUMNS]
-            )
-            table.append(moments_of(now).unionByName(retract), batch_id)
+            table.append(changes(before, now), batch_id)
         table.maybe_compact(spark, batch_id)
 
     return step
@@ -378,11 +381,14 @@ def _moments_step(table: MergeOnReadTable, moments_of: Callable[[DataFrame], Dat
 def stream_pair_moments_job(spark: SparkSession, folder: str) -> DataFrame:
     """Maintain co-rating sums of every pair, retracting superseded ratings."""
     home = _home(spark, folder, "pair_moments")
-    table = MergeOnReadTable(f"{home}/pair_moments", MOMENTS_SCHEMA, _fold_moments)
-    step = _moments_step(
-        table,
-        lambda cur: pair_moments(dealt_co_ratings(cur.select("user_id", "item_id", "rating"), materialize=False)),
+    table = MergeOnReadTable(
+        f"{home}/pair_moments", MOMENTS_SCHEMA, _fold_moments, fold_one=lambda rows: rows.where(F.col("support") > 0)
     )
+
+    def changes(before: DataFrame, now: DataFrame) -> DataFrame:
+        return moment_changes(*(rows.select("user_id", "item_id", "rating") for rows in (before, now)))
+
+    step = _moments_step(table, changes)
     sink = CurrentRatingsSink(home, after=[step])
     run_until_caught_up(event_stream(spark, folder), home, sink)
     return table.read(spark)
@@ -416,8 +422,9 @@ def stream_target_neighbors_job(
     moments = MergeOnReadTable(f"{home}/target_moments", MOMENTS_SCHEMA, _fold_moments)
     published = f"{home}/top_neighbors"
 
-    def anchored(cur: DataFrame) -> DataFrame:
-        return pair_moments(anchored_co_ratings(cur.select("user_id", "item_id", "rating"), target))
+    def changes(before: DataFrame, now: DataFrame) -> DataFrame:
+        old, new = (pair_moments(anchored_co_ratings(cur, target)) for cur in (before, now))
+        return new.unionByName(old.select("item_a", "item_b", *[(-F.col(c)).alias(c) for c in MOMENT_COLUMNS]))
 
     def publish_top(spark, batch_id, before, now):
         if _version_at(spark, published, batch_id) is not None:
@@ -427,7 +434,7 @@ def stream_target_neighbors_job(
         top = top_k(thresholded(target_candidates(sims, target), min_score, min_support), k)
         publish_batch_version(top, published, batch_id)
 
-    sink = CurrentRatingsSink(home, after=[_moments_step(moments, anchored), publish_top])
+    sink = CurrentRatingsSink(home, after=[_moments_step(moments, changes), publish_top])
     run_until_caught_up(event_stream(spark, folder), home, sink)
     return read_latest(spark, published, NEIGHBOR_SCHEMA)
 

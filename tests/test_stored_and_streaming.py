@@ -234,3 +234,9 @@ def test_stored_neighbours_follow_added_files(spark, growing_feed):
     after = _rows(maintenance.neighbors_from_stored_job(spark, folder, **loose))
     assert after == _rows(similarity_jobs.top_k_neighbors_job(spark, folder, **loose))
     assert after != before
+
+
+def test_pair_sums_of_one_batch_are_read_without_a_shuffle(spark, small):
+    found = stream_jobs.stream_pair_moments_job(spark, small)
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.count() == found.select("item_a", "item_b").distinct().count() > 0

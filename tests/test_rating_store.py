@@ -14,6 +14,7 @@ from neighborly.plans import rating_store
 from neighborly.plans.maintenance import SIMILARITY_COLUMNS
 from neighborly.plans.rating_store import refresh, store_location, stored_ratings, stored_similarity, withdraw
 from neighborly.sources import commits
+from neighborly.sources.tables import publish_and_read
 from neighborly.streaming.jobs import EVENT_SCHEMA
 
 START = dt.datetime(2026, 1, 1)
@@ -153,3 +154,8 @@ def test_equal_ratings_have_no_centred_scores(spark):
 def test_parts_are_stored_with_the_denser_compression(spark, scratch):
     part = commits.write_part(spark.range(10), scratch, "sums")
     assert all(name.endswith(".zstd.parquet") for name in spark.read.parquet(part).inputFiles())
+
+
+def test_published_tables_have_the_denser_compression(spark, scratch):
+    found = publish_and_read(spark.range(10), f"{scratch}/published")
+    assert all(name.endswith(".zstd.parquet") for name in found.inputFiles())
